@@ -9,6 +9,7 @@ has not landed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import downloads as dl
 from tessera.session import read_table
@@ -65,3 +66,65 @@ SELECT batch_id, CAST(count(*) AS BIGINT) AS files, CAST(count(*) FILTER (WHERE
        bool_and(landed) AS complete
 FROM flagged GROUP BY batch_id
 """
+
+
+QUESTION_FILE_COLUMNS = ["Id", "OwnerUserId", "CreationDate", "ClosedDate", "Score", "Title", "Body"]
+ANSWER_FILE_COLUMNS = ["Id", "OwnerUserId", "CreationDate", "ParentId", "Score", "Body"]
+
+
+def zip_member_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Every member of each downloaded ZIP archive; unreadable archives reported, not fatal."""
+    from tessera.sources.files import ZIP_TYPE, extract_zip
+
+    archives = _downloads(spark, folder).where(F.col("content_type") == ZIP_TYPE)
+    return extract_zip(archives)
+
+
+def landed_rows(downloads: DataFrame, file_name: str, columns: list[str]) -> DataFrame:
+    """Rows of every usable landed file named ``file_name``, plain CSV or inside ZIP archives."""
+    from tessera.sources.files import ZIP_TYPE, csv_rows, extract_zip
+
+    usable = downloads.where(dl.usable() & F.col("dest_path").endswith("/" + file_name))
+    is_zip = F.coalesce(F.col("content_type") == ZIP_TYPE, F.lit(False))
+    plain = usable.where(~is_zip).select("download_id", "content")
+    members = extract_zip(usable.where(is_zip)).where(F.col("is_zip") & F.col("member").endswith(file_name))
+    return csv_rows(plain.unionByName(members.select("download_id", "content")), columns)
+
+
+def landed_questions_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Question rows, as text, from every usable landed Questions.csv (plain or zipped)."""
+    return landed_rows(_downloads(spark, folder), "Questions.csv", QUESTION_FILE_COLUMNS)
+
+
+def landed_answers_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer rows, as text, from every usable landed Answers.csv (plain or zipped)."""
+    return landed_rows(_downloads(spark, folder), "Answers.csv", ANSWER_FILE_COLUMNS)
+
+
+def latest_responses(downloads: DataFrame) -> DataFrame:
+    """The most recent recorded response per file: what fetching the file again returns.
+
+    The latest attempt is found on ids and times only; the bytes then follow
+    through a join with that one-row-per-file table, which adaptive
+    execution broadcasts when it is small, so content is never shuffled.
+    """
+    latest = downloads.groupBy("file_id").agg(F.max_by("download_id", "fetched_at").alias("_latest"))
+    return downloads.join(latest, downloads["download_id"] == latest["_latest"], "left_semi")
+
+
+def fetch_qa_inputs(spark: SparkSession, folder: str, landing_root: str | None = None, overwrite: bool = False) -> DataFrame:
+    """Fetch every manifest file to its landing path, skipping existing ones, with a status per file.
+
+    The remote side is the recorded responses in ``downloads``; with a
+    network, ``tessera.sources.files.fetch_files`` without ``responses``
+    fetches the URLs themselves. Files land under ``landing_root`` (by
+    default a new folder under the checkpoint root).
+    """
+    from tessera.session import materialize, run_dir
+    from tessera.sources.files import fetch_files
+
+    work = run_dir(spark, "fetch")
+    root = landing_root or f"{work}/landing"
+    fetched = fetch_files(_manifest(spark, folder), root, latest_responses(_downloads(spark, folder)), overwrite=overwrite)
+    # Fetching writes files, so it runs exactly once here; the statuses are kept as a table.
+    return materialize(fetched, f"{work}/status")
