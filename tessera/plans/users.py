@@ -211,7 +211,7 @@ def source_availability(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for the user jobs, over the raw tables.
 
-_FLAT_CTE = """
+CHECKED_USERS_CTE = """
 WITH dist AS (SELECT DISTINCT response_id, body FROM user_payloads),
 parsed AS (
   SELECT response_id, body FROM dist
@@ -236,7 +236,7 @@ checked AS (
   FROM flat)
 """
 
-FLATTEN_USER_PAYLOADS_SQL = _FLAT_CTE + "SELECT * FROM flat"
+FLATTEN_USER_PAYLOADS_SQL = CHECKED_USERS_CTE + "SELECT * FROM flat"
 
 PAYLOAD_JSON_PARSE_SQL = """
 WITH dist AS (SELECT DISTINCT response_id, body FROM user_payloads),
@@ -250,7 +250,7 @@ SELECT response_id, is_json,
 FROM typed
 """
 
-PAYLOAD_ALL_RECORDS_SQL = _FLAT_CTE + """,
+PAYLOAD_ALL_RECORDS_SQL = CHECKED_USERS_CTE + """,
 arrays AS (SELECT response_id, body FROM parsed WHERE json_type(body, '$.results') = 'ARRAY'),
 elems AS (
   SELECT response_id, body, unnest(range(CAST(json_array_length(body, '$.results') AS BIGINT))) AS pos
@@ -265,16 +265,16 @@ SELECT response_id, CAST(pos AS INTEGER) AS position,
 FROM elems
 """
 
-USER_NOT_NULL_CHECK_SQL = _FLAT_CTE + "SELECT response_id, null_columns FROM checked"
+USER_NOT_NULL_CHECK_SQL = CHECKED_USERS_CTE + "SELECT response_id, null_columns FROM checked"
 
-USER_KEY_CHECK_SQL = _FLAT_CTE + "SELECT response_id, email, duplicate_in_batch, exists_in_target FROM checked"
+USER_KEY_CHECK_SQL = CHECKED_USERS_CTE + "SELECT response_id, email, duplicate_in_batch, exists_in_target FROM checked"
 
-USER_INGEST_SQL = _FLAT_CTE + """
+USER_INGEST_SQL = CHECKED_USERS_CTE + """
 SELECT firstname, lastname, country, username, password, email FROM checked
 WHERE len(null_columns) = 0 AND NOT duplicate_in_batch AND NOT exists_in_target
 """
 
-USER_INGEST_QUARANTINE_SQL = _FLAT_CTE + """
+USER_INGEST_QUARANTINE_SQL = CHECKED_USERS_CTE + """
 SELECT response_id, firstname, lastname, country, username, password, email, false AS parse_error,
        null_columns, duplicate_in_batch, exists_in_target
 FROM checked WHERE len(null_columns) > 0 OR duplicate_in_batch OR exists_in_target
@@ -283,4 +283,4 @@ SELECT response_id, NULL, NULL, NULL, NULL, NULL, NULL, true, CAST([] AS VARCHAR
 FROM dist WHERE response_id NOT IN (SELECT response_id FROM parsed)
 """
 
-STAGE_USERS_CSV_SQL = _FLAT_CTE + "SELECT firstname, lastname, country, username, password, email FROM flat"
+STAGE_USERS_CSV_SQL = CHECKED_USERS_CTE + "SELECT firstname, lastname, country, username, password, email FROM flat"
