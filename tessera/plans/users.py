@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from tessera.functions.payloads import first_record, flatten_record, parse_payloads, payload_records
 from tessera.operators.quality import check_key, null_columns
 from tessera.schemas import USER_COLUMNS, USERS, USERS_KEY, USERS_TEXT
-from tessera.session import materialize, read_table, run_dir
+from tessera.session import read_table, run_dir
 from tessera.sinks.csv import write_csv
-from tessera.sinks.tables import append_table, ensure_table
+from tessera.sinks.tables import append_table, ensure_table, table_exists
 from tessera.sources.csv import read_delimited
 from tessera.sources.http import check_sources, fetch_text
 
@@ -30,13 +30,17 @@ class SourceUnavailable(RuntimeError):
 
 
 def distinct_responses(payloads: DataFrame) -> DataFrame:
-    """One row per ``response_id``; copies of a landed response count once."""
-    return payloads.dropDuplicates(["response_id"])
+    """One row per ``response_id``: a response that landed twice lands as an exact copy.
+
+    ``distinct`` over (response_id, body) is a hash aggregate that drops
+    copies within each task before the shuffle.
+    """
+    return payloads.select("response_id", "body").distinct()
 
 
 def parsed_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct responses with ``is_json``, ``result_count`` and ``records``."""
-    payloads = read_table(spark, folder, "user_payloads").select("response_id", "endpoint", "status", "body")
+    payloads = read_table(spark, folder, "user_payloads")
     return parse_payloads(distinct_responses(payloads), "body")
 
 
@@ -113,6 +117,13 @@ def recorded_sources(payloads: DataFrame) -> DataFrame:
     return payloads.groupBy("endpoint").agg(F.bool_or(F.col("status") == 200).alias("available"))
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet rows at ``path``, or no rows when the folder was never written."""
+    if table_exists(spark, path):
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def ingest_users(
     spark: SparkSession,
     parsed: DataFrame,
@@ -121,15 +132,26 @@ def ingest_users(
 ) -> tuple[DataFrame, DataFrame]:
     """Validate flattened users against the table at ``target`` and append the accepted ones.
 
-    Accepted and rejected rows are first written under ``work``: the
-    rejected rows stay there as the quarantine, and the accepted rows are
-    appended from their stored copy, so the append cannot change what was
-    validated. Returns (accepted, rejected) as read back.
+    Every response is classified once and written under ``work/outcome=...``
+    in a single pass: the rejected rows stay there as the quarantine, and the
+    accepted rows are appended from their stored copy, so the append cannot
+    change what was validated. Returns (accepted, rejected) as read back.
     """
     existing = spark.read.parquet(target)
-    checked = materialize(checked_users(flatten_users(parsed), existing), f"{work}/checked")
-    rejected = materialize(_rejected(parsed, checked), f"{work}/quarantine")
-    accepted = materialize(_accepted(checked).select(*USER_COLUMNS), f"{work}/accepted")
+    # Parse every body once; all later steps read this table.
+    flat = parsed.select("response_id", "is_json", *flatten_record(first_record("records")))
+    flat.write.mode("overwrite").parquet(f"{work}/parsed")
+    parsed = spark.read.parquet(f"{work}/parsed")
+    checked = checked_users(parsed.where("is_json").drop("is_json"), existing)
+    accepted_rows = _accepted(checked).select(
+        "response_id", *USER_COLUMNS, F.lit(False).alias("parse_error"), "null_columns",
+        "duplicate_in_batch", "exists_in_target", F.lit("accepted").alias("outcome"),
+    )
+    rejected_rows = _rejected(parsed, checked).withColumn("outcome", F.lit("rejected"))
+    classified = f"{work}/classified"
+    accepted_rows.unionByName(rejected_rows).write.mode("overwrite").partitionBy("outcome").parquet(classified)
+    accepted = _read_or_empty(spark, f"{classified}/outcome=accepted", existing.schema).select(*USER_COLUMNS)
+    rejected = _read_or_empty(spark, f"{classified}/outcome=rejected", rejected_rows.drop("outcome").schema)
     append_table(spark, accepted, target, USER_COLUMNS, USERS_KEY)
     return accepted, rejected
 
