@@ -164,6 +164,29 @@ def answer_counts_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     return counting.count_by(a, "weekday_name", "answers")
 
 
+def duplicate_answer_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer ids stored more than once, with copies and whether all copies are identical."""
+    return quality.repeated_keys(_answers(spark, folder), "Id")
+
+
+def answers_before_question(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers dated before the question they answer (cleaned dates; the earliest date of a repeated question).
+
+    The question side is reduced to one row per id first; the join with the
+    answers is an inner join, so adaptive execution can split a heavily
+    answered question, or broadcast the questions after measuring them.
+    """
+    q = clean_question_rows(_questions(spark, folder))
+    first_asked = q.groupBy("Id").agg(F.min("CreationDate").alias("question_date"))
+    a = clean_answer_rows(_answers(spark, folder)).select(
+        F.col("Id").alias("answer_id"), "ParentId", F.col("CreationDate").alias("answer_date")
+    )
+    joined = a.join(first_asked, a["ParentId"] == first_asked["Id"], "inner")
+    return joined.where(F.col("answer_date") < F.col("question_date")).select(
+        "answer_id", "ParentId", "answer_date", "question_date"
+    )
+
+
 # Reference SQL (DuckDB) stating what each job returns, written the direct way
 # (plain joins and groupings over the raw tables) as an independent check.
 
@@ -271,3 +294,16 @@ ANSWER_COUNTS_BY_WEEKDAY_SQL = f"""
 SELECT lower(dayname({_DATE_SQL.format(c='CreationDate')})) AS weekday_name, CAST(count(*) AS BIGINT) AS answers
 FROM answers GROUP BY 1
 """
+
+DUPLICATE_ANSWER_IDS_SQL = """
+SELECT Id, CAST(count(*) AS BIGINT) AS copies,
+       count(DISTINCT (OwnerUserId, CreationDate, ParentId, Score, Body)) = 1 AS identical
+FROM answers GROUP BY Id HAVING count(*) > 1
+"""
+
+ANSWERS_BEFORE_QUESTION_SQL = f"""
+WITH q AS (SELECT Id, min({_DATE_SQL.format(c='CreationDate')}) AS question_date FROM questions GROUP BY Id),
+a AS (SELECT Id AS answer_id, ParentId, {_DATE_SQL.format(c='CreationDate')} AS answer_date FROM answers)
+SELECT a.answer_id, a.ParentId, a.answer_date, q.question_date
+FROM a JOIN q ON a.ParentId = q.Id WHERE a.answer_date < q.question_date
+"""

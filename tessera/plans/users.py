@@ -105,6 +105,19 @@ def user_key_check(spark: SparkSession, folder: str) -> DataFrame:
     return check_key(flat, USERS_KEY, stored).select("response_id", "email", "duplicate_in_batch", "exists_in_target")
 
 
+def email_case_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Flattened users whose email matches a stored email only when case is ignored.
+
+    Keys compare exactly, so such users are loaded as new rows; this report
+    lists them with each stored spelling for review. Stored emails are
+    reduced to one row per spelling before the join on the lower-cased email.
+    """
+    flat = flatten_user_payloads(spark, folder).where(F.col("email").isNotNull()).select("response_id", "email")
+    stored = read_table(spark, folder, "stored_users").select(F.col("email").alias("stored_email")).distinct()
+    joined = flat.join(stored, F.lower(flat["email"]) == F.lower(stored["stored_email"]), "inner")
+    return joined.where(F.col("email") != F.col("stored_email"))
+
+
 def user_ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct response the user load refuses, with its reasons."""
     parsed = parsed_responses(spark, folder)
@@ -306,3 +319,9 @@ FROM dist WHERE response_id NOT IN (SELECT response_id FROM parsed)
 """
 
 STAGE_USERS_CSV_SQL = CHECKED_USERS_CTE + "SELECT firstname, lastname, country, username, password, email FROM flat"
+
+EMAIL_CASE_COLLISIONS_SQL = CHECKED_USERS_CTE + """
+SELECT f.response_id, f.email, s.email AS stored_email
+FROM flat f JOIN (SELECT DISTINCT email FROM stored_users) s ON lower(f.email) = lower(s.email)
+WHERE f.email <> s.email
+"""
