@@ -1,6 +1,7 @@
 """Column expressions; each returns a Column and stays inside whole-stage codegen."""
 
 from tessera.functions.cleaning import (
+    cast_columns,
     clean_answers,
     clean_questions,
     date_from_text,
@@ -17,6 +18,7 @@ from tessera.functions.payloads import (
 )
 
 __all__ = [
+    "cast_columns",
     "clean_answers",
     "clean_questions",
     "date_from_text",

@@ -53,6 +53,17 @@ def date_from_text(c: str | Column) -> Column:
     return F.try_to_date(day, "yyyy-MM-dd")
 
 
+_CASTS = {"int": int_from_text, "date": date_from_text}
+
+
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast text columns to ``int`` or ``date`` with the never-failing rules above."""
+    unknown = set(types.values()) - set(_CASTS)
+    if unknown:
+        raise ValueError(f"unsupported target types: {sorted(unknown)}")
+    return df.withColumns({c: _CASTS[t](c) for c, t in types.items()})
+
+
 def drop_store_id(df: DataFrame) -> DataFrame:
     """Drop the document store's row id when present."""
     return df.drop(STORE_ID)
@@ -61,25 +72,12 @@ def drop_store_id(df: DataFrame) -> DataFrame:
 def clean_questions(df: DataFrame) -> DataFrame:
     """Typed questions: owner as int, both dates as dates; other columns unchanged."""
     df = null_sentinel(drop_store_id(df), ["OwnerUserId"])
-    return df.select(
-        "Id",
-        int_from_text("OwnerUserId").alias("OwnerUserId"),
-        date_from_text("CreationDate").alias("CreationDate"),
-        date_from_text("ClosedDate").alias("ClosedDate"),
-        "Score",
-        "Title",
-        "Body",
-    )
+    df = cast_columns(df, {"OwnerUserId": "int", "CreationDate": "date", "ClosedDate": "date"})
+    return df.select("Id", "OwnerUserId", "CreationDate", "ClosedDate", "Score", "Title", "Body")
 
 
 def clean_answers(df: DataFrame) -> DataFrame:
     """Typed answers: owner as int, creation date as date; other columns unchanged."""
     df = null_sentinel(drop_store_id(df), ["OwnerUserId"])
-    return df.select(
-        "Id",
-        int_from_text("OwnerUserId").alias("OwnerUserId"),
-        date_from_text("CreationDate").alias("CreationDate"),
-        "ParentId",
-        "Score",
-        "Body",
-    )
+    df = cast_columns(df, {"OwnerUserId": "int", "CreationDate": "date"})
+    return df.select("Id", "OwnerUserId", "CreationDate", "ParentId", "Score", "Body")

@@ -38,9 +38,15 @@ def route_runs_by_value(spark: SparkSession, folder: str) -> DataFrame:
     return _runs(spark, folder).select("run_id", "pushed_value", value_route().alias("route"))
 
 
-def write_by_route(df: DataFrame, path: str, route_col: str = "route") -> None:
-    """Write rows partitioned by route, so each route reads only its own folder."""
-    df.repartition(route_col).write.mode("overwrite").partitionBy(route_col).parquet(path)
+def write_by_route(df: DataFrame, path: str, route_col: str = "route", max_records_per_file: int = 5_000_000) -> None:
+    """Write rows partitioned by route, so each route reads only its own folder.
+
+    Rows are not shuffled by route first: there are only eight routes, and one
+    of them may hold most runs, so every task writes its own file per route
+    instead, capped at ``max_records_per_file`` rows.
+    """
+    writer = df.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
+    writer.partitionBy(route_col).parquet(path)
 
 
 def weekday_branch_runs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
