@@ -12,6 +12,7 @@ re-shuffled for every micro-batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from tessera.sinks.tables import table_exists
@@ -25,7 +26,8 @@ def count_new_answers(
     checkpoint: str,
     pattern: str | None = None,
     max_files_per_trigger: int | None = None,
-) -> None:
+    every: str | None = None,
+) -> StreamingQuery | None:
     """Fold the answers that landed since the last run into the running counts at ``sink``."""
     answers = file_stream(spark, source, pattern, max_files_per_trigger=max_files_per_trigger)
     counts = answers.where(F.col("ParentId").isNotNull()).groupBy("ParentId").agg(F.count(F.lit(1)).alias("answers"))
@@ -34,7 +36,7 @@ def count_new_answers(
         batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(publish)
-    run_available(writer, checkpoint)
+    return run_available(writer, checkpoint, every=every)
 
 
 def latest_counts(spark: SparkSession, sink: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def file_stream(
@@ -28,10 +28,22 @@ def file_stream(
     return reader.parquet(source)
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None = None) -> None:
-    """Process everything available now from the checkpointed position, then stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start(path)
+def run_available(
+    writer: DataStreamWriter, checkpoint: str, path: str | None = None, every: str | None = None
+) -> StreamingQuery | None:
+    """Process what landed since the checkpointed position.
+
+    Without ``every`` the run takes everything available now and stops (the
+    scheduled mode). With ``every`` (for example ``"1 minute"``) the query
+    keeps running, starting a micro-batch at that interval, and its handle is
+    returned so the caller can stop it.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    if every is not None:
+        return writer.trigger(processingTime=every).start(path)
+    query = writer.trigger(availableNow=True).start(path)
     query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise RuntimeError("incremental run failed") from error
+    return None

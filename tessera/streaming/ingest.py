@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from tessera.functions.payloads import first_record, flatten_record, parse_payloads
@@ -31,8 +32,9 @@ def ingest_new_responses(
     pattern: str | None = None,
     repeat_window: str = "1 day",
     max_files_per_trigger: int | None = None,
-) -> None:
+    every: str | None = None,
+) -> StreamingQuery | None:
     """Flatten the responses that landed since the last run and append them to the Parquet table ``sink``."""
     payloads = file_stream(spark, source, pattern, max_files_per_trigger=max_files_per_trigger)
     writer = flatten_new(payloads, repeat_window).writeStream.format("parquet").outputMode("append")
-    run_available(writer, checkpoint, sink)
+    return run_available(writer, checkpoint, sink, every)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators.routing import weekday_route
 from tessera.streaming.common import file_stream, run_available
@@ -20,7 +21,8 @@ def route_new_runs(
     checkpoint: str,
     pattern: str | None = None,
     max_files_per_trigger: int | None = None,
-) -> None:
+    every: str | None = None,
+) -> StreamingQuery | None:
     """Route the run records that landed since the last run and append them under ``sink/route=...``.
 
     The file sink commits each micro-batch in its own log, so readers of
@@ -28,4 +30,4 @@ def route_new_runs(
     """
     runs = file_stream(spark, source, pattern, max_files_per_trigger=max_files_per_trigger)
     writer = route_runs(runs).writeStream.format("parquet").partitionBy("route").outputMode("append")
-    run_available(writer, checkpoint, sink)
+    return run_available(writer, checkpoint, sink, every)

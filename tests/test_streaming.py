@@ -61,3 +61,19 @@ def test_run_routing_writes_each_run_once_by_route(spark, scratch):
     route_new_runs(spark, src, sink, ckpt)
     got = {r.run_id: r.route for r in spark.read.parquet(sink).collect()}
     assert got == {1: "task_for_monday", 2: None, 3: "task_for_sunday"}
+
+
+def test_continuous_mode_runs_until_stopped(spark, scratch):
+    src, sink, ckpt = f"{scratch}/src", f"{scratch}/routes", f"{scratch}/ckpt"
+    schema = "run_id bigint, logical_date timestamp_ntz"
+    spark.createDataFrame([(1, dt.datetime(2024, 1, 2))], schema).coalesce(1).write.mode("append").parquet(src)
+    query = route_new_runs(spark, src, sink, ckpt, every="1 second")
+    try:
+        query.processAllAvailable()
+        spark.createDataFrame([(2, dt.datetime(2024, 1, 6))], schema).coalesce(1).write.mode("append").parquet(src)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {r.run_id: r.route for r in spark.read.parquet(sink).collect()}
+    assert got == {1: "task_for_tuesday", 2: "task_for_saturday"}
+
