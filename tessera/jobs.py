@@ -37,6 +37,7 @@ JOBS: dict[str, Job] = {
     "duplicate_question_ids": qa.duplicate_question_ids,
     "duplicate_answer_ids": qa.duplicate_answer_ids,
     "answers_before_question": qa.answers_before_question,
+    "answer_counts_by_month": qa.answer_counts_by_month,
     "date_parse_failures": qa.date_parse_failures,
     "question_weekday": qa.question_weekday,
     "answer_counts_by_weekday": qa.answer_counts_by_weekday,
@@ -60,6 +61,7 @@ JOBS: dict[str, Job] = {
     "download_status_check": landing.download_status_check,
     "pending_inputs": landing.pending_inputs,
     "manifest_batch_status": landing.manifest_batch_status,
+    "refresh_batch_history": landing.refresh_batch_history,
     "zip_member_extract": landing.zip_member_extract,
     "landed_questions_rows": landing.landed_questions_rows,
     "landed_answers_rows": landing.landed_answers_rows,

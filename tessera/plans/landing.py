@@ -38,6 +38,36 @@ def manifest_batch_status(spark: SparkSession, folder: str) -> DataFrame:
     return dl.batch_status(_manifest(spark, folder), _downloads(spark, folder))
 
 
+def refresh_batch_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every download attempt of each batch's files in time order, with its outcome.
+
+    ``attempt`` numbers the attempts of one file from 1 by fetch time (ties
+    by download id); ``landed_after`` tells whether the file had landed once
+    this attempt finished. The window is partitioned by file, so one file's
+    attempts are ordered together and no batch is gathered into one task.
+    """
+    from pyspark.sql import Window
+
+    files = dl.manifest_files(_manifest(spark, folder))
+    attempts = _downloads(spark, folder).select(
+        "download_id", "file_id", "fetched_at", dl.download_outcome().alias("outcome")
+    )
+    joined = files.join(attempts, "file_id", "inner")
+    by_file = Window.partitionBy("file_id").orderBy("fetched_at", "download_id")
+    landed_so_far = F.max((F.col("outcome") == "ok").cast("int")).over(
+        by_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return joined.select(
+        "batch_id",
+        "file_id",
+        "download_id",
+        "fetched_at",
+        "outcome",
+        F.row_number().over(by_file).alias("attempt"),
+        (landed_so_far == 1).alias("landed_after"),
+    )
+
+
 # Reference SQL (DuckDB) for the landing jobs.
 
 _OUTCOME_SQL = """
@@ -128,3 +158,13 @@ def fetch_qa_inputs(spark: SparkSession, folder: str, landing_root: str | None =
     fetched = fetch_files(_manifest(spark, folder), root, latest_responses(_downloads(spark, folder)), overwrite=overwrite)
     # Fetching writes files, so it runs exactly once here; the statuses are kept as a table.
     return materialize(fetched, f"{work}/status")
+
+REFRESH_BATCH_HISTORY_SQL = f"""
+WITH files AS (SELECT DISTINCT batch_id, file_id FROM file_manifest),
+attempts AS (SELECT download_id, file_id, fetched_at, {_OUTCOME_SQL} AS outcome FROM downloads)
+SELECT f.batch_id, f.file_id, a.download_id, a.fetched_at, a.outcome,
+  CAST(row_number() OVER w AS INTEGER) AS attempt,
+  bool_or(a.outcome = 'ok') OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS landed_after
+FROM files f JOIN attempts a ON f.file_id = a.file_id
+WINDOW w AS (PARTITION BY a.file_id ORDER BY a.fetched_at, a.download_id)
+"""

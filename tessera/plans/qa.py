@@ -164,6 +164,12 @@ def answer_counts_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     return counting.count_by(a, "weekday_name", "answers")
 
 
+def answer_counts_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer rows per calendar month of the cleaned creation date; unreadable dates in one null row."""
+    a = clean_answer_rows(_answers(spark, folder)).select(F.trunc("CreationDate", "month").alias("month"))
+    return counting.count_by(a, "month", "answers")
+
+
 def duplicate_answer_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Answer ids stored more than once, with copies and whether all copies are identical."""
     return quality.repeated_keys(_answers(spark, folder), "Id")
@@ -307,3 +313,8 @@ a AS (SELECT Id AS answer_id, ParentId, {_DATE_SQL.format(c='CreationDate')} AS
 SELECT a.answer_id, a.ParentId, a.answer_date, q.question_date
 FROM a JOIN q ON a.ParentId = q.Id WHERE a.answer_date < q.question_date
 """
+
+ANSWER_COUNTS_BY_MONTH_SQL = f"""
+SELECT CAST(date_trunc('month', {_DATE_SQL.format(c='CreationDate')}) AS DATE) AS month, CAST(count(*) AS BIGINT) AS answers
+FROM answers GROUP BY 1
+"""
