@@ -43,20 +43,24 @@ def parse_payloads(df: DataFrame, body: str = "body", on_error: str = "set_aside
     """
     if on_error not in ("set_aside", "fail"):
         raise ValueError("on_error must be 'set_aside' or 'fail'")
-    top = F.from_json(F.col(body), _TOP_LEVEL)
+    staged = df.withColumn("_top", F.from_json(F.col(body), _TOP_LEVEL))
+    top = F.col("_top")
     results = F.try_element_at(top, F.lit("results"))
     is_json = top.isNotNull()
     if on_error == "fail":
         is_json = F.when(is_json, F.lit(True)).otherwise(
             F.raise_error(F.lit(f"column {body} holds a value that is not a JSON object"))
         )
-    return df.withColumns(
-        {
-            "is_json": is_json,
-            "result_count": F.json_array_length(results),
-            "records": F.from_json(results, RECORDS_SCHEMA),
-        }
+    parsed = F.struct(
+        is_json.alias("is_json"),
+        F.json_array_length(results).alias("result_count"),
+        F.from_json(results, RECORDS_SCHEMA).alias("records"),
     )
+    # The body is parsed once in its own projection, and the results feed a
+    # one-row generator: a later filter on them (such as keeping JSON bodies
+    # only) stays above the generator instead of being pushed down next to
+    # the scan, where it would parse every body a second time.
+    return staged.select(*df.columns, F.inline(F.array(parsed)))
 
 
 def first_record(records: str | Column = "records") -> Column:

@@ -54,3 +54,9 @@ def test_routing_needs_no_shuffle(spark, folder):
 def test_date_failures_scan_each_table_once(spark, folder):
     text = plan_text(qa.date_parse_failures(spark, folder))
     assert text.count("questions.parquet") == 1 and text.count("answers.parquet") == 1
+
+
+def test_payload_records_parsed_once_and_filtered_after(spark, folder):
+    text = plan_text(users.flatten_user_payloads(spark, folder))
+    assert text.count("from_json(ArrayType") == 1
+    assert text.index("Filter") < text.index("Generate")
