@@ -18,7 +18,7 @@ from tessera.functions.dates import weekday_index, weekday_name
 from tessera.operators import counting, joins, quality
 from tessera.schemas import ANSWER_COUNTS_EXPORT, COUNT_EXPORT_NAME
 from tessera.session import read_table, run_dir
-from tessera.sinks.csv import write_csv
+from tessera.sinks.csv import checkpoint_sorted, write_csv
 from tessera.sources.csv import read_csv
 
 COUNT_NAME = "number_of_answers"
@@ -54,10 +54,15 @@ def answer_counts(spark: SparkSession, folder: str, count: str = "rows") -> Data
     return counting.count_children(questions, answers, "Id", "ParentId", count=count, name=COUNT_NAME)
 
 
-def export_answer_counts(counts: DataFrame, path: str, single_file: bool = True) -> None:
+def by_id() -> list:
+    """Export order: question id ascending, nulls first."""
+    return [F.col("Id").asc_nulls_first()]
+
+
+def export_answer_counts(counts: DataFrame, path: str, single_file: bool = True, presorted: bool = False) -> None:
     """Write the counts as CSV with the published header ``Id,Number of answers``, sorted by Id."""
     named = counts.select("Id", F.col(COUNT_NAME).alias(COUNT_EXPORT_NAME))
-    write_csv(named, path, single_file=single_file, order_by=[F.col("Id").asc_nulls_first()])
+    write_csv(named, path, single_file=single_file, order_by=by_id(), presorted=presorted)
 
 
 def read_answer_counts(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:
@@ -70,13 +75,16 @@ def answers_per_question(spark: SparkSession, folder: str, out: str | None = Non
     """Flagship job: answer rows per question after a left outer join, exported as one sorted CSV.
 
     Counting follows the published job: an unanswered question counts 1 and
-    a repeated question id multiplies its count. The export replaces any
-    earlier output in ``out`` (a new folder under the checkpoint root by
-    default); the rows returned are read back from that file.
+    a repeated question id multiplies its count. The counts are sorted in
+    parallel and checkpointed; the export (replacing any earlier output in
+    ``out``, by default a new folder under the checkpoint root) streams that
+    checkpoint into one file, and the rows returned are the checkpoint itself,
+    so later steps read them in parallel without recounting.
     """
     out = out or run_dir(spark, "answer-counts")
-    export_answer_counts(answer_counts(spark, folder, "rows"), out, single_file=True)
-    return read_answer_counts(spark, out)
+    ordered = checkpoint_sorted(answer_counts(spark, folder, "rows"), by_id())
+    export_answer_counts(ordered, out, single_file=True, presorted=True)
+    return ordered
 
 
 def answer_count_matches(spark: SparkSession, folder: str) -> DataFrame:
