@@ -17,7 +17,7 @@ from tessera.operators.quality import check_key, null_columns
 from tessera.schemas import USER_COLUMNS, USERS, USERS_KEY, USERS_TEXT
 from tessera.session import read_table, run_dir
 from tessera.sinks.csv import write_csv
-from tessera.sinks.tables import append_table, ensure_table, table_exists
+from tessera.sinks.tables import AppendRejected, append_table, ensure_table, rejection_counts, table_exists
 from tessera.sources.csv import read_delimited
 from tessera.sources.http import check_sources, fetch_text
 
@@ -142,14 +142,19 @@ def ingest_users(
     parsed: DataFrame,
     target: str,
     work: str,
+    on_error: str = "quarantine",
 ) -> tuple[DataFrame, DataFrame]:
     """Validate flattened users against the table at ``target`` and append the accepted ones.
 
     Every response is classified once and written under ``work/outcome=...``
     in a single pass: the rejected rows stay there as the quarantine, and the
     accepted rows are appended from their stored copy, so the append cannot
-    change what was validated. Returns (accepted, rejected) as read back.
+    change what was validated. With ``on_error="fail"`` any refused response
+    stops the load before the table is touched (``AppendRejected``).
+    Returns (accepted, rejected) as read back.
     """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
     existing = spark.read.parquet(target)
     # Parse every body once; all later steps read this table.
     flat = parsed.select("response_id", "is_json", *flatten_record(first_record("records")))
@@ -165,16 +170,21 @@ def ingest_users(
     accepted_rows.unionByName(rejected_rows).write.mode("overwrite").partitionBy("outcome").parquet(classified)
     accepted = _read_or_empty(spark, f"{classified}/outcome=accepted", existing.schema).select(*USER_COLUMNS)
     rejected = _read_or_empty(spark, f"{classified}/outcome=rejected", rejected_rows.drop("outcome").schema)
+    if on_error == "fail" and rejected.take(1):
+        raise AppendRejected(rejection_counts(rejected.withColumn("null_columns", F.coalesce("null_columns", F.array()))))
     append_table(spark, accepted, target, USER_COLUMNS, USERS_KEY)
     return accepted, rejected
 
 
-def user_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def user_ingest(
+    spark: SparkSession, folder: str, target: str | None = None, on_error: str = "quarantine"
+) -> DataFrame:
     """Whole user job: create the table if absent, check the source, parse, validate, append.
 
     ``target`` is the users table; by default a working copy under the
-    checkpoint root that starts from the folder's ``stored_users``. Returns
-    the accepted rows, which are the rows appended.
+    checkpoint root that starts from the folder's ``stored_users``. Refused
+    responses are quarantined next to the run (or, with ``on_error="fail"``,
+    stop the load). Returns the accepted rows, which are the rows appended.
     """
     work = run_dir(spark, "user-ingest")
     payloads = read_table(spark, folder, "user_payloads")
@@ -186,7 +196,7 @@ def user_ingest(spark: SparkSession, folder: str, target: str | None = None) ->
         ensure_table(spark, target, USERS)
     if not recorded_sources(payloads).where("available").take(1):
         raise SourceUnavailable("no endpoint of the user source answered")
-    accepted, _ = ingest_users(spark, parsed_responses(spark, folder), target, work)
+    accepted, _ = ingest_users(spark, parsed_responses(spark, folder), target, work, on_error)
     return accepted
 
 

@@ -47,3 +47,45 @@ def test_ensure_table_keeps_rows(spark, scratch):
     assert not ensure_table(spark, path, USERS)
     assert spark.read.parquet(path).columns == USER_COLUMNS
     assert spark.read.parquet(path).count() == 1
+
+
+def _responses(spark, emails):
+    """Flattened-ready responses; the names and emails are made up for the test."""
+    import json
+
+    from tessera.functions.payloads import parse_payloads
+
+    bodies = []
+    for e in emails:
+        user = {"name": {"first": "F", "last": "L"}, "location": {"country": "C"},
+                "login": {"username": "u", "password": "p"}, "email": e}
+        bodies.append(json.dumps({"results": [user]}))
+    df = spark.createDataFrame(list(enumerate(bodies)), "response_id bigint, body string")
+    return parse_payloads(df, "body")
+
+
+BATCH = ["a@example.com", "A@example.com", "b@example.com", "b@example.com", "c@example.com", None]
+
+
+def _target_with_one_row(spark, path):
+    ensure_table(spark, path, USERS)
+    spark.createDataFrame([("f", "l", "c", "u", "p", "a@example.com")], spark.read.parquet(path).schema).write.mode("append").parquet(path)
+
+
+def test_ingest_fail_mode_writes_nothing(spark, scratch):
+    from tessera.plans.users import ingest_users
+
+    _target_with_one_row(spark, f"{scratch}/users")
+    with pytest.raises(AppendRejected):
+        ingest_users(spark, _responses(spark, BATCH), f"{scratch}/users", f"{scratch}/work", on_error="fail")
+    assert spark.read.parquet(f"{scratch}/users").count() == 1
+
+
+def test_ingest_quarantine_mode_loads_good_rows(spark, scratch):
+    from tessera.plans.users import ingest_users
+
+    _target_with_one_row(spark, f"{scratch}/users")
+    accepted, rejected = ingest_users(spark, _responses(spark, BATCH), f"{scratch}/users", f"{scratch}/work")
+    assert sorted(r.email for r in spark.read.parquet(f"{scratch}/users").collect()) == [
+        "A@example.com", "a@example.com", "c@example.com"]
+    assert rejected.count() == 4 and accepted.count() == 2
