@@ -158,7 +158,9 @@ def _http_get(url: str, timeout: float) -> tuple[int | None, str | None, bytes |
                 if not chunk:
                     break
                 chunks.append(chunk)
-            return int(resp.status), resp.headers.get("Content-Type"), b"".join(chunks)
+            # Non-HTTP sources (file:, data:) carry no status; opening them is an answer.
+            status = resp.status if resp.status is not None else 200
+            return int(status), resp.headers.get("Content-Type"), b"".join(chunks)
     except urllib.error.HTTPError as exc:
         return int(exc.code), exc.headers.get("Content-Type") if exc.headers else None, None
     except Exception:

@@ -38,7 +38,9 @@ def _get(url: str | None, timeout: float) -> tuple[int | None, str | None, str |
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
             raw = resp.read()
-            return int(resp.status), raw.decode("utf-8", errors="replace"), None
+            # Non-HTTP sources (file:, data:) carry no status; opening them is an answer.
+            status = resp.status if resp.status is not None else 200
+            return int(status), raw.decode("utf-8", errors="replace"), None
     except urllib.error.HTTPError as exc:
         raw = exc.read() or b""
         return int(exc.code), raw.decode("utf-8", errors="replace"), f"http status {exc.code}"

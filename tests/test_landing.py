@@ -103,3 +103,19 @@ def test_fetch_skips_existing_and_checks_status(spark, scratch):
     assert forced["a"] == "fetched"
     offline = {r.file_id: r.status for r in fetch_files(manifest.where("file_id = 'b'"), scratch).collect()}
     assert offline == {"b": "no_response"}
+
+
+def test_fetch_over_urls(spark, scratch):
+    remote = os.path.join(scratch, "remote")
+    os.makedirs(remote)
+    with open(os.path.join(remote, "Questions.csv"), "wb") as handle:
+        handle.write(b"Id,Title\n1,one\n" * 5000)
+    manifest = spark.createDataFrame(
+        [("q", f"file://{remote}/Questions.csv", "/b 1/Questions.csv"), ("a", f"file://{remote}/Answers.csv", "/b 1/Answers.csv")],
+        "file_id string, url string, dest_path string",
+    )
+    landing_root = os.path.join(scratch, "landing")
+    got = {r.file_id: (r.status, r.bytes) for r in fetch_files(manifest, landing_root).collect()}
+    assert got == {"q": ("fetched", 80000), "a": ("no_response", None)}
+    with open(os.path.join(landing_root, "b 1/Questions.csv"), "rb") as handle:
+        assert handle.read() == b"Id,Title\n1,one\n" * 5000
