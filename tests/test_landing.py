@@ -116,6 +116,6 @@ def test_fetch_over_urls(spark, scratch):
     )
     landing_root = os.path.join(scratch, "landing")
     got = {r.file_id: (r.status, r.bytes) for r in fetch_files(manifest, landing_root).collect()}
-    assert got == {"q": ("fetched", 80000), "a": ("no_response", None)}
+    assert got == {"q": ("fetched", 75000), "a": ("no_response", None)}
     with open(os.path.join(landing_root, "b 1/Questions.csv"), "rb") as handle:
         assert handle.read() == b"Id,Title\n1,one\n" * 5000
