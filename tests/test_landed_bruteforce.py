@@ -80,3 +80,31 @@ def test_zip_members(spark, data_root, scale):
     got = [(r.download_id, r.member, bytes(r.content) if r.content is not None else None, r.is_zip)
            for r in landing.zip_member_extract(spark, folder).collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_fetch_statuses_follow_latest_attempt(spark, data_root, scale, scratch):
+    folder = os.path.join(data_root, scale)
+    manifest = pd.read_parquet(os.path.join(folder, "file_manifest.parquet")).drop_duplicates("file_id")
+    downloads = pd.read_parquet(os.path.join(folder, "downloads.parquet"))
+    latest = downloads.sort_values(["fetched_at", "download_id"]).groupby("file_id").tail(1).set_index("file_id")
+    expected = {}
+    for f in manifest.itertuples(index=False):
+        if f.file_id not in latest.index:
+            expected[f.file_id] = "no_response"
+            continue
+        row = latest.loc[f.file_id]
+        if pd.isna(row.http_status):
+            expected[f.file_id] = "no_response"
+        elif int(row.http_status) != 200:
+            expected[f.file_id] = "http_error"
+        elif row.content is None or len(row.content) == 0:
+            expected[f.file_id] = "empty"
+        elif str(row.content_type or "").lower().startswith("text/html"):
+            expected[f.file_id] = "error_page"
+        else:
+            expected[f.file_id] = "fetched"
+    got = {r.file_id: r.status for r in landing.fetch_qa_inputs(spark, folder, landing_root=scratch).collect()}
+    assert got == expected
+    again = {r.file_id: r.status for r in landing.fetch_qa_inputs(spark, folder, landing_root=scratch).collect()}
+    assert again == {k: ("skipped_exists" if v == "fetched" else v) for k, v in expected.items()}
