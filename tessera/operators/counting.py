@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 COUNT_MODES = ("rows", "matches")
@@ -82,8 +82,6 @@ def top_by_count(per_key: DataFrame, key: str, value: str, n: int = 10) -> DataF
     merge of n rows per task, never a full sort; the ranking window then runs
     over at most ``n`` rows.
     """
-    from pyspark.sql import Window
-
     top = per_key.orderBy(F.col(value).desc(), F.col(key).asc()).limit(n)
     order = Window.orderBy(F.col(value).desc(), F.col(key).asc())
     return top.select(F.row_number().over(order).cast("int").alias("rank"), key, value)

@@ -8,11 +8,12 @@ has not landed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import downloads as dl
-from tessera.session import read_table
+from tessera.session import materialize, read_table, run_dir
+from tessera.sources.files import ZIP_TYPE, csv_rows, extract_zip, fetch_files
 
 
 def _manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,8 +47,6 @@ def refresh_batch_history(spark: SparkSession, folder: str) -> DataFrame:
     this attempt finished. The window is partitioned by file, so one file's
     attempts are ordered together and no batch is gathered into one task.
     """
-    from pyspark.sql import Window
-
     files = dl.manifest_files(_manifest(spark, folder))
     attempts = _downloads(spark, folder).select(
         "download_id", "file_id", "fetched_at", dl.download_outcome().alias("outcome")
@@ -104,16 +103,12 @@ ANSWER_FILE_COLUMNS = ["Id", "OwnerUserId", "CreationDate", "ParentId", "Score",
 
 def zip_member_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Every member of each downloaded ZIP archive; unreadable archives reported, not fatal."""
-    from tessera.sources.files import ZIP_TYPE, extract_zip
-
     archives = _downloads(spark, folder).where(F.col("content_type") == ZIP_TYPE)
     return extract_zip(archives)
 
 
 def landed_rows(downloads: DataFrame, file_name: str, columns: list[str]) -> DataFrame:
     """Rows of every usable landed file named ``file_name``, plain CSV or inside ZIP archives."""
-    from tessera.sources.files import ZIP_TYPE, csv_rows, extract_zip
-
     usable = downloads.where(dl.usable() & F.col("dest_path").endswith("/" + file_name))
     is_zip = F.coalesce(F.col("content_type") == ZIP_TYPE, F.lit(False))
     plain = usable.where(~is_zip).select("download_id", "content")
@@ -150,9 +145,6 @@ def fetch_qa_inputs(spark: SparkSession, folder: str, landing_root: str | None =
     fetches the URLs themselves. Files land under ``landing_root`` (by
     default a new folder under the checkpoint root).
     """
-    from tessera.session import materialize, run_dir
-    from tessera.sources.files import fetch_files
-
     work = run_dir(spark, "fetch")
     root = landing_root or f"{work}/landing"
     fetched = fetch_files(_manifest(spark, folder), root, latest_responses(_downloads(spark, folder)), overwrite=overwrite)
