@@ -48,6 +48,7 @@ JOBS: dict[str, Job] = {
     "user_not_null_check": users.user_not_null_check,
     "user_key_check": users.user_key_check,
     "email_case_collisions": users.email_case_collisions,
+    "country_spellings": users.country_spellings,
     "user_ingest": users.user_ingest,
     "user_ingest_quarantine": users.user_ingest_quarantine,
     "stage_users_csv": users.stage_users_csv,

@@ -118,6 +118,20 @@ def email_case_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return joined.where(F.col("email") != F.col("stored_email"))
 
 
+def country_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Country spellings of stored and incoming users under one trimmed, case-folded key.
+
+    One row per (key, spelling) with the number of users carrying it, to size
+    a normalisation table. Users without a country form the null key.
+    """
+    stored = read_table(spark, folder, "stored_users").select("country")
+    incoming = flatten_user_payloads(spark, folder).select("country")
+    spellings = stored.unionByName(incoming)
+    return spellings.groupBy(
+        F.lower(F.trim("country")).alias("country_key"), F.col("country").alias("spelling")
+    ).agg(F.count(F.lit(1)).alias("users"))
+
+
 def user_ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct response the user load refuses, with its reasons."""
     parsed = parsed_responses(spark, folder)
@@ -335,3 +349,9 @@ SELECT f.response_id, f.email, s.email AS stored_email
 FROM flat f JOIN (SELECT DISTINCT email FROM stored_users) s ON lower(f.email) = lower(s.email)
 WHERE f.email <> s.email
 """
+
+COUNTRY_SPELLINGS_SQL = CHECKED_USERS_CTE + """
+SELECT lower(trim(country)) AS country_key, country AS spelling, CAST(count(*) AS BIGINT) AS users
+FROM (SELECT country FROM stored_users UNION ALL SELECT country FROM flat)
+GROUP BY 1, 2
+"""
