@@ -38,6 +38,7 @@ JOBS: dict[str, Job] = {
     "duplicate_question_ids": qa.duplicate_question_ids,
     "duplicate_answer_ids": qa.duplicate_answer_ids,
     "answers_before_question": qa.answers_before_question,
+    "late_answers": qa.late_answers,
     "answer_counts_by_month": qa.answer_counts_by_month,
     "date_parse_failures": qa.date_parse_failures,
     "question_weekday": qa.question_weekday,

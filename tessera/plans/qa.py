@@ -183,8 +183,8 @@ def duplicate_answer_ids(spark: SparkSession, folder: str) -> DataFrame:
     return quality.repeated_keys(_answers(spark, folder), "Id")
 
 
-def answers_before_question(spark: SparkSession, folder: str) -> DataFrame:
-    """Answers dated before the question they answer (cleaned dates; the earliest date of a repeated question).
+def _answer_and_question_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers with their cleaned date and their question's earliest cleaned date.
 
     The question side is reduced to one row per id first; the join with the
     answers is an inner join, so adaptive execution can split a heavily
@@ -196,9 +196,20 @@ def answers_before_question(spark: SparkSession, folder: str) -> DataFrame:
         F.col("Id").alias("answer_id"), "ParentId", F.col("CreationDate").alias("answer_date")
     )
     joined = a.join(first_asked, a["ParentId"] == first_asked["Id"], "inner")
-    return joined.where(F.col("answer_date") < F.col("question_date")).select(
-        "answer_id", "ParentId", "answer_date", "question_date"
-    )
+    return joined.select("answer_id", "ParentId", "answer_date", "question_date")
+
+
+def answers_before_question(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers dated before the question they answer (cleaned dates; the earliest date of a repeated question)."""
+    dated = _answer_and_question_dates(spark, folder)
+    return dated.where(F.col("answer_date") < F.col("question_date"))
+
+
+def late_answers(spark: SparkSession, folder: str, days: int = 365) -> DataFrame:
+    """Answers dated more than ``days`` days after their question, with how many days late."""
+    dated = _answer_and_question_dates(spark, folder)
+    late = dated.withColumn("days_after", F.datediff("answer_date", "question_date"))
+    return late.where(F.col("days_after") > days)
 
 
 # Reference SQL (DuckDB) stating what each job returns, written the direct way
@@ -326,3 +337,11 @@ ANSWER_COUNTS_BY_MONTH_SQL = f"""
 SELECT CAST(date_trunc('month', {_DATE_SQL.format(c='CreationDate')}) AS DATE) AS month, CAST(count(*) AS BIGINT) AS answers
 FROM answers GROUP BY 1
 """
+
+LATE_ANSWERS_SQL = f"""
+WITH q AS (SELECT Id, min({_DATE_SQL.format(c='CreationDate')}) AS question_date FROM questions GROUP BY Id),
+a AS (SELECT Id AS answer_id, ParentId, {_DATE_SQL.format(c='CreationDate')} AS answer_date FROM answers)
+SELECT a.answer_id, a.ParentId, a.answer_date, q.question_date,
+       CAST(a.answer_date - q.question_date AS INTEGER) AS days_after
+FROM a JOIN q ON a.ParentId = q.Id WHERE a.answer_date - q.question_date > 365
+"""
