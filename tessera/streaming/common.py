@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -47,3 +49,29 @@ def run_available(
     if error is not None:
         raise RuntimeError("incremental run failed") from error
     return None
+
+
+def ingest_new(
+    spark: SparkSession,
+    source: str,
+    transform: Callable[[DataFrame], DataFrame],
+    sink: str,
+    checkpoint: str,
+    pattern: str | None = None,
+    schema: T.StructType | None = None,
+    partition_by: Sequence[str] = (),
+    max_files_per_trigger: int | None = None,
+    every: str | None = None,
+) -> StreamingQuery | None:
+    """Load what landed in ``source`` since the last run: ``transform`` it and append to the Parquet table ``sink``.
+
+    The file sink records each micro-batch in its own log, so readers of
+    ``sink`` see every row exactly once, also after a failed run is resumed
+    from ``checkpoint``. ``transform`` may be any streaming-safe DataFrame
+    function (projections, filters, watermarked de-duplication, ...).
+    """
+    rows = transform(file_stream(spark, source, pattern, schema, max_files_per_trigger))
+    writer = rows.writeStream.format("parquet").outputMode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    return run_available(writer, checkpoint, sink, every)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from tessera.functions.payloads import first_record, flatten_record, parse_payloads
-from tessera.streaming.common import file_stream, run_available
+from tessera.streaming.common import ingest_new
 
 
 def flatten_new(payloads: DataFrame, repeat_window: str) -> DataFrame:
@@ -35,6 +35,7 @@ def ingest_new_responses(
     every: str | None = None,
 ) -> StreamingQuery | None:
     """Flatten the responses that landed since the last run and append them to the Parquet table ``sink``."""
-    payloads = file_stream(spark, source, pattern, max_files_per_trigger=max_files_per_trigger)
-    writer = flatten_new(payloads, repeat_window).writeStream.format("parquet").outputMode("append")
-    return run_available(writer, checkpoint, sink, every)
+    return ingest_new(
+        spark, source, lambda payloads: flatten_new(payloads, repeat_window), sink, checkpoint, pattern,
+        max_files_per_trigger=max_files_per_trigger, every=every,
+    )

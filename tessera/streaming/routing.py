@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators.routing import weekday_route
-from tessera.streaming.common import file_stream, run_available
+from tessera.streaming.common import ingest_new
 
 
 def route_runs(runs: DataFrame) -> DataFrame:
@@ -28,6 +28,7 @@ def route_new_runs(
     The file sink commits each micro-batch in its own log, so readers of
     ``sink`` see every run exactly once, also after a restart.
     """
-    runs = file_stream(spark, source, pattern, max_files_per_trigger=max_files_per_trigger)
-    writer = route_runs(runs).writeStream.format("parquet").partitionBy("route").outputMode("append")
-    return run_available(writer, checkpoint, sink, every)
+    return ingest_new(
+        spark, source, route_runs, sink, checkpoint, pattern,
+        partition_by=["route"], max_files_per_trigger=max_files_per_trigger, every=every,
+    )
