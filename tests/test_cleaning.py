@@ -1,4 +1,4 @@
-"""Cleaning of markers, integers and dates on hand-written values, odd ones included."""
+"""Cleaning of markers, integers and dates on hand-written values, odd ones included (all made up for the test)."""
 
 import datetime as dt
 

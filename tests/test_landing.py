@@ -1,4 +1,7 @@
-"""Download outcomes, batch guards, ZIP members, landed CSV bytes and file fetching."""
+"""Download outcomes, batch guards, ZIP members, landed CSV bytes and file fetching.
+
+File ids, pages, archives (including the truncated ones) and CSV contents are made up for the test.
+"""
 
 import io
 import os
