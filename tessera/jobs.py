@@ -39,6 +39,8 @@ JOBS: dict[str, Job] = {
     "duplicate_answer_ids": qa.duplicate_answer_ids,
     "answers_before_question": qa.answers_before_question,
     "late_answers": qa.late_answers,
+    "first_answer_latency": qa.first_answer_latency,
+    "owner_activity": qa.owner_activity,
     "answer_counts_by_month": qa.answer_counts_by_month,
     "date_parse_failures": qa.date_parse_failures,
     "question_weekday": qa.question_weekday,

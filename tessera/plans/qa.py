@@ -172,6 +172,43 @@ def answer_counts_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     return counting.count_by(a, "weekday_name", "answers")
 
 
+def first_answer_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per distinct question id: when it was asked, its first answer's date, and the days between.
+
+    Both sides are reduced to one row per question id with a partial
+    aggregate before the join, so a heavily answered question costs one row.
+    Dates are the cleaned ones; the days are null when either date is.
+    """
+    q = clean_question_rows(_questions(spark, folder))
+    asked = q.groupBy("Id").agg(F.min("CreationDate").alias("question_date"))
+    a = clean_answer_rows(_answers(spark, folder)).where(F.col("ParentId").isNotNull())
+    first = a.groupBy("ParentId").agg(F.min("CreationDate").alias("first_answer_date"))
+    joined = asked.join(first, asked["Id"] == first["ParentId"], "left")
+    return joined.select(
+        "Id",
+        "question_date",
+        "first_answer_date",
+        F.datediff("first_answer_date", "question_date").alias("days_to_first_answer"),
+    )
+
+
+def owner_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cleaned author id: questions asked and answers given (null authors in one row).
+
+    Both tables are reduced in one aggregation over their union, so there is
+    a single shuffle and no join.
+    """
+    q = clean_question_rows(_questions(spark, folder)).select(
+        "OwnerUserId", F.lit(1).alias("_q"), F.lit(0).alias("_a")
+    )
+    a = clean_answer_rows(_answers(spark, folder)).select(
+        "OwnerUserId", F.lit(0).alias("_q"), F.lit(1).alias("_a")
+    )
+    return q.unionByName(a).groupBy("OwnerUserId").agg(
+        F.sum("_q").cast("bigint").alias("questions"), F.sum("_a").cast("bigint").alias("answers")
+    )
+
+
 def answer_counts_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Answer rows per calendar month of the cleaned creation date; unreadable dates in one null row."""
     a = clean_answer_rows(_answers(spark, folder)).select(F.trunc("CreationDate", "month").alias("month"))
@@ -345,3 +382,19 @@ SELECT a.answer_id, a.ParentId, a.answer_date, q.question_date,
        CAST(a.answer_date - q.question_date AS INTEGER) AS days_after
 FROM a JOIN q ON a.ParentId = q.Id WHERE a.answer_date - q.question_date > 365
 """
+
+FIRST_ANSWER_LATENCY_SQL = f"""
+WITH q AS (SELECT Id, min({_DATE_SQL.format(c='CreationDate')}) AS question_date FROM questions GROUP BY Id),
+a AS (SELECT ParentId, min({_DATE_SQL.format(c='CreationDate')}) AS first_answer_date
+      FROM answers WHERE ParentId IS NOT NULL GROUP BY ParentId)
+SELECT q.Id, q.question_date, a.first_answer_date,
+       CAST(a.first_answer_date - q.question_date AS INTEGER) AS days_to_first_answer
+FROM q LEFT JOIN a ON q.Id = a.ParentId
+"""
+
+OWNER_ACTIVITY_SQL = f"""
+SELECT owner AS OwnerUserId, CAST(sum(q) AS BIGINT) AS questions, CAST(sum(a) AS BIGINT) AS answers
+FROM (SELECT {_OWNER_SQL.format(c='OwnerUserId')} AS owner, 1 AS q, 0 AS a FROM questions
+      UNION ALL SELECT {_OWNER_SQL.format(c='OwnerUserId')}, 0, 1 FROM answers)
+GROUP BY owner
+"""
