@@ -17,7 +17,15 @@ from tessera.operators.quality import check_key, null_columns
 from tessera.schemas import USER_COLUMNS, USERS, USERS_KEY, USERS_TEXT
 from tessera.session import read_table, run_dir
 from tessera.sinks.csv import write_csv
-from tessera.sinks.tables import AppendRejected, append_table, ensure_table, rejection_counts, table_exists
+from tessera.sinks.tables import (
+    AppendRejected,
+    Table,
+    append_table,
+    ensure_table,
+    read_target,
+    rejection_counts,
+    table_exists,
+)
 from tessera.sources.csv import read_delimited
 from tessera.sources.http import check_sources, fetch_text
 
@@ -154,7 +162,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 def ingest_users(
     spark: SparkSession,
     parsed: DataFrame,
-    target: str,
+    target: Table,
     work: str,
     on_error: str = "quarantine",
 ) -> tuple[DataFrame, DataFrame]:
@@ -169,7 +177,7 @@ def ingest_users(
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
-    existing = spark.read.parquet(target)
+    existing = read_target(spark, target)
     # Parse every body once; all later steps read this table.
     flat = parsed.select("response_id", "is_json", *flatten_record(first_record("records")))
     flat.write.mode("overwrite").parquet(f"{work}/parsed")
@@ -182,7 +190,7 @@ def ingest_users(
     rejected_rows = _rejected(parsed, checked).withColumn("outcome", F.lit("rejected"))
     classified = f"{work}/classified"
     accepted_rows.unionByName(rejected_rows).write.mode("overwrite").partitionBy("outcome").parquet(classified)
-    accepted = _read_or_empty(spark, f"{classified}/outcome=accepted", existing.schema).select(*USER_COLUMNS)
+    accepted = _read_or_empty(spark, f"{classified}/outcome=accepted", USERS_TEXT).select(*USER_COLUMNS)
     rejected = _read_or_empty(spark, f"{classified}/outcome=rejected", rejected_rows.drop("outcome").schema)
     if on_error == "fail" and rejected.take(1):
         raise AppendRejected(rejection_counts(rejected.withColumn("null_columns", F.coalesce("null_columns", F.array()))))
@@ -191,11 +199,11 @@ def ingest_users(
 
 
 def user_ingest(
-    spark: SparkSession, folder: str, target: str | None = None, on_error: str = "quarantine"
+    spark: SparkSession, folder: str, target: Table | None = None, on_error: str = "quarantine"
 ) -> DataFrame:
     """Whole user job: create the table if absent, check the source, parse, validate, append.
 
-    ``target`` is the users table; by default a working copy under the
+    ``target`` is the users table (a Parquet path or a ``JdbcTable``); by default a working copy under the
     checkpoint root that starts from the folder's ``stored_users``. Refused
     responses are quarantined next to the run (or, with ``on_error="fail"``,
     stop the load). Returns the accepted rows, which are the rows appended.
@@ -235,7 +243,7 @@ def stage_users_csv(spark: SparkSession, folder: str, path: str | None = None) -
     return read_staged_users(spark, path)
 
 
-def load_staged_users(spark: SparkSession, staging: str, target: str) -> int:
+def load_staged_users(spark: SparkSession, staging: str, target: Table) -> int:
     """Bulk-load a staging file into the users table at ``target``, all or nothing.
 
     Every field of every line is read before anything is written; then the

@@ -1,15 +1,20 @@
 """Tables with a fixed schema, required columns and a key, appended all or nothing.
 
-Parquet tables neither enforce ``NOT NULL`` nor keys, so appends are
-validated first: every row must have all required columns and a key that is
-new both within the batch and to the table. If any row fails, nothing is
-written. A failed write leaves no files either: tasks write under a
-temporary folder that is only committed when the whole job succeeds.
+A table is either a Parquet folder (a path) or a relational table reached
+over JDBC (``JdbcTable``). Neither Parquet nor a table Spark creates over
+JDBC enforces ``NOT NULL`` or keys, so appends are validated first: every
+row must have all required columns and a key that is new both within the
+batch and to the table. If any row fails, nothing is written. A failed
+Parquet write leaves no files either: tasks write under a temporary folder
+that is only committed when the whole job succeeds. A JDBC append commits
+per partition, so a crash partway through can leave some partitions
+written; one writer per table is assumed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +23,33 @@ from pyspark.sql import types as T
 from tessera.operators.quality import check_key, null_columns
 
 
+@dataclass(frozen=True)
+class JdbcTable:
+    """A relational table: JDBC ``url``, ``table`` name and connection ``properties`` (user, driver, ...)."""
+
+    url: str
+    table: str
+    properties: dict = field(default_factory=dict)
+
+
+Table = str | JdbcTable
+
+
+def read_target(spark: SparkSession, target: Table) -> DataFrame:
+    """The rows of a Parquet folder or a JDBC table."""
+    if isinstance(target, JdbcTable):
+        return spark.read.jdbc(target.url, target.table, properties=dict(target.properties))
+    return spark.read.parquet(target)
+
+
+def write_target(df: DataFrame, target: Table, mode: str) -> None:
+    """Write ``df`` to a Parquet folder or a JDBC table with the given save mode."""
+    if isinstance(target, JdbcTable):
+        df.write.jdbc(target.url, target.table, mode=mode, properties=dict(target.properties))
+    else:
+        df.write.mode(mode).parquet(target)
+
+
 class AppendRejected(ValueError):
     """Raised when a batch fails validation; carries counts only, never row values."""
 
@@ -27,27 +59,29 @@ class AppendRejected(ValueError):
         super().__init__(f"append refused, nothing written ({detail})")
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
+def table_exists(spark: SparkSession, target: Table) -> bool:
+    """True when ``target`` is a readable table."""
     try:
-        spark.read.parquet(path).schema
+        read_target(spark, target).schema
     except Exception:
         return False
     return True
 
 
-def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> bool:
-    """Create an empty Parquet table with ``schema`` at ``path`` unless one exists.
+def ensure_table(spark: SparkSession, target: Table, schema: T.StructType) -> bool:
+    """Create an empty table with ``schema`` unless one exists.
 
-    An existing table and its rows are left untouched; its columns must match
-    ``schema`` by name and order. Returns whether the table was created.
+    An existing table and its rows are left untouched (the ``ignore`` save
+    mode writes nothing when the table is there); its columns must match
+    ``schema`` by name and order, case aside. Returns whether the table was
+    created.
     """
-    existed = table_exists(spark, path)
+    existed = table_exists(spark, target)
     if not existed:
-        spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
-    current = spark.read.parquet(path).columns
-    if current != schema.names:
-        raise ValueError(f"table at {path} has columns {current}, expected {schema.names}")
+        write_target(spark.createDataFrame([], schema), target, "ignore")
+    current = [c.lower() for c in read_target(spark, target).columns]
+    if current != [n.lower() for n in schema.names]:
+        raise ValueError(f"table {target} has columns {current}, expected {schema.names}")
     return not existed
 
 
@@ -73,21 +107,22 @@ def rejection_counts(checked: DataFrame) -> dict[str, int]:
 def append_table(
     spark: SparkSession,
     batch: DataFrame,
-    path: str,
+    target: Table,
     required: Sequence[str],
     key: str,
 ) -> int:
-    """Append ``batch`` to the table at ``path`` only if every row is valid.
+    """Append ``batch`` to ``target`` only if every row is valid.
 
     ``batch`` should be a stored table (or read from one), because it is
     scanned twice: once to validate and once to write. Returns the number of
     rows appended; raises ``AppendRejected`` and writes nothing otherwise.
     """
-    existing = spark.read.parquet(path)
-    batch = batch.select(*existing.columns)
+    existing = read_target(spark, target)
+    names = {c.lower(): c for c in existing.columns}
+    existing = existing.select(*[F.col(names[c.lower()]).alias(c) for c in batch.columns if c.lower() in names])
     counts = rejection_counts(validate_batch(batch, existing, required, key))
     bad = {k: v for k, v in counts.items() if k != "rows" and v}
     if bad:
         raise AppendRejected(counts)
-    batch.write.mode("append").parquet(path)
+    write_target(batch.select(*[F.col(c).alias(names.get(c.lower(), c)) for c in batch.columns]), target, "append")
     return counts["rows"]

@@ -89,3 +89,46 @@ def test_ingest_quarantine_mode_loads_good_rows(spark, scratch):
     assert sorted(r.email for r in spark.read.parquet(f"{scratch}/users").collect()) == [
         "A@example.com", "a@example.com", "c@example.com"]
     assert rejected.count() == 4 and accepted.count() == 2
+
+
+def test_jdbc_table_with_embedded_database(spark):
+    """An in-process Derby database: no server and no port; emails are made up for the test."""
+    import uuid
+
+    from tessera.sinks.tables import JdbcTable, read_target
+
+    target = JdbcTable(
+        f"jdbc:derby:memory:tessera{uuid.uuid4().hex[:8]};create=true",
+        "USERS",
+        {"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
+    )
+    assert ensure_table(spark, target, USERS)
+    assert not ensure_table(spark, target, USERS)
+    batch = spark.createDataFrame(
+        [("f", "l", "c", "u", "p", "a@example.com"), ("g", "", "c, d", "v", "q", "A@example.com")],
+        ", ".join(f"{c} string" for c in USER_COLUMNS),
+    )
+    assert append_table(spark, batch, target, USER_COLUMNS, "email") == 2
+    with pytest.raises(AppendRejected):
+        append_table(spark, batch.limit(1), target, USER_COLUMNS, "email")
+    rows = sorted(tuple(r) for r in read_target(spark, target).collect())
+    assert rows == [("f", "l", "c", "u", "p", "a@example.com"), ("g", "", "c, d", "v", "q", "A@example.com")]
+
+
+def test_user_ingest_into_a_jdbc_table(spark, data_root):
+    """The whole user job against an in-process Derby users table."""
+    import os
+    import uuid
+
+    from tessera.plans.users import user_ingest
+    from tessera.sinks.tables import JdbcTable, read_target
+
+    folder = os.path.join(data_root, "sf0.001")
+    target = JdbcTable(f"jdbc:derby:memory:tessera{uuid.uuid4().hex[:8]};create=true", "USERS",
+                       {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    ensure_table(spark, target, USERS)
+    spark.read.parquet(os.path.join(folder, "stored_users.parquet")).write.jdbc(
+        target.url, target.table, mode="append", properties=target.properties)
+    accepted = user_ingest(spark, folder, target=target)
+    stored = spark.read.parquet(os.path.join(folder, "stored_users.parquet")).count()
+    assert read_target(spark, target).count() == stored + accepted.count()
