@@ -33,32 +33,61 @@ ZIP_MEMBERS = T.StructType(
 )
 
 
-def _members(data: bytes | None) -> list[tuple[str, bytes]] | None:
-    """Members of a ZIP archive as (name, bytes), directories excluded; None when unreadable."""
+# Largest member read into one value; Spark cannot hold a binary value of 2 GB or more.
+MAX_MEMBER_BYTES = 1 << 30
+
+
+def _members(data: bytes | None, limit: int = MAX_MEMBER_BYTES) -> list[tuple[str, bytes]] | None:
+    """Members of a ZIP archive as (name, bytes), directories excluded; None when unreadable.
+
+    Each member is read in chunks and may not exceed ``limit`` bytes, whatever
+    its header claims, so a lying or oversized archive cannot exhaust memory;
+    such an archive counts as unreadable.
+    """
     import io
     import zipfile
 
     if data is None:
         return None
     try:
+        out = []
         with zipfile.ZipFile(io.BytesIO(bytes(data))) as archive:
-            return [(info.filename, archive.read(info)) for info in archive.infolist() if not info.is_dir()]
+            for info in archive.infolist():
+                if info.is_dir():
+                    continue
+                if info.file_size > limit:
+                    return None
+                chunks, size = [], 0
+                with archive.open(info) as member:
+                    while chunk := member.read(1 << 20):
+                        size += len(chunk)
+                        if size > limit:
+                            return None
+                        chunks.append(chunk)
+                out.append((info.filename, b"".join(chunks)))
+        return out
     except Exception:
         return None
 
 
-def extract_zip(archives: DataFrame, id_col: str = "download_id", content_col: str = "content") -> DataFrame:
+def extract_zip(
+    archives: DataFrame,
+    id_col: str = "download_id",
+    content_col: str = "content",
+    max_member_bytes: int = MAX_MEMBER_BYTES,
+) -> DataFrame:
     """One row per member file of each archive; one row with ``is_zip`` false for unreadable bytes.
 
     Member names are returned as data only: nothing is written to a path
-    named by an archive.
+    named by an archive. An archive with a member over ``max_member_bytes``
+    is reported as unreadable.
     """
 
     def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
             for key, data in zip(pdf["download_id"].tolist(), pdf["content"].tolist()):
-                members = _members(data)
+                members = _members(data, max_member_bytes)
                 if members is None:
                     out.append((key, None, None, False))
                 else:

@@ -122,3 +122,10 @@ def test_fetch_over_urls(spark, scratch):
     assert got == {"q": ("fetched", 75000), "a": ("no_response", None)}
     with open(os.path.join(landing_root, "b 1/Questions.csv"), "rb") as handle:
         assert handle.read() == b"Id,Title\n1,one\n" * 5000
+
+
+def test_oversized_member_reports_archive_unreadable(spark):
+    big = _zip({"Questions.csv": b"x" * 5000, "small.txt": b"ok"})
+    df = spark.createDataFrame([(1, big)], "download_id bigint, content binary")
+    assert [tuple(r)[1:] for r in extract_zip(df, max_member_bytes=4096).select("download_id", "member", "is_zip").collect()] == [(None, False)]
+    assert extract_zip(df).count() == 2
