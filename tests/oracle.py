@@ -10,14 +10,34 @@ from decimal import Decimal
 import duckdb
 
 
-def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+# DuckDB result type -> Spark type name of the same values.
+SPARK_TYPE = {
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "VARCHAR": "string",
+    "DATE": "date",
+    "BOOLEAN": "boolean",
+    "DOUBLE": "double",
+    "TIMESTAMP": "timestamp_ntz",
+    "BLOB": "binary",
+    "VARCHAR[]": "array<string>",
+}
+
+
+def duck_result(folder: str, sql: str) -> tuple[list[str], list[str], list[tuple]]:
     con = duckdb.connect()
     for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
+    types = [str(d[1]) for d in cur.description]
+    return cols, types, cur.fetchall()
+
+
+def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    cols, _, rows = duck_result(folder, sql)
+    return cols, rows
 
 
 def _norm(v):
@@ -43,8 +63,10 @@ def normalized(rows) -> list[tuple]:
 
 
 def assert_same_rows(df, folder: str, sql: str, ordered: bool = False) -> None:
-    cols, expected = duck_rows(folder, sql)
+    cols, types, expected = duck_result(folder, sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
+    wanted = [SPARK_TYPE.get(t, t) for t in types]
+    assert [t for _, t in df.dtypes] == wanted, (df.dtypes, types)
     got = [tuple(r) for r in df.collect()]
     if ordered:
         assert [tuple(_norm(v) for v in r) for r in got] == [tuple(_norm(v) for v in r) for r in expected]
