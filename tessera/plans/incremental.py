@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.schemas import ANSWERS_RAW, DAG_RUNS, USER_PAYLOADS
 from tessera.session import read_table, run_dir, table_path
 from tessera.streaming.answers import count_new_answers, current_answer_counts
 from tessera.streaming.ingest import ingest_new_responses
@@ -17,21 +18,28 @@ def _file_name(folder: str, name: str) -> str:
 def streaming_weekday_routing(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Route the runs of ``dag_runs`` incrementally into one folder per weekday route."""
     work = work or run_dir(spark, "run-routing")
-    route_new_runs(spark, folder, f"{work}/routes", f"{work}/checkpoint", pattern=_file_name(folder, "dag_runs"))
+    route_new_runs(
+        spark, folder, f"{work}/routes", f"{work}/checkpoint", pattern=_file_name(folder, "dag_runs"), schema=DAG_RUNS
+    )
     return spark.read.parquet(f"{work}/routes").select("run_id", "route")
 
 
 def incremental_user_ingest(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Flatten the landed responses of ``user_payloads`` incrementally, each response once."""
     work = work or run_dir(spark, "user-increments")
-    ingest_new_responses(spark, folder, f"{work}/users", f"{work}/checkpoint", pattern=_file_name(folder, "user_payloads"))
+    ingest_new_responses(
+        spark, folder, f"{work}/users", f"{work}/checkpoint",
+        pattern=_file_name(folder, "user_payloads"), schema=USER_PAYLOADS,
+    )
     return spark.read.parquet(f"{work}/users")
 
 
 def streaming_answers_per_question(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Fold ``answers`` into running counts incrementally and read them against the questions."""
     work = work or run_dir(spark, "answer-increments")
-    count_new_answers(spark, folder, f"{work}/counts", f"{work}/checkpoint", pattern=_file_name(folder, "answers"))
+    count_new_answers(
+        spark, folder, f"{work}/counts", f"{work}/checkpoint", pattern=_file_name(folder, "answers"), schema=ANSWERS_RAW
+    )
     return current_answer_counts(spark, f"{work}/counts", read_table(spark, folder, "questions"))
 
 

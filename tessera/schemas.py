@@ -40,3 +40,27 @@ COUNT_EXPORT_NAME = "Number of answers"
 ANSWER_COUNTS_EXPORT = T.StructType(
     [T.StructField("Id", T.LongType()), T.StructField(COUNT_EXPORT_NAME, T.LongType())]
 )
+
+# Landed responses of the user API, one row per landed response.
+USER_PAYLOADS = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("endpoint", T.StringType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("requested_at", T.TimestampNTZType()),
+        T.StructField("landed_at", T.TimestampNTZType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
+# Runs of the scheduled jobs; logical_date is a local date-time without zone.
+DAG_RUNS = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("dag_id", T.StringType()),
+        T.StructField("run_type", T.StringType()),
+        T.StructField("logical_date", T.TimestampNTZType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("pushed_value", T.IntegerType()),
+    ]
+)

@@ -12,6 +12,7 @@ re-shuffled for every micro-batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
@@ -27,9 +28,10 @@ def count_new_answers(
     pattern: str | None = None,
     max_files_per_trigger: int | None = None,
     every: str | None = None,
+    schema: T.StructType | None = None,
 ) -> StreamingQuery | None:
     """Fold the answers that landed since the last run into the running counts at ``sink``."""
-    answers = file_stream(spark, source, pattern, max_files_per_trigger=max_files_per_trigger)
+    answers = file_stream(spark, source, pattern, schema, max_files_per_trigger)
     counts = answers.where(F.col("ParentId").isNotNull()).groupBy("ParentId").agg(F.count(F.lit(1)).alias("answers"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
@@ -33,9 +34,10 @@ def ingest_new_responses(
     repeat_window: str = "1 day",
     max_files_per_trigger: int | None = None,
     every: str | None = None,
+    schema: T.StructType | None = None,
 ) -> StreamingQuery | None:
     """Flatten the responses that landed since the last run and append them to the Parquet table ``sink``."""
     return ingest_new(
         spark, source, lambda payloads: flatten_new(payloads, repeat_window), sink, checkpoint, pattern,
-        max_files_per_trigger=max_files_per_trigger, every=every,
+        schema=schema, max_files_per_trigger=max_files_per_trigger, every=every,
     )

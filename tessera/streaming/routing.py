@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators.routing import weekday_route
@@ -22,6 +23,7 @@ def route_new_runs(
     pattern: str | None = None,
     max_files_per_trigger: int | None = None,
     every: str | None = None,
+    schema: T.StructType | None = None,
 ) -> StreamingQuery | None:
     """Route the run records that landed since the last run and append them under ``sink/route=...``.
 
@@ -30,5 +32,5 @@ def route_new_runs(
     """
     return ingest_new(
         spark, source, route_runs, sink, checkpoint, pattern,
-        partition_by=["route"], max_files_per_trigger=max_files_per_trigger, every=every,
+        schema=schema, partition_by=["route"], max_files_per_trigger=max_files_per_trigger, every=every,
     )

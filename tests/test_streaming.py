@@ -77,3 +77,16 @@ def test_continuous_mode_runs_until_stopped(spark, scratch):
     got = {r.run_id: r.route for r in spark.read.parquet(sink).collect()}
     assert got == {1: "task_for_tuesday", 2: "task_for_saturday"}
 
+
+
+def test_first_run_before_anything_landed(spark, scratch):
+    from tessera.schemas import DAG_RUNS
+
+    src, sink, ckpt = f"{scratch}/src", f"{scratch}/routes", f"{scratch}/ckpt"
+    import os
+
+    os.makedirs(src)
+    route_new_runs(spark, src, sink, ckpt, schema=DAG_RUNS)
+    spark.createDataFrame([(1, "branch_dag", "manual", dt.datetime(2024, 1, 3), "success", 42)], DAG_RUNS).write.mode("append").parquet(src)
+    route_new_runs(spark, src, sink, ckpt, schema=DAG_RUNS)
+    assert {r.run_id: r.route for r in spark.read.parquet(sink).collect()} == {1: "task_for_wednesday"}
