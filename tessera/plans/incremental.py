@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.schemas import ANSWERS_RAW, DAG_RUNS, USER_PAYLOADS
 from tessera.session import read_table, run_dir, table_path
 from tessera.streaming.answers import count_new_answers, current_answer_counts
-from tessera.streaming.ingest import ingest_new_responses
+from tessera.streaming.ingest import ingest_new_responses, loaded_users
 from tessera.streaming.routing import route_new_runs
 
 
@@ -31,7 +31,7 @@ def incremental_user_ingest(spark: SparkSession, folder: str, work: str | None =
         spark, folder, f"{work}/users", f"{work}/checkpoint",
         pattern=_file_name(folder, "user_payloads"), schema=USER_PAYLOADS,
     )
-    return spark.read.parquet(f"{work}/users")
+    return loaded_users(spark, f"{work}/users")
 
 
 def streaming_answers_per_question(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:

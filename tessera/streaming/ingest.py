@@ -1,43 +1,58 @@
-"""Load newly landed user-API responses: parse, flatten and stage each response once."""
+"""Load newly landed user-API responses: parse, flatten and stage each response once.
+
+Each micro-batch keeps the responses whose ``response_id`` the table has not
+seen yet, so a response that lands again (a copy), however late, is never
+loaded twice, and nothing is dropped for arriving out of order. Batches are
+written to their own ``batch_id=<n>`` folder, replaced if the batch is
+replayed after a failure; the check against earlier rows skips that folder,
+so a replay writes the same rows again.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql import functions as F
 
 from tessera.functions.payloads import first_record, flatten_record, parse_payloads
-from tessera.streaming.common import ingest_new
+from tessera.sinks.tables import table_exists
+from tessera.streaming.common import file_stream, run_available
 
+BATCH_COLUMN = "batch_id"
 
-def flatten_new(payloads: DataFrame, repeat_window: str) -> DataFrame:
-    """First user of each JSON response, copies of a response dropped.
 
-    Copies of a landed response carry the same ``landed_at``, so duplicates
-    only need to be remembered for ``repeat_window`` of landing time; the
-    watermark then frees that state and it stays bounded.
-    """
-    # Watermarks need a zoned timestamp; the cast only orders rows, so the zone does not matter.
-    timed = payloads.withColumn("_landed", F.col("landed_at").cast("timestamp"))
-    deduped = timed.withWatermark("_landed", repeat_window).dropDuplicatesWithinWatermark(["response_id"])
-    parsed = parse_payloads(deduped, "body").where("is_json")
+def flatten_responses(payloads: DataFrame) -> DataFrame:
+    """``response_id`` and the six user columns of the first record of each JSON response."""
+    parsed = parse_payloads(payloads.select("response_id", "body").distinct(), "body").where("is_json")
     return parsed.select("response_id", *flatten_record(first_record("records")))
 
 
+def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sink: str) -> None:
+    """Write the responses of one micro-batch that earlier batches did not load."""
+    fresh = batch.select("response_id", "body").distinct()
+    if table_exists(spark, sink):
+        seen = spark.read.parquet(sink).where(F.col(BATCH_COLUMN) != batch_id).select("response_id")
+        fresh = fresh.join(seen, "response_id", "left_anti")
+    flatten_responses(fresh).write.mode("overwrite").parquet(f"{sink}/{BATCH_COLUMN}={batch_id}")
+
+
 def ingest_new_responses(
     spark: SparkSession,
     source: str,
     sink: str,
     checkpoint: str,
     pattern: str | None = None,
-    repeat_window: str = "1 day",
     max_files_per_trigger: int | None = None,
     every: str | None = None,
     schema: T.StructType | None = None,
 ) -> StreamingQuery | None:
-    """Flatten the responses that landed since the last run and append them to the Parquet table ``sink``."""
-    return ingest_new(
-        spark, source, lambda payloads: flatten_new(payloads, repeat_window), sink, checkpoint, pattern,
-        schema=schema, max_files_per_trigger=max_files_per_trigger, every=every,
-    )
+    """Flatten the responses that landed since the last run and add them to the Parquet table ``sink``."""
+    payloads = file_stream(spark, source, pattern, schema, max_files_per_trigger)
+    writer = payloads.writeStream.foreachBatch(lambda batch, batch_id: load_batch(spark, batch, batch_id, sink))
+    return run_available(writer, checkpoint, every=every)
+
+
+def loaded_users(spark: SparkSession, sink: str) -> DataFrame:
+    """Everything loaded so far: one row per response, without the batch folder column."""
+    return spark.read.parquet(sink).drop(BATCH_COLUMN)

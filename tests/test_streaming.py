@@ -7,7 +7,7 @@ import datetime as dt
 import json
 
 from tessera.streaming.answers import count_new_answers, current_answer_counts
-from tessera.streaming.ingest import ingest_new_responses
+from tessera.streaming.ingest import ingest_new_responses, loaded_users
 from tessera.streaming.routing import route_new_runs
 
 PAYLOADS = "response_id bigint, endpoint string, status int, requested_at timestamp_ntz, landed_at timestamp_ntz, body string"
@@ -28,14 +28,26 @@ def test_user_ingest_each_response_once_across_runs(spark, scratch):
     first = [_payload(1, 1, _body("a@example.com")), _payload(1, 1, _body("a@example.com")), _payload(2, 1, "{trunc")]
     spark.createDataFrame(first, PAYLOADS).coalesce(1).write.mode("append").parquet(src)
     ingest_new_responses(spark, src, sink, ckpt)
-    assert sorted(r.response_id for r in spark.read.parquet(sink).collect()) == [1]
+    assert sorted(r.response_id for r in loaded_users(spark, sink).collect()) == [1]
     later = [_payload(3, 5, _body("b@example.com")), _payload(4, 5, json.dumps({"results": []}))]
     spark.createDataFrame(later, PAYLOADS).coalesce(1).write.mode("append").parquet(src)
     ingest_new_responses(spark, src, sink, ckpt)
     ingest_new_responses(spark, src, sink, ckpt)
-    rows = {r.response_id: r.email for r in spark.read.parquet(sink).collect()}
+    rows = {r.response_id: r.email for r in loaded_users(spark, sink).collect()}
     assert rows == {1: "a@example.com", 3: "b@example.com", 4: None}
-    assert spark.read.parquet(sink).count() == 3
+    assert loaded_users(spark, sink).count() == 3
+    assert loaded_users(spark, sink).columns == ["response_id", "firstname", "lastname", "country", "username", "password", "email"]
+
+
+def test_user_ingest_keeps_out_of_order_and_skips_late_copies(spark, scratch):
+    src, sink, ckpt = f"{scratch}/src", f"{scratch}/users", f"{scratch}/ckpt"
+    spark.createDataFrame([_payload(1, 20, _body("a@example.com"))], PAYLOADS).coalesce(1).write.mode("append").parquet(src)
+    ingest_new_responses(spark, src, sink, ckpt)
+    older = [_payload(2, 1, _body("old@example.com")), _payload(1, 20, _body("a@example.com"))]
+    spark.createDataFrame(older, PAYLOADS).coalesce(1).write.mode("append").parquet(src)
+    ingest_new_responses(spark, src, sink, ckpt)
+    rows = sorted((r.response_id, r.email) for r in loaded_users(spark, sink).collect())
+    assert rows == [(1, "a@example.com"), (2, "old@example.com")]
 
 
 def test_answer_counts_survive_restarts(spark, scratch):
