@@ -13,6 +13,9 @@ Subpackages:
 * ``sinks``      writers: CSV exports, validated table appends.
 * ``streaming``  incremental jobs with checkpoints.
 * ``plans``      whole jobs over a folder of tables, one function per job.
+
+``python -m tessera <job> <folder>`` runs one job from the command line
+(see ``tessera.jobs``).
 """
 
 __version__ = "0.1.0"
