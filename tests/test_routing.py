@@ -46,3 +46,22 @@ def test_merge_branches(spark):
     assert merge_branches([empty, parts["t2"]]).count() == 1
     with pytest.raises(ValueError):
         merge_branches([])
+
+
+def test_routed_runs_read_per_route_with_partition_pruning(spark, scratch):
+    import contextlib
+    import io
+
+    from tessera.plans.routing import write_by_route
+
+    runs = spark.createDataFrame(
+        [(1, dt.datetime(2024, 1, 1)), (2, dt.datetime(2024, 1, 2)), (3, None)], "run_id bigint, logical_date timestamp_ntz"
+    ).withColumn("route", weekday_route("logical_date"))
+    write_by_route(runs, scratch)
+    monday = spark.read.parquet(scratch).where(F.col("route") == "task_for_monday")
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        monday.explain()
+    assert "PartitionFilters: [isnotnull(route" in buf.getvalue()
+    assert [r.run_id for r in monday.collect()] == [1]
+    assert [r.run_id for r in spark.read.parquet(scratch).where(F.col("route").isNull()).collect()] == [3]
