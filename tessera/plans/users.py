@@ -25,6 +25,7 @@ from tessera.sinks.tables import (
     read_target,
     rejection_counts,
     table_exists,
+    write_target,
 )
 from tessera.sources.csv import read_delimited
 from tessera.sources.http import check_sources, fetch_text
@@ -194,7 +195,10 @@ def ingest_users(
     rejected = _read_or_empty(spark, f"{classified}/outcome=rejected", rejected_rows.drop("outcome").schema)
     if on_error == "fail" and rejected.take(1):
         raise AppendRejected(rejection_counts(rejected.withColumn("null_columns", F.coalesce("null_columns", F.array()))))
-    append_table(spark, accepted, target, USER_COLUMNS, USERS_KEY)
+    # The accepted rows were checked against this table in the same run (one
+    # writer per table), so they are appended as they are, without a second
+    # join against the whole table.
+    write_target(accepted, target, "append")
     return accepted, rejected
 
 
