@@ -102,3 +102,22 @@ def test_first_run_before_anything_landed(spark, scratch):
     spark.createDataFrame([(1, "branch_dag", "manual", dt.datetime(2024, 1, 3), "success", 42)], DAG_RUNS).write.mode("append").parquet(src)
     route_new_runs(spark, src, sink, ckpt, schema=DAG_RUNS)
     assert {r.run_id: r.route for r in spark.read.parquet(sink).collect()} == {1: "task_for_wednesday"}
+
+
+def test_consolidated_counts_match_and_later_batches_still_count(spark, scratch):
+    from tessera.streaming.answers import consolidate_counts
+
+    src, sink, ckpt = f"{scratch}/src", f"{scratch}/counts", f"{scratch}/ckpt"
+    schema = "Id bigint, ParentId bigint"
+    questions = spark.createDataFrame([(1,), (2,), (3,)], "Id bigint")
+    for rows in ([(10, 1), (11, 2)], [(12, 1)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        count_new_answers(spark, src, sink, ckpt)
+    before = {r.Id: r.number_of_answers for r in current_answer_counts(spark, sink, questions).collect()}
+    assert consolidate_counts(spark, sink) == 1
+    assert consolidate_counts(spark, sink) == 1
+    assert {r.Id: r.number_of_answers for r in current_answer_counts(spark, sink, questions).collect()} == before
+    spark.createDataFrame([(13, 3), (14, 1)], schema).coalesce(1).write.mode("append").parquet(src)
+    count_new_answers(spark, src, sink, ckpt)
+    after = {r.Id: r.number_of_answers for r in current_answer_counts(spark, sink, questions).collect()}
+    assert after == {1: 3, 2: 1, 3: 1}
