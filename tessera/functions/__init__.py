@@ -12,6 +12,7 @@ from tessera.functions.cleaning import (
 from tessera.functions.dates import weekday_index, weekday_name
 from tessera.functions.payloads import (
     first_record,
+    flatten,
     flatten_record,
     parse_payloads,
     payload_records,
@@ -24,6 +25,7 @@ __all__ = [
     "date_from_text",
     "drop_store_id",
     "first_record",
+    "flatten",
     "flatten_record",
     "int_from_text",
     "null_sentinel",

@@ -80,6 +80,20 @@ def flatten_record(record: Column) -> list[Column]:
     return out
 
 
+def flatten(df: DataFrame, paths: dict[str, str], keep: list[str] | None = None) -> DataFrame:
+    """Pick nested fields by dotted path as flat columns: ``{"firstname": "name.first", ...}``.
+
+    A missing or null step of a path gives null. ``keep`` columns come first.
+    """
+    picked = []
+    for name, path in paths.items():
+        value = F.col(path.split(".")[0])
+        for step in path.split(".")[1:]:
+            value = value.getField(step)
+        picked.append(value.alias(name))
+    return df.select(*(keep or []), *picked)
+
+
 def payload_records(df: DataFrame, keep: list[str], records: str = "records") -> DataFrame:
     """One row per element of the records array with its 0-based ``position``."""
     exploded = df.select(*keep, F.posexplode(records).alias("position", "_record"))

@@ -75,6 +75,11 @@ def count_histogram(per_key: DataFrame, value: str = "n", name: str = "questions
     return per_key.groupBy(value).agg(F.count(F.lit(1)).alias(name))
 
 
+def preview(df: DataFrame, n: int = 20, order_by: Sequence = ()) -> DataFrame:
+    """The first ``n`` rows: the lowest by ``order_by`` when given (a per-task top-n, no full sort), else any ``n``."""
+    return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
+
+
 def top_by_count(per_key: DataFrame, key: str, value: str, n: int = 10) -> DataFrame:
     """The ``n`` keys with the largest ``value``, ties broken by the smaller key, ranked 1..n.
 

@@ -94,8 +94,7 @@ def answer_count_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_answer_counts(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The ``n`` answer-count rows with the lowest question ids, in id order."""
-    counts = answer_counts(spark, folder, "rows")
-    return counts.orderBy(F.col("Id").asc_nulls_first()).limit(n)
+    return counting.preview(answer_counts(spark, folder, "rows"), n, by_id())
 
 
 def question_answer_join(spark: SparkSession, folder: str) -> DataFrame:

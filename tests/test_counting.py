@@ -103,3 +103,13 @@ def test_date_failures_report_raw_text(spark):
     )
     got = sorted((r.Id, r.column_name, r.raw_text) for r in quality.date_failures(df, "t", "Id", ["c1", "c2"]).collect())
     assert got == [(2, "c1", ""), (2, "c2", "2016-02-30T00:00:00Z"), (3, "c2", "03/14/2017 09:26")]
+
+
+def test_preview_lowest_ids_or_any(spark):
+    from pyspark.sql import functions as F
+
+    q, a = _tables(spark)
+    counts = counting.count_children(q, a)
+    first = counting.preview(counts, 3, [F.col("Id").asc_nulls_first()]).collect()
+    assert [r.Id for r in first] == [None, 1, 2]
+    assert counting.preview(counts, 4).count() == 4

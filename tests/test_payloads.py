@@ -69,3 +69,12 @@ def test_fail_mode_raises_on_bad_body(spark):
     with pytest.raises(Exception) as err:
         parse_payloads(df, "body", on_error="fail").select(F.col("is_json")).collect()
     assert "not json" not in str(err.value).split("holds a value")[0][-200:]
+
+
+def test_generic_flatten_by_dotted_paths(spark):
+    from tessera.functions.payloads import flatten
+
+    df = spark.createDataFrame([(1, json.dumps({"results": [USER]}))], "id bigint, body string")
+    rec = parse_payloads(df, "body").select("id", first_record("records").alias("r"))
+    out = flatten(rec, {"first": "r.name.first", "country": "r.location.country", "nope": "r.login.username"}, keep=["id"])
+    assert [tuple(x) for x in out.collect()] == [(1, "An", "Korea, Republic of", "an1")]
