@@ -74,8 +74,8 @@ def read_answer_counts(spark: SparkSession, path: str, pattern: str | None = Non
 def answers_per_question(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Flagship job: answer rows per question after a left outer join, exported as one sorted CSV.
 
-    Counting follows the published job: an unanswered question counts 1 and
-    a repeated question id multiplies its count. The counts are sorted in
+    Counting is by joined rows: an unanswered question counts 1 (its
+    null-padded row) and a repeated question id multiplies its count. The counts are sorted in
     parallel and checkpointed; the export (replacing any earlier output in
     ``out``, by default a new folder under the checkpoint root) streams that
     checkpoint into one file, and the rows returned are the checkpoint itself,

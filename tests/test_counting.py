@@ -15,7 +15,7 @@ def _tables(spark, qids=QUESTION_IDS, parents=ANSWER_PARENTS):
     return q, a
 
 
-def test_reference_count_and_true_count(spark):
+def test_joined_row_count_and_true_count(spark):
     q, a = _tables(spark)
     rows = {r.Id: r.number_of_answers for r in counting.count_children(q, a, count="rows").collect()}
     matches = {r.Id: r.number_of_answers for r in counting.count_children(q, a, count="matches").collect()}
