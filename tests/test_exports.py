@@ -20,3 +20,19 @@ def test_answer_counts_export_is_one_sorted_file(spark, data_root, scratch):
     returned = {r.Id: r.number_of_answers for r in rows.collect()}
     assert returned == {int(a): int(b) for a, b in lines[1:]}
     assert len(returned) == len(ids)
+
+
+def test_line_numbers_are_exact_across_many_splits(spark, scratch):
+    from tessera.plans.exports import numbered_lines
+
+    with open(os.path.join(scratch, "f.txt"), "w") as handle:
+        handle.writelines(f"{i}\n" for i in range(1, 50001))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        lines = numbered_lines(spark, scratch)
+        assert spark.read.text(scratch).rdd.getNumPartitions() > 5
+        assert lines.where("cast(value as int) != line_no").count() == 0
+        assert lines.count() == 50000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
