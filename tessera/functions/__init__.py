@@ -16,6 +16,7 @@ from tessera.functions.payloads import (
     flatten_record,
     parse_payloads,
     payload_records,
+    records,
 )
 
 __all__ = [
@@ -31,6 +32,7 @@ __all__ = [
     "null_sentinel",
     "parse_payloads",
     "payload_records",
+    "records",
     "weekday_index",
     "weekday_name",
 ]

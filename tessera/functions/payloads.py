@@ -80,6 +80,16 @@ def flatten_record(record: Column) -> list[Column]:
     return out
 
 
+def records(df: DataFrame, array_col: str = "records", take: str = "first", name: str = "record") -> DataFrame:
+    """Records of an array column: the first one per row (null when empty), or all with their ``position``."""
+    others = [c for c in df.columns if c != array_col]
+    if take == "first":
+        return df.select(*others, first_record(array_col).alias(name))
+    if take == "all":
+        return df.select(*others, F.posexplode(array_col).alias("position", name))
+    raise ValueError("take must be 'first' or 'all'")
+
+
 def flatten(df: DataFrame, paths: dict[str, str], keep: list[str] | None = None) -> DataFrame:
     """Pick nested fields by dotted path as flat columns: ``{"firstname": "name.first", ...}``.
 

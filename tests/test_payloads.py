@@ -78,3 +78,17 @@ def test_generic_flatten_by_dotted_paths(spark):
     rec = parse_payloads(df, "body").select("id", first_record("records").alias("r"))
     out = flatten(rec, {"first": "r.name.first", "country": "r.location.country", "nope": "r.login.username"}, keep=["id"])
     assert [tuple(x) for x in out.collect()] == [(1, "An", "Korea, Republic of", "an1")]
+
+
+def test_records_first_or_all(spark):
+    from tessera.functions.payloads import records
+
+    second = dict(USER, email="b@example.com")
+    df = spark.createDataFrame(
+        [(1, json.dumps({"results": [USER, second]})), (2, json.dumps({"results": []}))], "id bigint, body string"
+    )
+    parsed = parse_payloads(df, "body").select("id", "records")
+    first = {r.id: (r.record.email if r.record else None) for r in records(parsed).collect()}
+    assert first == {1: "an@example.com", 2: None}
+    every = [(r.id, r.position, r.record.email) for r in records(parsed, take="all").collect()]
+    assert every == [(1, 0, "an@example.com"), (1, 1, "b@example.com")]
