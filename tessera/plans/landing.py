@@ -8,10 +8,11 @@ has not landed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import downloads as dl
+from tessera.operators.ordering import running_position
 from tessera.session import materialize, read_table, run_dir
 from tessera.sources.files import ZIP_TYPE, csv_rows, extract_zip, fetch_files
 
@@ -44,27 +45,20 @@ def refresh_batch_history(spark: SparkSession, folder: str) -> DataFrame:
 
     ``attempt`` numbers the attempts of one file from 1 by fetch time (ties
     by download id); ``landed_after`` tells whether the file had landed once
-    this attempt finished. The window is partitioned by file, so one file's
-    attempts are ordered together and no batch is gathered into one task.
+    this attempt finished. The numbering does not gather a file's attempts
+    into one task (see ``running_position``), so a file retried very often
+    cannot stall the job.
     """
     files = dl.manifest_files(_manifest(spark, folder))
     attempts = _downloads(spark, folder).select(
         "download_id", "file_id", "fetched_at", dl.download_outcome().alias("outcome")
     )
     joined = files.join(attempts, "file_id", "inner")
-    by_file = Window.partitionBy("file_id").orderBy("fetched_at", "download_id")
-    landed_so_far = F.max((F.col("outcome") == "ok").cast("int")).over(
-        by_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return joined.select(
-        "batch_id",
-        "file_id",
-        "download_id",
-        "fetched_at",
-        "outcome",
-        F.row_number().over(by_file).alias("attempt"),
-        (landed_so_far == 1).alias("landed_after"),
+    numbered = running_position(
+        joined, "file_id", ["fetched_at", "download_id"], flag=F.col("outcome") == "ok",
+        position="attempt", seen="landed_after",
     )
+    return numbered.select("batch_id", "file_id", "download_id", "fetched_at", "outcome", "attempt", "landed_after")
 
 
 # Reference SQL (DuckDB) for the landing jobs.
