@@ -2,9 +2,9 @@
 
 A window partitioned by a key puts every row of that key in one task, and
 adaptive execution cannot split it. ``running_position`` gives the same
-result as ``row_number()`` and a running OR over such a window, but range
-partitions the rows on (key, order) first, so one key may span several
-partitions. Each partition numbers its own rows per key; a small table with
+result as ``row_number()`` and a running OR over such a window; when a key
+is too large for one task it range partitions the rows on (key, order)
+first, so one key may span several partitions. Each partition numbers its own rows per key; a small table with
 one row per (partition, key) then gives every partition the count and flags
 of the earlier partitions of the same key.
 """
@@ -17,6 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Largest group a single task numbers with a plain window.
+MAX_GROUP_ROWS = 5_000_000
+
+
 def running_position(
     df: DataFrame,
     key: str,
@@ -25,15 +29,33 @@ def running_position(
     position: str = "position",
     seen: str = "seen",
     partitions: int | None = None,
+    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Add ``position`` (1-based order of the row within its key) and, with ``flag``, ``seen``
     (whether ``flag`` held for this row or any earlier row of its key).
 
     ``order_by`` must order the rows of a key completely (add a unique column
-    to break ties), so the result does not depend on partitioning.
+    to break ties), so the result does not depend on partitioning. One
+    aggregation first measures the largest key: up to ``max_group_rows`` rows
+    a plain window is used; beyond it the key is spread over partitions.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
     flag = F.lit(False) if flag is None else flag
+    largest = df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    if largest <= max_group_rows:
+        window = Window.partitionBy(key).orderBy(*order_by)
+        return df.withColumns(
+            {
+                position: F.row_number().over(window).cast("int"),
+                seen: F.coalesce(
+                    F.max(F.coalesce(flag, F.lit(False)).cast("int")).over(
+                        window.rowsBetween(Window.unboundedPreceding, 0)
+                    )
+                    == 1,
+                    F.lit(False),
+                ),
+            }
+        )
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
     spread = df.withColumn("_flag", F.coalesce(flag, F.lit(False))).repartitionByRange(n, key, *order_by)
     spread = spread.withColumn("_part", F.spark_partition_id())
     local = Window.partitionBy("_part", key).orderBy(*order_by)

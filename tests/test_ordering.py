@@ -21,8 +21,9 @@ def _plain(df):
 @given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]), st.integers(0, 5), st.booleans()), min_size=1, max_size=40))
 def test_matches_plain_window(spark, rows):
     df = spark.createDataFrame([(i, k, t, ok) for i, (k, t, ok) in enumerate(rows)], "id int, k string, t int, ok boolean")
-    got = running_position(df, "k", ["t", "id"], flag=F.col("ok"), partitions=4).select("id", "position", "seen")
-    assert sorted(got.collect()) == sorted(_plain(df).collect())
+    for bound in (0, 1000):
+        got = running_position(df, "k", ["t", "id"], flag=F.col("ok"), partitions=4, max_group_rows=bound)
+        assert sorted(got.select("id", "position", "seen").collect()) == sorted(_plain(df).collect())
 
 
 def test_hot_key_spans_partitions(spark):
@@ -32,7 +33,7 @@ def test_hot_key_spans_partitions(spark):
         (F.col("id") % 97).cast("int").alias("t"),
         (F.col("id") % 11 == 0).alias("ok"),
     )
-    got = running_position(df, "k", ["t", "id"], flag=F.col("ok"), partitions=8)
+    got = running_position(df, "k", ["t", "id"], flag=F.col("ok"), partitions=8, max_group_rows=100)
     spread = df.repartitionByRange(8, "k", "t", "id").where(F.col("k") == "x").select(F.spark_partition_id()).distinct().count()
     assert spread > 1
     assert sorted(got.select("id", "position", "seen").collect()) == sorted(_plain(df).collect())
