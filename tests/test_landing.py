@@ -129,3 +129,11 @@ def test_oversized_member_reports_archive_unreadable(spark):
     df = spark.createDataFrame([(1, big)], "download_id bigint, content binary")
     assert [tuple(r)[1:] for r in extract_zip(df, max_member_bytes=4096).select("download_id", "member", "is_zip").collect()] == [(None, False)]
     assert extract_zip(df).count() == 2
+
+
+def test_fetch_refuses_a_landing_uri(spark):
+    import pytest
+
+    manifest = spark.createDataFrame([("a", "u", "/x")], "file_id string, url string, dest_path string")
+    with pytest.raises(ValueError):
+        fetch_files(manifest, "hdfs://namenode/landing")
