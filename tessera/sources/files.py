@@ -226,10 +226,12 @@ def fetch_files(
     fetch never looks landed. Returns ``file_id, dest_path, path, bytes,
     status`` with status ``fetched``, ``skipped_exists`` or the failed outcome.
     """
-    scheme = landing_root.split("://", 1)[0] if "://" in landing_root else ""
-    if scheme not in ("", "file"):
+    from urllib.parse import urlparse
+
+    parsed = urlparse(landing_root)
+    if parsed.scheme not in ("", "file"):
         raise ValueError("fetch_files writes with file I/O: give a local or mounted landing root, not a URI")
-    landing_root = landing_root.split("://", 1)[1] if scheme == "file" else landing_root
+    landing_root = parsed.path if parsed.scheme == "file" else landing_root
     files = manifest.dropDuplicates(["file_id"]).select("file_id", "url", "dest_path")
     if responses is not None:
         files = files.join(responses.select("file_id", "http_status", "content_type", "content"), "file_id", "left")
