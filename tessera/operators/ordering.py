@@ -70,12 +70,14 @@ def running_position(
     )
     before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = pieces.select(
-        "_part",
-        key,
+        F.col("_part").alias("_opart"),
+        F.col(key).alias("_okey"),
         F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
         F.coalesce(F.max("_any").over(before), F.lit(0)).alias("_earlier"),
     )
-    joined = spread.join(offsets, ["_part", key])
+    # Null-safe on the key, so rows without a key are numbered as one group too.
+    on = (F.col("_part") == F.col("_opart")) & F.col(key).eqNullSafe(F.col("_okey"))
+    joined = spread.join(offsets, on).drop("_opart", "_okey")
     out = joined.withColumns(
         {
             position: (F.col("_offset") + F.col("_local")).cast("int"),

@@ -18,7 +18,7 @@ def _plain(df):
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]), st.integers(0, 5), st.booleans()), min_size=1, max_size=40))
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b", None]), st.integers(0, 5), st.booleans()), min_size=1, max_size=40))
 def test_matches_plain_window(spark, rows):
     df = spark.createDataFrame([(i, k, t, ok) for i, (k, t, ok) in enumerate(rows)], "id int, k string, t int, ok boolean")
     for bound in (0, 1000):
