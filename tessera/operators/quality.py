@@ -59,7 +59,9 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     only for those keys, to count distinct versions (nulls equal nulls).
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
-    dupe_rows = df.join(counts.select(key), key, "left_semi")
+    repeated = counts.select(F.col(key).alias("_rkey"))
+    # Null-safe, so a key that is null in several rows is reported like any other.
+    dupe_rows = df.join(repeated, df[key].eqNullSafe(repeated["_rkey"]), "left_semi")
     versions = dupe_rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rows"))
     per_key = versions.groupBy(key).agg(
         F.sum("_rows").alias("copies"), (F.count(F.lit(1)) == 1).alias("identical")

@@ -90,10 +90,11 @@ def test_distinct_per_key_counts_only_present_values(spark):
 
 def test_repeated_keys_tells_copies_from_conflicts(spark):
     df = spark.createDataFrame(
-        [(1, "a", None), (1, "a", None), (2, "a", "x"), (2, "b", "x"), (3, "c", "y")], "Id bigint, t string, u string"
+        [(1, "a", None), (1, "a", None), (2, "a", "x"), (2, "b", "x"), (3, "c", "y"), (None, "n", None), (None, "m", None)],
+        "Id bigint, t string, u string",
     )
     got = {r.Id: (r.copies, r.identical) for r in quality.repeated_keys(df, "Id").collect()}
-    assert got == {1: (2, True), 2: (2, False)}
+    assert got == {1: (2, True), 2: (2, False), None: (2, False)}
 
 
 def test_date_failures_report_raw_text(spark):
