@@ -20,6 +20,9 @@ def test_answer_counts_export_is_one_sorted_file(spark, data_root, scratch):
     returned = {r.Id: r.number_of_answers for r in rows.collect()}
     assert returned == {int(a): int(b) for a, b in lines[1:]}
     assert len(returned) == len(ids)
+    read_back = qa.read_answer_counts(spark, scratch, pattern="*.csv")
+    assert read_back.columns == ["Id", "number_of_answers"]
+    assert {r.Id: r.number_of_answers for r in read_back.collect()} == returned
 
 
 def test_line_numbers_are_exact_across_many_splits(spark, scratch):
