@@ -266,9 +266,13 @@ def api_requests(spark: SparkSession, folder: str, base_url: str = USER_API) ->
     )
 
 
+# Requests in flight against the user API at once: tasks times threads per task.
+API_TASKS, API_THREADS = 4, 8
+
+
 def api_fetch_users(spark: SparkSession, folder: str) -> DataFrame:
     """GET each request again and return status, body or error per request."""
-    return fetch_text(api_requests(spark, folder), "url")
+    return fetch_text(api_requests(spark, folder), "url", threads=API_THREADS, max_tasks=API_TASKS)
 
 
 def source_availability(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,9 +49,22 @@ def _get(url: str | None, timeout: float) -> tuple[int | None, str | None, str |
         return None, None, type(exc).__name__
 
 
-def fetch_text(requests: DataFrame, url_col: str = "url", timeout: float = 10.0, threads: int = 8) -> DataFrame:
-    """Add ``status``, ``body`` and ``error`` from one GET of ``url_col`` per row."""
+def fetch_text(
+    requests: DataFrame,
+    url_col: str = "url",
+    timeout: float = 10.0,
+    threads: int = 8,
+    max_tasks: int | None = None,
+) -> DataFrame:
+    """Add ``status``, ``body`` and ``error`` from one GET of ``url_col`` per row.
+
+    At most ``threads`` requests are in flight per task; ``max_tasks`` spreads
+    the requests over that many partitions, so no more than
+    ``max_tasks * threads`` requests reach the endpoints at once.
+    """
     schema = T.StructType(requests.schema.fields + _RESULT_FIELDS)
+    if max_tasks is not None:
+        requests = requests.repartition(max_tasks)
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(max_workers=threads) as pool:
@@ -66,7 +79,9 @@ def fetch_text(requests: DataFrame, url_col: str = "url", timeout: float = 10.0,
     return requests.mapInPandas(fetch, schema)
 
 
-def check_sources(sources: DataFrame, url_col: str = "url", timeout: float = 10.0, threads: int = 8) -> DataFrame:
+def check_sources(
+    sources: DataFrame, url_col: str = "url", timeout: float = 10.0, threads: int = 8, max_tasks: int | None = None
+) -> DataFrame:
     """Add ``status`` and ``available`` (a 200 answer) for each source, in one pass without polling."""
-    fetched = fetch_text(sources, url_col, timeout, threads)
+    fetched = fetch_text(sources, url_col, timeout, threads, max_tasks)
     return fetched.select(*sources.columns, "status", (F.coalesce(F.col("status") == 200, F.lit(False))).alias("available"))

@@ -17,3 +17,13 @@ def test_fetch_and_check_good_and_missing(spark, scratch):
     assert got[3] == (None, None, "no url")
     avail = {r.id: r.available for r in check_sources(df, "url").collect()}
     assert avail == {1: True, 2: False, 3: False}
+
+
+def test_capped_fetch_keeps_every_row(spark, scratch):
+    good = os.path.join(scratch, "ok.json")
+    with open(good, "w", encoding="utf-8") as handle:
+        handle.write("{}")
+    df = spark.createDataFrame([(i, f"file://{good}") for i in range(50)], "id int, url string")
+    got = fetch_text(df, "url", threads=2, max_tasks=3)
+    assert got.rdd.getNumPartitions() == 3
+    assert sorted(r.id for r in got.where("status = 200").collect()) == list(range(50))
