@@ -46,15 +46,17 @@ def parse_payloads(df: DataFrame, body: str = "body", on_error: str = "set_aside
     staged = df.withColumn("_top", F.from_json(F.col(body), _TOP_LEVEL))
     top = F.col("_top")
     results = F.try_element_at(top, F.lit("results"))
-    is_json = top.isNotNull()
+    # The parser stops after the first value, so text after the object is checked apart.
+    is_object = top.isNotNull() & F.col(body).rlike(r"\}\s*$")
+    is_json = is_object
     if on_error == "fail":
         is_json = F.when(is_json, F.lit(True)).otherwise(
             F.raise_error(F.lit(f"column {body} holds a value that is not a JSON object"))
         )
     parsed = F.struct(
         is_json.alias("is_json"),
-        F.json_array_length(results).alias("result_count"),
-        F.from_json(results, RECORDS_SCHEMA).alias("records"),
+        F.when(is_object, F.json_array_length(results)).alias("result_count"),
+        F.when(is_object, F.from_json(results, RECORDS_SCHEMA)).alias("records"),
     )
     # The body is parsed once in its own projection, and the results feed a
     # one-row generator: a later filter on them (such as keeping JSON bodies

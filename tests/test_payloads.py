@@ -37,6 +37,8 @@ def test_payload_cases(spark):
         None,
         "<html>error</html>",
         json.dumps({"info": {}}),
+        json.dumps({"results": [USER]}) + " trailing",
+        json.dumps({"results": [USER]}) + " \n",
     ]
     got = _flat(spark, bodies)
     assert got[0].lastname == "Trần" and got[0].country == "Korea, Republic of" and got[0].null_columns == []
@@ -47,6 +49,7 @@ def test_payload_cases(spark):
     assert got[5].firstname == "" and got[5].null_columns == []
     assert [got[i].is_json for i in (6, 7, 8)] == [False, False, False]
     assert got[9].is_json and got[9].result_count is None and got[9].null_columns == USER_COLUMNS
+    assert not got[10].is_json and got[11].is_json
 
 
 def test_unicode_escapes_are_decoded(spark):
