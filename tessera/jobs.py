@@ -40,6 +40,7 @@ JOBS: dict[str, Job] = {
     "answers_before_question": qa.answers_before_question,
     "late_answers": qa.late_answers,
     "first_answer_latency": qa.first_answer_latency,
+    "answer_latency_by_month": qa.answer_latency_by_month,
     "owner_activity": qa.owner_activity,
     "answer_counts_by_month": qa.answer_counts_by_month,
     "date_parse_failures": qa.date_parse_failures,

@@ -191,6 +191,21 @@ def first_answer_latency(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def answer_latency_by_month(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
+    """Per month in which questions were asked: answered questions and the median days to a first answer.
+
+    The median is approximate (``percentile_approx``, rank error at most
+    1/``accuracy`` of the month's questions): one sketch per month, merged
+    across tasks, so a busy month never gathers its values in one task.
+    Questions without an answer or a readable date are left out.
+    """
+    latency = first_answer_latency(spark, folder).where(F.col("days_to_first_answer").isNotNull())
+    return latency.groupBy(F.trunc("question_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("answered_questions"),
+        F.percentile_approx("days_to_first_answer", 0.5, accuracy).cast("int").alias("median_days"),
+    )
+
+
 def owner_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per cleaned author id: questions asked and answers given (null authors in one row).
 

@@ -90,3 +90,21 @@ def test_quantiles_within_rank_bound(spark, data_root):
         ranks = [i + 1 for i, v in enumerate(exact) if v == row.answers]
         assert ranks, "the estimate must be a value present in the data"
         assert min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_monthly_latency_median_within_rank_bound(spark, data_root):
+    from collections import defaultdict
+
+    folder = os.path.join(data_root, "sf0.01")
+    by_month = defaultdict(list)
+    for r in qa.first_answer_latency(spark, folder).where("days_to_first_answer is not null").collect():
+        by_month[r.question_date.replace(day=1)].append(r.days_to_first_answer)
+    got = {r.month: (r.answered_questions, r.median_days) for r in qa.answer_latency_by_month(spark, folder).collect()}
+    assert set(got) == set(by_month)
+    for month, values in by_month.items():
+        values.sort()
+        n, median = got[month]
+        assert n == len(values) and median in values
+        target = math.ceil(0.5 * n)
+        ranks = [i + 1 for i, v in enumerate(values) if v == median]
+        assert min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
