@@ -9,3 +9,12 @@ def test_jobs_cli_writes_rows(spark, data_root, scratch):
     assert "answers_per_question" in JOBS
     main(["route_runs_by_value", os.path.join(data_root, "sf0.001"), "--output", f"{scratch}/out"])
     assert spark.read.parquet(f"{scratch}/out").columns == ["run_id", "pushed_value", "route"]
+
+
+def test_jobs_cli_writes_csv_in_the_dialect(spark, data_root, scratch):
+    from tessera.sources.csv import read_csv
+
+    main(["route_runs_by_value", os.path.join(data_root, "sf0.001"), "--output", f"{scratch}/csv", "--format", "csv"])
+    back = read_csv(spark, f"{scratch}/csv", schema="run_id bigint, pushed_value int, route string")
+    expected = spark.read.parquet(os.path.join(data_root, "sf0.001", "dag_runs.parquet")).count()
+    assert back.count() == expected and back.where("route is null").count() == 0
