@@ -24,8 +24,8 @@ from tokenizers import Tokenizer
 from tessera.session import read_table, run_dir
 
 _ROWS = 500
-_REMEMBERED = 400_000
-_PLAIN = re.compile(r"([A-Za-z]+)([.,]?)")
+_REMEMBERED = 1_200_000
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
 
 class WordIds(dict):
@@ -42,8 +42,13 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
         whole = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.by_word = whole("One two\n three") == whole("One") + whole("two") + whole("three")
-        direct = lambda word: [t.id for t in self.tokenizer.model.tokenize(word)]
-        self.direct = self.by_word and whole("Spark, a") == direct("spark") + whole(",") + direct("a")
+        letters = filter(str.islower, map(chr, range(0xDF, 0x100)))
+        pieces = {c: self.tokenizer.pre_tokenizer.pre_tokenize_str(c) for c in letters} if self.by_word else {}
+        self.spelling = {ord(c): "".join(p for p, _ in piece) for c, piece in pieces.items()}  # as the model knows them
+        self.direct = self.by_word and whole("Spärk, É") == self.model_ids("spärk") + whole(",") + self.model_ids("é")
+
+    def model_ids(self, word: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(word.translate(self.spelling))]
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= _REMEMBERED:
@@ -51,12 +56,10 @@ class WordIds(dict):
         plain = _PLAIN.fullmatch(word) if self.direct else None
         if plain and plain[2]:
             found = self[plain[1]] + self[plain[2]]
+        elif plain and not word.islower():
+            found = self[word.lower()]
         else:
-            ids = (
-                [t.id for t in self.tokenizer.model.tokenize(word.lower())]
-                if plain
-                else self.tokenizer.encode(word, add_special_tokens=False).ids
-            )
+            ids = self.model_ids(word) if plain else self.tokenizer.encode(word, add_special_tokens=False).ids
             found = struct.pack(f"<{len(ids)}I", *ids)
         self[word] = found
         return found
