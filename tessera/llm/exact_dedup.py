@@ -96,10 +96,15 @@ class DocumentLog:
         state = materialize(self.state(), run_dir(self.spark, "state"))
         rows = self.documents()
         repeated = state.where("copies > 1").select(F.col("digest").alias("hit"))
-        # Full texts are compared on hits only, with the copies on each task combined before any of them moves.
-        hits = rows.join(repeated, F.col("digest") == F.col("hit")).select("digest", normalised(F.col("doc.text")).alias("text"))
+        # Full texts are compared on hits only. They are grouped by a key that the join was not dealt out by, so that
+        # Spark can split a digest with very many copies and combines them on each task before they move again.
+        hits = rows.join(repeated, F.col("digest") == F.col("hit")).select(
+            F.concat(F.lit("="), "digest").alias("key"), normalised(F.col("doc.text")).alias("text")
+        )
         differing = materialize(
-            hits.groupBy("digest").agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a <> b").select(F.col("digest").alias("mixed")),
+            hits.groupBy("key").agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a <> b").select(
+                F.substring("key", 2, 1 << 30).alias("mixed")
+            ),
             run_dir(self.spark, "collisions"),
         )
         placed = rows.select("digest", F.col("doc.doc_id").alias("doc_id"), "place")
