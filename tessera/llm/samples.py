@@ -17,7 +17,8 @@ def labelled_sample(docs: DataFrame, label: str, rows_per_label: int, longest: i
     counts = usable.groupBy(F.col(label).alias("_label")).agg(F.count("*").alias("_n"))
     pick = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / float(1 << 40)
     # Thinning to a little more than is needed leaves few rows to sort, also for a label with a third of all rows.
-    thinned = usable.withColumn("_pick", pick).join(counts, F.col(label) == F.col("_label"))
+    # The counts have one row per label, so they are broadcast and no text moves for them.
+    thinned = usable.withColumn("_pick", pick).join(F.broadcast(counts), F.col(label) == F.col("_label"))
     thinned = thinned.where(F.col("_pick") * F.col("_n") <= 1.5 * rows_per_label + 20)
     turn = F.row_number().over(Window.partitionBy(label).orderBy("_pick", "text"))
     return thinned.withColumn("_turn", turn).where(F.col("_turn") <= rows_per_label).orderBy("_pick", label).select("text", label).collect()
