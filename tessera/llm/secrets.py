@@ -84,8 +84,8 @@ def labelled_samples(docs: DataFrame, sample_docs: int = 20_000) -> DataFrame:
 def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of every pair of neighbouring characters, random against ordinary, row by row.
 
-    Each model gives every next character a small head start, so pairs that no
-    sample showed stay possible and a model without samples is uniform.
+    Where a model has seen little of a character, it falls back on how common
+    the next one is among its samples, and without samples it is uniform.
     """
     pairs = let(_codes(F.col("value")), lambda c: F.zip_with(c, F.slice(c, 2, F.greatest(F.size(c) - 1, F.lit(0))), lambda a, b: F.struct(a.alias("a"), b.alias("b"))))
     counted = samples.where(F.char_length("value") > 1).select("random", F.explode(pairs).alias("p")).select("random", "p.a", "p.b")
@@ -93,8 +93,11 @@ def train(samples: DataFrame) -> list[float]:
     seen = {True: {}, False: {}}
     for row in counted.where(inside).groupBy("random", "a", "b").count().collect():  # at most two cells per pair of characters
         seen[row["random"]][row["a"], row["b"]] = row["count"]
-    totals = {kind: [sum(cells.get((a, b), 0) for b in range(_CHARS)) for a in range(_CHARS)] for kind, cells in seen.items()}
-    chance = lambda kind, a, b: (seen[kind].get((a, b), 0) + 0.5) / (totals[kind][a] + 0.5 * _CHARS)
+    chars = range(_CHARS)
+    rows = {kind: [sum(cells.get((a, b), 0) for b in chars) for a in chars] for kind, cells in seen.items()}
+    ends = {kind: [sum(cells.get((a, b), 0) for a in chars) + 0.5 for b in chars] for kind, cells in seen.items()}
+    share = {kind: [n / sum(counts) for n in counts] for kind, counts in ends.items()}
+    chance = lambda kind, a, b: (seen[kind].get((a, b), 0) + 5 * share[kind][b]) / (rows[kind][a] + 5)
     return [round(math.log(chance(True, a, b) / chance(False, a, b)), 4) for a in range(_CHARS) for b in range(_CHARS)]
 
 
