@@ -1,7 +1,8 @@
 """JSON payloads of the user API: parse bodies, pick records, flatten to user columns.
 
-A body is parsed once as a JSON object whose values are kept as JSON text;
-only the ``results`` value is parsed again with the record schema. Bodies that
+A body is parsed once as a JSON object of variant values; the record fields are
+then picked from its ``results`` array. An element that is no object gives a
+record of nulls. Bodies that
 are null, truncated or not a JSON object are flagged, never fatal, unless the
 caller asks for ``on_error="fail"``.
 """
@@ -22,14 +23,15 @@ USER_PATHS = {
 }
 
 # Only the fields read are declared, so nothing else of a record is materialised.
-RECORDS_SCHEMA = (
-    "array<struct<name: struct<first: string, last: string>, "
+RECORD_SCHEMA = (
+    "struct<name: struct<first: string, last: string>, "
     "location: struct<country: string>, "
     "login: struct<username: string, password: string>, "
-    "email: string>>"
+    "email: string>"
 )
 
-_TOP_LEVEL = "map<string,string>"
+# The body is read as the only element of an array, so text behind the object makes the whole unreadable.
+_ALONE = "array<map<string,variant>>"
 
 
 def parse_payloads(df: DataFrame, body: str = "body", on_error: str = "set_aside") -> DataFrame:
@@ -43,11 +45,11 @@ def parse_payloads(df: DataFrame, body: str = "body", on_error: str = "set_aside
     """
     if on_error not in ("set_aside", "fail"):
         raise ValueError("on_error must be 'set_aside' or 'fail'")
-    staged = df.withColumn("_top", F.from_json(F.col(body), _TOP_LEVEL))
-    top = F.col("_top")
-    results = F.try_element_at(top, F.lit("results"))
-    # The parser stops after the first value, so text after the object is checked apart.
-    is_object = top.isNotNull() & F.col(body).rlike(r"\}\s*$")
+    alone = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), _ALONE, {"allowSingleQuotes": "false"})
+    staged = df.withColumn("_top", alone)
+    top = F.get("_top", 0)
+    results = F.try_variant_get(F.try_element_at(top, F.lit("results")), "$", "array<variant>")
+    is_object = F.coalesce((F.size("_top") == 1) & top.isNotNull(), F.lit(False))
     is_json = is_object
     if on_error == "fail":
         is_json = F.when(is_json, F.lit(True)).otherwise(
@@ -55,8 +57,8 @@ def parse_payloads(df: DataFrame, body: str = "body", on_error: str = "set_aside
         )
     parsed = F.struct(
         is_json.alias("is_json"),
-        F.when(is_object, F.json_array_length(results)).alias("result_count"),
-        F.when(is_object, F.from_json(results, RECORDS_SCHEMA)).alias("records"),
+        F.when(is_object & results.isNotNull(), F.size(results)).alias("result_count"),
+        F.when(is_object, F.transform(results, lambda r: F.try_variant_get(r, "$", RECORD_SCHEMA))).alias("records"),
     )
     # The body is parsed once in its own projection, and the results feed a
     # one-row generator: a later filter on them (such as keeping JSON bodies

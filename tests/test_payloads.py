@@ -95,3 +95,23 @@ def test_records_first_or_all(spark):
     assert first == {1: "an@example.com", 2: None}
     every = [(r.id, r.position, r.record.email) for r in records(parsed, take="all").collect()]
     assert every == [(1, 0, "an@example.com"), (1, 1, "b@example.com")]
+
+
+def test_only_whole_objects_and_arrays_count(spark):
+    """Bodies broken on purpose."""
+    from tessera.functions.payloads import parse_payloads
+
+    cases = {
+        '{"results":[{"email":"x@y"}]} ': (True, 1, ["x@y"]),
+        '{"results":{"email":"x@y"}}': (True, None, None),
+        '{"results":"[1,2]"}': (True, None, None),
+        '{"results":["x",{"email":"y"}]}': (True, 2, [None, "y"]),
+        '{"a":1} {"b":2}': (False, None, None),
+        '{"a":1},{"b":2}': (False, None, None),
+        '{"a":1} junk}': (False, None, None),
+        "{'a':1}": (False, None, None),
+    }
+    df = spark.createDataFrame([(b,) for b in cases], "body string")
+    for r in parse_payloads(df).collect():
+        emails = None if r["records"] is None else [x and x["email"] for x in r["records"]]
+        assert (r["is_json"], r["result_count"], emails) == cases[r["body"]], r["body"]
