@@ -11,15 +11,24 @@ from tessera.streaming.ingest import ingest_new_responses, loaded_users
 from tessera.streaming.routing import route_new_runs
 
 
-def _file_name(folder: str, name: str) -> str:
-    return table_path(folder, name).rsplit("/", 1)[1]
+def _landing(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
+    """Where the files of a table land, and the file name to wait for when the table is one file.
+
+    A table that Spark wrote is a folder of part files and is streamed itself;
+    a single file can only be streamed by name from the folder it lies in.
+    """
+    path = table_path(folder, name)
+    file_name = path.rsplit("/", 1)[1]
+    single = any(f.rsplit("/", 1)[1] == file_name for f in spark.read.parquet(path).inputFiles()[:1])
+    return (folder, file_name) if single else (path, None)
 
 
 def streaming_weekday_routing(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Route the runs of ``dag_runs`` incrementally into one folder per weekday route."""
     work = work or run_dir(spark, "run-routing")
+    source, pattern = _landing(spark, folder, "dag_runs")
     route_new_runs(
-        spark, folder, f"{work}/routes", f"{work}/checkpoint", pattern=_file_name(folder, "dag_runs"), schema=DAG_RUNS
+        spark, source, f"{work}/routes", f"{work}/checkpoint", pattern=pattern, schema=DAG_RUNS
     )
     return spark.read.parquet(f"{work}/routes").select("run_id", "route")
 
@@ -27,9 +36,10 @@ def streaming_weekday_routing(spark: SparkSession, folder: str, work: str | None
 def incremental_user_ingest(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Flatten the landed responses of ``user_payloads`` incrementally, each response once."""
     work = work or run_dir(spark, "user-increments")
+    source, pattern = _landing(spark, folder, "user_payloads")
     ingest_new_responses(
-        spark, folder, f"{work}/users", f"{work}/checkpoint",
-        pattern=_file_name(folder, "user_payloads"), schema=USER_PAYLOADS,
+        spark, source, f"{work}/users", f"{work}/checkpoint",
+        pattern=pattern, schema=USER_PAYLOADS,
     )
     return loaded_users(spark, f"{work}/users")
 
@@ -37,8 +47,9 @@ def incremental_user_ingest(spark: SparkSession, folder: str, work: str | None =
 def streaming_answers_per_question(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Fold ``answers`` into running counts incrementally and read them against the questions."""
     work = work or run_dir(spark, "answer-increments")
+    source, pattern = _landing(spark, folder, "answers")
     count_new_answers(
-        spark, folder, f"{work}/counts", f"{work}/checkpoint", pattern=_file_name(folder, "answers"), schema=ANSWERS_RAW
+        spark, source, f"{work}/counts", f"{work}/checkpoint", pattern=pattern, schema=ANSWERS_RAW
     )
     return current_answer_counts(spark, f"{work}/counts", read_table(spark, folder, "questions"))
 

@@ -121,3 +121,12 @@ def test_consolidated_counts_match_and_later_batches_still_count(spark, scratch)
     count_new_answers(spark, src, sink, ckpt)
     after = {r.Id: r.number_of_answers for r in current_answer_counts(spark, sink, questions).collect()}
     assert after == {1: 3, 2: 1, 3: 1}
+
+
+def test_incremental_jobs_read_tables_stored_as_folders(spark, sf, scratch):
+    from tessera.plans import incremental
+
+    for name in ("dag_runs", "user_payloads", "answers", "questions"):
+        spark.read.parquet(f"{sf}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (incremental.streaming_weekday_routing, incremental.incremental_user_ingest, incremental.streaming_answers_per_question):
+        assert sorted(job(spark, scratch).collect(), key=str) == sorted(job(spark, sf).collect(), key=str)
