@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 MISSING_MARKER = "NA"
 STORE_ID = "_id"
 
-# Optionally signed run of digits, the only text read as an integer.
-_WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+# Optionally signed run of digits, the only text read as an integer. "$" would also match before a last newline.
+_WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 # A calendar date at the start of the text, followed by the end, a 'T' or a space.
-_DATE_PREFIX = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]|$)"
+_DATE_PREFIX = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]|\z)"
 
 
 def _col(c: str | Column) -> Column:

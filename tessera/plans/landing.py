@@ -127,7 +127,7 @@ def latest_responses(downloads: DataFrame) -> DataFrame:
     through a join with that one-row-per-file table, which adaptive
     execution broadcasts when it is small, so content is never shuffled.
     """
-    latest = downloads.groupBy("file_id").agg(F.max_by("download_id", "fetched_at").alias("_latest"))
+    latest = downloads.groupBy("file_id").agg(F.max_by("download_id", F.struct("fetched_at", "download_id")).alias("_latest"))
     return downloads.join(latest, downloads["download_id"] == latest["_latest"], "left_semi")
 
 

@@ -31,9 +31,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             "jobs write their outputs and checkpoints there"
         )
     folder = tempfile.mkdtemp(prefix="tessera-")
-    spark.conf.set(_CHECKPOINT_CONF, folder)
-    sc.setCheckpointDir(folder)
-    return folder
+    sc.setCheckpointDir(folder)  # the session setting of that name cannot change once the session runs
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:

@@ -34,15 +34,15 @@ ZIP_MEMBERS = T.StructType(
 
 
 # Largest member read into one value; Spark cannot hold a binary value of 2 GB or more.
-MAX_MEMBER_BYTES = 1 << 30
+MAX_MEMBER_BYTES = (1 << 31) - 64
 
 
 def _members(data: bytes | None, limit: int = MAX_MEMBER_BYTES) -> list[tuple[str, bytes]] | None:
     """Members of a ZIP archive as (name, bytes), directories excluded; None when unreadable.
 
     Each member is read in chunks and may not exceed ``limit`` bytes, whatever
-    its header claims, so a lying or oversized archive cannot exhaust memory;
-    such an archive counts as unreadable.
+    its header claims. A larger one raises an error that names it: leaving it
+    out would lose its rows silently.
     """
     import io
     import zipfile
@@ -56,16 +56,18 @@ def _members(data: bytes | None, limit: int = MAX_MEMBER_BYTES) -> list[tuple[st
                 if info.is_dir():
                     continue
                 if info.file_size > limit:
-                    return None
+                    raise OverflowError(f"archive member {info.filename!r} has more than {limit} bytes")
                 chunks, size = [], 0
                 with archive.open(info) as member:
                     while chunk := member.read(1 << 20):
                         size += len(chunk)
                         if size > limit:
-                            return None
+                            raise OverflowError(f"archive member {info.filename!r} has more than {limit} bytes")
                         chunks.append(chunk)
                 out.append((info.filename, b"".join(chunks)))
         return out
+    except OverflowError:
+        raise
     except Exception:
         return None
 
@@ -79,8 +81,8 @@ def extract_zip(
     """One row per member file of each archive; one row with ``is_zip`` false for unreadable bytes.
 
     Member names are returned as data only: nothing is written to a path
-    named by an archive. An archive with a member over ``max_member_bytes``
-    is reported as unreadable.
+    named by an archive. A member over ``max_member_bytes``, which no Spark value
+    could hold, fails the job.
     """
 
     def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -110,8 +112,9 @@ def _parse_csv(data: bytes | None, columns: Sequence[str]) -> list[list[str | No
 
     if not data:
         return []
+    csv.field_size_limit((1 << 31) - 1)  # the default refuses a long body, and with it the whole file
     try:
-        text = bytes(data).decode("utf-8")
+        text = bytes(data).decode("utf-8-sig")
         rows = [r for r in csv.reader(io.StringIO(text, newline=""), strict=True) if r]
     except (UnicodeDecodeError, csv.Error):
         return []

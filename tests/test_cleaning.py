@@ -71,3 +71,10 @@ def test_weekday_of_a_week_and_null(spark):
 def test_weekday_ignores_session_zone_for_local_timestamps(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 23, 30),)], "ts timestamp_ntz")
     assert df.select(weekday_name(F.col("ts"))).first()[0] == "monday"
+
+
+def test_a_last_newline_is_not_ignored(spark):
+    from tessera.functions.cleaning import date_from_text, int_from_text
+
+    df = spark.createDataFrame([("12\n", "2018-07-04\n")], "n string, d string")
+    assert df.select(int_from_text("n"), date_from_text("d")).first() == (None, None)

@@ -124,13 +124,24 @@ def test_fetch_over_urls(spark, scratch):
         assert handle.read() == b"Id,Title\n1,one\n" * 5000
 
 
-def test_oversized_member_reports_archive_unreadable(spark):
+def test_oversized_member_fails_instead_of_losing_rows(spark):
+    import pytest
+
     big = _zip({"Questions.csv": b"x" * 5000, "small.txt": b"ok"})
     df = spark.createDataFrame([(1, big)], "download_id bigint, content binary")
-    assert [tuple(r)[1:] for r in extract_zip(df, max_member_bytes=4096).select("download_id", "member", "is_zip").collect()] == [(None, False)]
+    with pytest.raises(Exception, match="more than 4096 bytes"):
+        extract_zip(df, max_member_bytes=4096).collect()
     assert extract_zip(df).count() == 2
 
 
+def test_long_fields_and_byte_order_marks_keep_their_rows(spark):
+    from tessera.sources.files import csv_rows
+
+    data = "\ufeffId,Body\n1,".encode() + b"x" * 200_000 + b"\n2,y\n"
+    df = spark.createDataFrame([(1, data)], "download_id bigint, content binary")
+    assert [(r["Id"], len(r["Body"])) for r in csv_rows(df, ["Id", "Body"]).collect()] == [("1", 200_000), ("2", 1)]
+
+
 def test_fetch_refuses_a_landing_uri(spark):
     import pytest
 
