@@ -57,6 +57,7 @@ def test_date_failures_scan_each_table_once(spark, folder):
 
 
 def test_payload_records_parsed_once_and_filtered_after(spark, folder):
-    text = plan_text(users.flatten_user_payloads(spark, folder))
-    assert text.count("from_json(ArrayType") == 1
+    job = users.flatten_user_payloads(spark, folder)
+    assert job._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    text = plan_text(job)
     assert text.index("Filter") < text.index("Generate")
