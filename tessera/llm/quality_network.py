@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.samples import labelled_sample
+from tessera.llm.samples import labelled_sample, sampled_ids
 from tessera.session import read_table
 
 WIDTH = 8  # bytes that a filter sees at once
@@ -133,11 +133,11 @@ def quality(text: Column, network: QualityNetwork) -> Column:
     return score(text)
 
 
-def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+def quality_of_documents(spark: SparkSession, folder: str, rows_per_label: int = 1500) -> DataFrame:
     """Quality score of every document of ``folder``, learnt without the quarter that is held out."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    labels = read_table(spark, folder, "labels").select("doc_id", "quality")
-    network = train(docs.where(~held_out).join(labels, "doc_id"))
+    labels = sampled_ids(read_table(spark, folder, "labels").where(~held_out), "quality", rows_per_label)
+    network = train(docs.join(F.broadcast(labels), "doc_id"), rows_per_label)  # at most rows_per_label rows per label
     scored = docs.select("doc_id", held_out.alias("held_out"), quality(F.col("text"), network).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))

@@ -22,3 +22,14 @@ def labelled_sample(docs: DataFrame, label: str, rows_per_label: int, longest: i
     thinned = thinned.where(F.col("_pick") * F.col("_n") <= 1.5 * rows_per_label + 20)
     turn = F.row_number().over(Window.partitionBy(label).orderBy("_pick", "text"))
     return thinned.withColumn("_turn", turn).where(F.col("_turn") <= rows_per_label).orderBy("_pick", label).select("text", label).collect()
+
+
+def sampled_ids(labels: DataFrame, label: str, rows_per_label: int) -> DataFrame:
+    """Up to ``rows_per_label`` rows (doc_id, ``label``) of every label, picked by a hash of the id.
+
+    Labels kept apart from their documents are sampled first, so that only
+    this small table has to meet the texts.
+    """
+    turn = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id"))
+    known = labels.where(F.col(label).isNotNull()).select("doc_id", label)
+    return known.withColumn("_turn", turn).where(F.col("_turn") <= rows_per_label).drop("_turn")
