@@ -30,6 +30,10 @@ def sampled_ids(labels: DataFrame, label: str, rows_per_label: int) -> DataFrame
     Labels kept apart from their documents are sampled first, so that only
     this small table has to meet the texts.
     """
-    turn = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id"))
     known = labels.where(F.col(label).isNotNull()).select("doc_id", label)
-    return known.withColumn("_turn", turn).where(F.col("_turn") <= rows_per_label).drop("_turn")
+    counts = known.groupBy(F.col(label).alias("_label")).agg(F.count("*").alias("_n"))
+    pick = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / float(1 << 40)
+    thinned = known.withColumn("_pick", pick).join(F.broadcast(counts), F.col(label) == F.col("_label"))
+    thinned = thinned.where(F.col("_pick") * F.col("_n") <= 1.5 * rows_per_label + 20)
+    turn = F.row_number().over(Window.partitionBy(label).orderBy("_pick", "doc_id"))
+    return thinned.withColumn("_turn", turn).where(F.col("_turn") <= rows_per_label).select("doc_id", label)
