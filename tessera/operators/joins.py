@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import materialize, run_dir
+
 
 def child_keys(children: DataFrame, child_key: str = "ParentId") -> DataFrame:
     """Distinct non-null child keys; the partial aggregate collapses hot keys per task."""
@@ -56,10 +58,10 @@ def orphan_children(
     """Child rows whose non-null key matches no parent; repeated child rows each appear.
 
     The orphan keys are found first among the distinct child keys, a small
-    set in practice, so the full child table only meets them in a semi join
-    that adaptive execution can turn into a broadcast after measuring it.
+    set in practice, and stored. Their size is then known when the child rows
+    meet them: they are broadcast, or else a hot key is split.
     """
     keys = parents.select(F.col(parent_key).alias("_pk")).distinct()
     orphan_keys = child_keys(children, child_key).join(keys, F.col(child_key) == keys["_pk"], "left_anti")
-    orphan_keys = orphan_keys.select(F.col(child_key).alias("_ok"))
+    orphan_keys = materialize(orphan_keys.select(F.col(child_key).alias("_ok")), run_dir(children.sparkSession, "orphan-keys"))
     return children.join(orphan_keys, children[child_key] == orphan_keys["_ok"], "left_semi")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.cleaning import MISSING_MARKER, date_from_text
+from tessera.session import materialize, run_dir
 
 
 def null_columns(cols: Sequence[str]):
@@ -31,24 +32,23 @@ def check_key(
 
     Comparison is exact (case-sensitive). Rows with a null key get false for
     both and are kept out of the shuffles, so many null keys cannot pile up
-    in one task. Repeated keys are found with an aggregate, which combines
-    partially before its shuffle, and both lookups are joins against
-    one-row-per-key tables, chosen at run time by adaptive execution.
+    in one task. Keys are counted and looked up once each, and those with a
+    flag are stored. The rows then meet one table of known size, which is
+    broadcast when small; otherwise a very common key can be split. ``df`` is
+    read twice, so pass a stored table if it is costly to compute.
     """
     keyed = df.where(F.col(key).isNotNull())
     unkeyed = df.where(F.col(key).isNull()).withColumns({dup_name: F.lit(False), exists_name: F.lit(False)})
-    repeated = (
-        keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(F.col(key).alias("_dup"))
-    )
-    flagged = keyed.join(repeated, keyed[key] == repeated["_dup"], "left")
+    counts = keyed.groupBy(F.col(key).alias("_key")).agg((F.count(F.lit(1)) > 1).alias(dup_name))
     if existing is not None:
         stored = existing.where(F.col(key).isNotNull()).select(F.col(key).alias("_old")).distinct()
-        flagged = flagged.join(stored, flagged[key] == stored["_old"], "left")
-        exists = F.col("_old").isNotNull()
+        counts = counts.join(stored, counts["_key"] == stored["_old"], "left")
+        counts = counts.withColumn(exists_name, F.col("_old").isNotNull()).drop("_old")
     else:
-        exists = F.lit(False)
-    flagged = flagged.withColumns({dup_name: F.col("_dup").isNotNull(), exists_name: exists})
-    flagged = flagged.drop("_dup", "_old")
+        counts = counts.withColumn(exists_name, F.lit(False))
+    known = materialize(counts.where(F.col(dup_name) | F.col(exists_name)), run_dir(df.sparkSession, "flagged-keys"))
+    flagged = keyed.join(known, keyed[key] == known["_key"], "left").drop("_key")
+    flagged = flagged.withColumns({c: F.coalesce(F.col(c), F.lit(False)) for c in (dup_name, exists_name)})
     return flagged.unionByName(unkeyed)
 
 

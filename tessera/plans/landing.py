@@ -123,11 +123,12 @@ def landed_answers_rows(spark: SparkSession, folder: str) -> DataFrame:
 def latest_responses(downloads: DataFrame) -> DataFrame:
     """The most recent recorded response per file: what fetching the file again returns.
 
-    The latest attempt is found on ids and times only; the bytes then follow
-    through a join with that one-row-per-file table, which adaptive
-    execution broadcasts when it is small, so content is never shuffled.
+    The latest attempt is found on ids and times only and stored as a table
+    with one row per file. Its size is known when the responses are matched
+    with it, so it is broadcast when small and their bytes are not shuffled.
     """
     latest = downloads.groupBy("file_id").agg(F.max_by("download_id", F.struct("fetched_at", "download_id")).alias("_latest"))
+    latest = materialize(latest, run_dir(downloads.sparkSession, "latest-responses"))
     return downloads.join(latest, downloads["download_id"] == latest["_latest"], "left_semi")
 
 

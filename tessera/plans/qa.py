@@ -17,7 +17,7 @@ from tessera.functions.cleaning import null_sentinel
 from tessera.functions.dates import weekday_index, weekday_name
 from tessera.operators import counting, joins, quality
 from tessera.schemas import ANSWER_COUNTS_EXPORT, COUNT_EXPORT_NAME
-from tessera.session import read_table, run_dir
+from tessera.session import materialize, read_table, run_dir
 from tessera.sinks.csv import checkpoint_sorted, write_csv
 from tessera.sources.csv import read_csv
 
@@ -237,12 +237,13 @@ def duplicate_answer_ids(spark: SparkSession, folder: str) -> DataFrame:
 def _answer_and_question_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Answers with their cleaned date and their question's earliest cleaned date.
 
-    The question side is reduced to one row per id first; the join with the
-    answers is an inner join, so adaptive execution can split a heavily
-    answered question, or broadcast the questions after measuring them.
+    The question side is reduced to one row per id and stored first. In the
+    inner join with the answers it is then a plain table: small enough it is
+    broadcast, otherwise adaptive execution can split a heavily answered question.
     """
     q = clean_question_rows(_questions(spark, folder))
     first_asked = q.groupBy("Id").agg(F.min("CreationDate").alias("question_date"))
+    first_asked = materialize(first_asked, run_dir(spark, "question-dates"))
     a = clean_answer_rows(_answers(spark, folder)).select(
         F.col("Id").alias("answer_id"), "ParentId", F.col("CreationDate").alias("answer_date")
     )

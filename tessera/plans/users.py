@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.payloads import first_record, flatten_record, parse_payloads, payload_records
 from tessera.operators.quality import check_key, null_columns
 from tessera.schemas import USER_COLUMNS, USERS, USERS_KEY, USERS_TEXT
-from tessera.session import read_table, run_dir
+from tessera.session import materialize, read_table, run_dir
 from tessera.sinks.csv import write_csv
 from tessera.sinks.tables import (
     AppendRejected,
@@ -58,6 +58,11 @@ def flatten_users(parsed: DataFrame) -> DataFrame:
     return parsed.where("is_json").select("response_id", *flatten_record(first_record("records")))
 
 
+def store_flat_responses(parsed: DataFrame, path: str) -> DataFrame:
+    """Every response with ``is_json`` and its user columns, written to ``path`` so that each body is parsed once."""
+    return materialize(parsed.select("response_id", "is_json", *flatten_record(first_record("records"))), path)
+
+
 def checked_users(flat: DataFrame, stored: DataFrame) -> DataFrame:
     """Flattened users with ``null_columns``, ``duplicate_in_batch`` and ``exists_in_target``."""
     with_nulls = flat.withColumn("null_columns", null_columns(USER_COLUMNS))
@@ -109,7 +114,7 @@ def user_not_null_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Flattened users whose email repeats in the batch or is already stored."""
-    flat = flatten_user_payloads(spark, folder).select("response_id", "email")
+    flat = materialize(flatten_user_payloads(spark, folder).select("response_id", "email"), run_dir(spark, "emails"))
     stored = read_table(spark, folder, "stored_users").select(USERS_KEY)
     return check_key(flat, USERS_KEY, stored).select("response_id", "email", "duplicate_in_batch", "exists_in_target")
 
@@ -143,9 +148,9 @@ def country_spellings(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct response the user load refuses, with its reasons."""
-    parsed = parsed_responses(spark, folder)
+    flat = store_flat_responses(parsed_responses(spark, folder), run_dir(spark, "quarantine"))
     stored = read_table(spark, folder, "stored_users")
-    return _rejected(parsed, checked_users(flatten_users(parsed), stored))
+    return _rejected(flat, checked_users(flat.where("is_json").drop("is_json"), stored))
 
 
 def recorded_sources(payloads: DataFrame) -> DataFrame:
@@ -179,10 +184,7 @@ def ingest_users(
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
     existing = read_target(spark, target)
-    # Parse every body once; all later steps read this table.
-    flat = parsed.select("response_id", "is_json", *flatten_record(first_record("records")))
-    flat.write.mode("overwrite").parquet(f"{work}/parsed")
-    parsed = spark.read.parquet(f"{work}/parsed")
+    parsed = store_flat_responses(parsed, f"{work}/parsed")
     checked = checked_users(parsed.where("is_json").drop("is_json"), existing)
     accepted_rows = _accepted(checked).select(
         "response_id", *USER_COLUMNS, F.lit(False).alias("parse_error"), "null_columns",
@@ -266,13 +268,35 @@ def api_requests(spark: SparkSession, folder: str, base_url: str = USER_API) ->
     )
 
 
-# Requests in flight against the user API at once: tasks times threads per task.
-API_TASKS, API_THREADS = 4, 8
+def fetch_responses(requests: DataFrame, path: str, tasks: int = 4, threads: int = 8) -> DataFrame:
+    """GET each of ``requests`` (response_id, url) once and store status, body or error at ``path``.
+
+    At most ``tasks * threads`` requests are under way at once. Reading the
+    result again sends none.
+    """
+    return materialize(fetch_text(requests, "url", threads=threads, max_tasks=tasks), path)
 
 
-def api_fetch_users(spark: SparkSession, folder: str) -> DataFrame:
+def api_fetch_users(spark: SparkSession, folder: str, tasks: int = 4, threads: int = 8) -> DataFrame:
     """GET each request again and return status, body or error per request."""
-    return fetch_text(api_requests(spark, folder), "url", threads=API_THREADS, max_tasks=API_TASKS)
+    return fetch_responses(api_requests(spark, folder), run_dir(spark, "api-responses"), tasks, threads)
+
+
+def fetch_and_load_users(
+    requests: DataFrame, target: Table, on_error: str = "quarantine", tasks: int = 4, threads: int = 8
+) -> tuple[DataFrame, DataFrame]:
+    """From GET to users table: fetch ``requests`` (response_id, url), store the answers and load their users.
+
+    The table at ``target`` is created when absent. Returns the accepted and
+    the rejected rows; raises ``SourceUnavailable`` when no request got a 200.
+    """
+    spark = requests.sparkSession
+    work = run_dir(spark, "user-fetch")
+    answers = fetch_responses(requests, f"{work}/responses", tasks, threads)
+    if not answers.where("status = 200").take(1):
+        raise SourceUnavailable("no endpoint of the user source answered")
+    ensure_table(spark, target, USERS)
+    return ingest_users(spark, parse_payloads(distinct_responses(answers), "body"), target, work, on_error)
 
 
 def source_availability(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,12 +61,18 @@ class AppendRejected(ValueError):
         super().__init__(f"append refused, nothing written ({detail})")
 
 
+# How Spark reports a missing path, a folder without data files, and a table unknown to its database.
+_ABSENT = ("[PATH_NOT_FOUND]", "[UNABLE_TO_INFER_SCHEMA]", "[JDBC_EXTERNAL_ENGINE_SYNTAX_ERROR")
+
+
 def table_exists(spark: SparkSession, target: Table) -> bool:
-    """True when ``target`` is a readable table."""
+    """Whether ``target`` is there and holds data; any other failure to read it is raised, not taken for an absence."""
     try:
         read_target(spark, target).schema
-    except Exception:
-        return False
+    except (AnalysisException, Py4JJavaError) as error:
+        if any(reason in str(error) for reason in _ABSENT):
+            return False
+        raise
     return True
 
 

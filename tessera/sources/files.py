@@ -2,26 +2,39 @@
 
 These steps handle opaque bytes, so they run as Python inside executors
 (``mapInPandas``, one Arrow batch at a time) while Spark partitions the rows.
-Paths under a landing root are written with plain file I/O: the root must be
-a folder every executor mounts, such as a shared network file system.
+Files land on any storage that pyarrow can open by path or URI and that every
+executor reaches.
 """
 
 from __future__ import annotations
 
+import io
+import posixpath
 import sys
+import urllib.error
+import urllib.request
+import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import nullcontext
+from http.client import HTTPException
+from itertools import chain
+from typing import IO
 
 import pandas as pd
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.session import materialize, run_dir
+
 # Functions of this module run inside Python workers: ship them by value so
 # executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ZIP_TYPE = "application/zip"
+_PIECE = 1 << 20  # bytes of a file held at once while it lands
 
 ZIP_MEMBERS = T.StructType(
     [
@@ -158,8 +171,6 @@ FETCH_RESULT = T.StructType(
 
 def _landing_path(root: str, dest: str) -> str | None:
     """``dest`` placed under ``root``; None when it would escape the root."""
-    import posixpath
-
     rel = posixpath.normpath("/" + dest).lstrip("/")
     if not rel or rel.startswith(".."):
         return None
@@ -178,38 +189,56 @@ def _outcome(status, content_type, data) -> str:
     return "ok"
 
 
-def _http_get(url: str, timeout: float) -> tuple[int | None, str | None, bytes | None]:
-    import urllib.error
-    import urllib.request
+class _Interrupted(Exception):
+    """The source broke off in the middle of a file."""
+
 
+def _http_get(url: str, timeout: float) -> tuple[int | None, str | None, IO[bytes] | None]:
+    """Status, content type and open body of one GET; nothing when no one answers."""
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
-            chunks = []
-            while True:
-                chunk = resp.read(1 << 15)
-                if not chunk:
-                    break
-                chunks.append(chunk)
-            # Non-HTTP sources (file:, data:) carry no status; opening them is an answer.
-            status = resp.status if resp.status is not None else 200
-            return int(status), resp.headers.get("Content-Type"), b"".join(chunks)
+        body = urllib.request.urlopen(url, timeout=timeout)
     except urllib.error.HTTPError as exc:
-        return int(exc.code), exc.headers.get("Content-Type") if exc.headers else None, None
+        exc.close()
+        return int(exc.code), None, None
     except Exception:
         return None, None, None
+    # Non-HTTP sources (file:, data:) carry no status; opening them is an answer.
+    return int(200 if body.status is None else body.status), body.headers.get("Content-Type"), body
+
+
+def _pieces(body: IO[bytes]) -> Iterator[bytes]:
+    try:
+        while piece := body.read(_PIECE):
+            yield piece
+    except (OSError, HTTPException) as exc:
+        raise _Interrupted from exc
+    if getattr(body, "length", None):  # bytes that an HTTP answer announced and did not send
+        raise _Interrupted
 
 
-def _store(path: str, data: bytes) -> None:
-    """Write under a temporary name in the same folder, then rename into place."""
-    import os
-    import uuid
+def _land(store: fs.FileSystem, path: str, status, content_type, body: IO[bytes] | None) -> tuple[str, int | None]:
+    """Write a usable answer piece by piece; returns the outcome and the bytes written.
 
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    tmp = f"{path}.part-{uuid.uuid4().hex}"
-    with open(tmp, "wb") as handle:
-        for start in range(0, len(data), 1 << 15):
-            handle.write(data[start : start + (1 << 15)])
-    os.replace(tmp, path)
+    The file has a temporary name until it is whole, then it is renamed into place.
+    """
+    pieces = iter(()) if body is None else _pieces(body)
+    partial, size, out = f"{path}.part-{uuid.uuid4().hex}", 0, None
+    try:
+        first = next(pieces, b"")
+        outcome = _outcome(status, content_type, first)
+        if outcome != "ok":
+            return outcome, None
+        store.create_dir(posixpath.dirname(path), recursive=True)
+        with store.open_output_stream(partial, compression=None) as out:
+            for piece in chain([first], pieces):
+                out.write(piece)
+                size += len(piece)
+    except _Interrupted:
+        if out is not None:
+            store.delete_file(partial)
+        return "no_response", None
+    store.move(partial, path)
+    return "fetched", size
 
 
 def fetch_files(
@@ -226,50 +255,48 @@ def fetch_files(
     recorded response for the file (``file_id, http_status, content_type,
     content``). Only a 200 answer with bytes that is not an HTML page is
     stored, under a temporary name first and renamed into place, so a failed
-    fetch never looks landed. Returns ``file_id, dest_path, path, bytes,
-    status`` with status ``fetched``, ``skipped_exists`` or the failed outcome.
+    fetch never looks landed. ``landing_root`` is an absolute path or a URI of
+    storage that every executor reaches; files pass through in small pieces.
+    Returns ``file_id, dest_path, path, bytes, status`` with status
+    ``fetched``, ``skipped_exists`` or the failed outcome.
     """
-    from urllib.parse import urlparse
-
-    parsed = urlparse(landing_root)
-    if parsed.scheme not in ("", "file"):
-        raise ValueError("fetch_files writes with file I/O: give a local or mounted landing root, not a URI")
-    landing_root = parsed.path if parsed.scheme == "file" else landing_root
+    spark = manifest.sparkSession
     files = manifest.dropDuplicates(["file_id"]).select("file_id", "url", "dest_path")
-    if responses is not None:
-        files = files.join(responses.select("file_id", "http_status", "content_type", "content"), "file_id", "left")
+    if responses is None:
+        answer = "CAST(NULL AS INT) AS http_status", "CAST(NULL AS STRING) AS content_type", "CAST(NULL AS BINARY) AS content"
+        # The work is waiting for the network, so every core takes a share of the files.
+        files = files.repartition(spark.sparkContext.defaultParallelism).selectExpr("*", *answer)
     else:
-        files = files.select(
-            "*",
-            F.lit(None).cast("int").alias("http_status"),
-            F.lit(None).cast("string").alias("content_type"),
-            F.lit(None).cast("binary").alias("content"),
-        )
-    recorded = responses is not None
+        # Stored, the list of files has a known size: it is broadcast when small, and the responses' bytes stay in place.
+        files = materialize(files, run_dir(spark, "files-to-fetch"))
+        recorded = responses.select("file_id", "http_status", "content_type", "content")
+        silent = files.join(recorded.select("file_id"), "file_id", "left_anti")
+        files = recorded.join(files, "file_id").unionByName(silent, allowMissingColumns=True)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import os
+    recorded_only = responses is not None
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, root = fs.FileSystem.from_uri(landing_root)
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
-                path = _landing_path(landing_root, row.dest_path)
-                if path is None:
+                place = _landing_path(root, row.dest_path)
+                if place is None:
                     out.append((row.file_id, row.dest_path, None, None, "bad_path"))
                     continue
-                if os.path.exists(path) and not overwrite:
-                    out.append((row.file_id, row.dest_path, path, os.path.getsize(path), "skipped_exists"))
+                path = landing_root.rstrip("/") + place[len(root.rstrip("/")) :]
+                there = store.get_file_info(place)
+                if there.type != fs.FileType.NotFound and not overwrite:
+                    out.append((row.file_id, row.dest_path, path, there.size, "skipped_exists"))
                     continue
-                if recorded:
-                    status, ctype, data = row.http_status, row.content_type, row.content
+                if recorded_only:
+                    content = None if row.content is None else io.BytesIO(row.content)
+                    status, size = _land(store, place, row.http_status, row.content_type, content)
                 else:
-                    status, ctype, data = _http_get(row.url, timeout)
-                outcome = _outcome(status, ctype, data)
-                if outcome != "ok":
-                    out.append((row.file_id, row.dest_path, path, None, outcome))
-                    continue
-                _store(path, bytes(data))
-                out.append((row.file_id, row.dest_path, path, len(data), "fetched"))
-            yield pd.DataFrame(out, columns=FETCH_RESULT.names)
+                    answered, content_type, body = _http_get(row.url, timeout)
+                    with body or nullcontext():
+                        status, size = _land(store, place, answered, content_type, body)
+                out.append((row.file_id, row.dest_path, path, size, status))
+            yield pd.DataFrame(out, columns=FETCH_RESULT.names).astype({"bytes": "Int64"})
 
-    return files.mapInPandas(run, FETCH_RESULT)
+    return files.select("file_id", "url", "dest_path", "http_status", "content_type", "content").mapInPandas(run, FETCH_RESULT)

@@ -39,3 +39,17 @@ def test_line_numbers_are_exact_across_many_splits(spark, scratch):
         assert lines.count() == 50000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_refreshing_a_store_again_replaces_its_collections(spark, data_root, scratch):
+    from tessera.plans.exports import qa_refresh
+    from tessera.sources.documents import DocumentStore
+
+    folder, store = os.path.join(data_root, "sf0.001"), DocumentStore(f"{scratch}/store")
+    first, again = (
+        sorted(map(tuple, qa_refresh(spark, folder, store, f"{scratch}/counts", f"{scratch}/landing").collect())) for _ in range(2)
+    )
+    assert first == again
+    for name in ("questions", "answers"):
+        assert store.read(spark, name).count() == spark.read.parquet(f"{folder}/{name}.parquet").count()
+    assert len(glob.glob(f"{scratch}/counts/*.csv")) == 1

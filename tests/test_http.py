@@ -27,3 +27,27 @@ def test_capped_fetch_keeps_every_row(spark, scratch):
     got = fetch_text(df, "url", threads=2, max_tasks=3)
     assert got.rdd.getNumPartitions() == 3
     assert sorted(r.id for r in got.where("status = 200").collect()) == list(range(50))
+
+
+def test_users_from_get_to_table(spark, scratch):
+    """Users and addresses are made up for the test."""
+    import json
+
+    import pytest
+
+    from tessera.plans.users import SourceUnavailable, fetch_and_load_users
+
+    def user(email):
+        name = {"first": "f", "last": "l"}
+        return {"results": [{"name": name, "location": {"country": "c"}, "login": {"username": "u", "password": "p"}, "email": email}]}
+
+    for i, body in enumerate([user("a@example.com"), user("b@example.com"), {"results": []}]):
+        with open(f"{scratch}/{i}.json", "w", encoding="utf-8") as handle:
+            json.dump(body, handle)
+    requests = spark.createDataFrame([(i, f"file://{scratch}/{i}.json") for i in range(4)], "response_id bigint, url string")
+    accepted, rejected = fetch_and_load_users(requests, f"{scratch}/users")
+    assert sorted(r.email for r in accepted.collect()) == ["a@example.com", "b@example.com"]
+    assert sorted(r.response_id for r in rejected.collect()) == [2, 3]
+    assert spark.read.parquet(f"{scratch}/users").count() == 2
+    with pytest.raises(SourceUnavailable):
+        fetch_and_load_users(requests.where("response_id = 3"), f"{scratch}/users")

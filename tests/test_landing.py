@@ -142,9 +142,27 @@ def test_long_fields_and_byte_order_marks_keep_their_rows(spark):
     assert [(r["Id"], len(r["Body"])) for r in csv_rows(df, ["Id", "Body"]).collect()] == [("1", 200_000), ("2", 1)]
 
 
-def test_fetch_refuses_a_landing_uri(spark):
-    import pytest
+def test_fetch_lands_below_a_uri(spark, scratch):
+    manifest = spark.createDataFrame([("a", "u", "/x/A.csv"), ("b", "u", "/x/B.csv")], "file_id string, url string, dest_path string")
+    responses = spark.createDataFrame(
+        [("a", 200, "text/csv", b"Id\n1\n" * 500_000)], "file_id string, http_status int, content_type string, content binary"
+    )
+    got = {r.file_id: (r.path, r.bytes, r.status) for r in fetch_files(manifest, f"file://{scratch}", responses).collect()}
+    assert got == {
+        "a": (f"file://{scratch}/x/A.csv", 2_500_000, "fetched"),
+        "b": (f"file://{scratch}/x/B.csv", None, "no_response"),
+    }
+    assert os.path.getsize(f"{scratch}/x/A.csv") == 2_500_000
+
+
+def test_a_broken_transfer_leaves_no_file(scratch):
+    import io
+
+    from pyarrow import fs
+
+    from tessera.sources.files import _land
 
-    manifest = spark.createDataFrame([("a", "u", "/x")], "file_id string, url string, dest_path string")
-    with pytest.raises(ValueError):
-        fetch_files(manifest, "hdfs://namenode/landing")
+    body = io.BytesIO(b"Id\n1\n")
+    cut = type("Cut", (), {"read": lambda self, n: body.read(n), "length": 10})()  # ten announced bytes never came
+    assert _land(fs.LocalFileSystem(), f"{scratch}/in/A.csv", 200, "text/csv", cut) == ("no_response", None)
+    assert os.listdir(f"{scratch}/in") == []

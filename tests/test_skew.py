@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import counting, joins
+from tessera.operators.quality import check_key
 from tessera.plans import qa
 
 SKEW_CONF = {
@@ -70,6 +71,35 @@ def _final_plan(df) -> str:
     return buf.getvalue()
 
 
+def test_orphans_of_a_hot_missing_parent_are_split(skew_session):
+    q, a = _hot_tables(skew_session)
+    got = joins.orphan_children(q.where("Id > 1"), a)
+    assert sorted(r.Id for r in got.collect()) == sorted(r.Id for r in a.collect() if not 1 < r.ParentId <= 200)
+    assert "skew=true" in _final_plan(got)
+
+
+@pytest.mark.parametrize("job, year", [(qa.answers_before_question, 2010), (qa.late_answers, 2014)])
+def test_answers_of_a_hot_question_are_split(skew_session, scratch, job, year):
+    q, a = _hot_tables(skew_session)
+    text = lambda name: F.lit(None).cast("string").alias(name)
+    asked = [F.lit("2012-01-01T00:00:00Z").alias("CreationDate"), text("OwnerUserId"), text("ClosedDate"), text("Title"), text("Body")]
+    q.select("Id", *asked, F.lit(0).alias("Score")).write.parquet(f"{scratch}/questions.parquet")
+    given = [F.lit(f"{year}-01-01T00:00:00Z").alias("CreationDate"), text("OwnerUserId"), text("Body"), F.lit(0).alias("Score")]
+    a.select("Id", "ParentId", *given).repartition(16).write.parquet(f"{scratch}/answers.parquet")
+    got = job(skew_session, scratch)
+    assert len(got.collect()) == a.where("ParentId <= 200").count()
+    assert "skew=true" in _final_plan(got)
+
+
+def test_key_check_with_a_hot_key(skew_session):
+    batch = skew_session.range(6000).select("id", F.when(F.col("id") % 3 > 0, F.col("id").cast("string")).otherwise("hot").alias("key"))
+    got = check_key(batch, "key", skew_session.createDataFrame([("1",), ("1",), (None,)], "key string"))
+    rows = got.collect()
+    assert len(rows) == 6000
+    assert {r.key for r in rows if r.duplicate_in_batch} == {"hot"} and [r.id for r in rows if r.exists_in_target] == [1]
+    assert "skew=true" in _final_plan(got)
+
+
 def test_counts_with_a_hot_key(skew_session):
     q, a = _hot_tables(skew_session)
     got = {r.Id: r.number_of_answers for r in counting.count_children(q, a, count="matches").collect()}

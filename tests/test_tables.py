@@ -132,3 +132,18 @@ def test_user_ingest_into_a_jdbc_table(spark, data_root):
     accepted = user_ingest(spark, folder, target=target)
     stored = spark.read.parquet(os.path.join(folder, "stored_users.parquet")).count()
     assert read_target(spark, target).count() == stored + accepted.count()
+
+
+def test_an_unreadable_table_is_not_taken_for_a_missing_one(spark, scratch):
+    import os
+
+    from tessera.sinks.tables import table_exists
+
+    os.makedirs(f"{scratch}/empty")
+    os.makedirs(f"{scratch}/damaged")
+    with open(f"{scratch}/damaged/part-0.parquet", "w") as handle:
+        handle.write("deliberately not a Parquet file")
+    assert not table_exists(spark, f"{scratch}/none")
+    assert not table_exists(spark, f"{scratch}/empty")
+    with pytest.raises(Exception):
+        table_exists(spark, f"{scratch}/damaged")
