@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans import exports, incremental, landing, qa, routing, users
+from tessera.plans import backlog, exports, incremental, landing, qa, routing, users
 from tessera.sinks.csv import write_csv
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -68,6 +68,11 @@ JOBS: dict[str, Job] = {
     "pending_inputs": landing.pending_inputs,
     "manifest_batch_status": landing.manifest_batch_status,
     "refresh_batch_history": landing.refresh_batch_history,
+    "refresh_run_report": landing.refresh_run_report,
+    "landed_file_digests": landing.landed_file_digests,
+    "unanswered_rate_by_month": backlog.unanswered_rate_by_month,
+    "best_answer_per_question": backlog.best_answer_per_question,
+    "open_questions_by_month": backlog.open_questions_by_month,
     "zip_member_extract": landing.zip_member_extract,
     "landed_questions_rows": landing.landed_questions_rows,
     "landed_answers_rows": landing.landed_answers_rows,

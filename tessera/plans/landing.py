@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.operators import downloads as dl
 from tessera.operators.ordering import running_position
 from tessera.session import materialize, read_table, run_dir
-from tessera.sources.files import ZIP_TYPE, csv_rows, extract_zip, fetch_files
+from tessera.sources.files import ZIP_TYPE, csv_rows, extract_zip, fetch_files, land_downloads
 
 
 def _manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,16 +120,16 @@ def landed_answers_rows(spark: SparkSession, folder: str) -> DataFrame:
     return landed_rows(_downloads(spark, folder), "Answers.csv", ANSWER_FILE_COLUMNS)
 
 
-def latest_responses(downloads: DataFrame) -> DataFrame:
-    """The most recent recorded response per file: what fetching the file again returns.
+def latest_responses(downloads: DataFrame, file: str = "file_id", attempt: str = "download_id") -> DataFrame:
+    """The most recent recorded response per ``file``: what fetching the file again returns.
 
     The latest attempt is found on ids and times only and stored as a table
     with one row per file. Its size is known when the responses are matched
     with it, so it is broadcast when small and their bytes are not shuffled.
     """
-    latest = downloads.groupBy("file_id").agg(F.max_by("download_id", F.struct("fetched_at", "download_id")).alias("_latest"))
+    latest = downloads.groupBy(file).agg(F.max_by(attempt, F.struct("fetched_at", attempt)).alias("_latest"))
     latest = materialize(latest, run_dir(downloads.sparkSession, "latest-responses"))
-    return downloads.join(latest, downloads["download_id"] == latest["_latest"], "left_semi")
+    return downloads.join(latest, downloads[attempt] == latest["_latest"], "left_semi")
 
 
 def fetch_qa_inputs(spark: SparkSession, folder: str, landing_root: str | None = None, overwrite: bool = False) -> DataFrame:
@@ -146,6 +146,84 @@ def fetch_qa_inputs(spark: SparkSession, folder: str, landing_root: str | None =
     # Fetching writes files, so it runs exactly once here; the statuses are kept as a table.
     return materialize(fetched, f"{work}/status")
 
+
+def landed_file_digests(spark: SparkSession, folder: str, landing_root: str | None = None) -> DataFrame:
+    """Land the latest good download of every path and return each landed file's size and SHA-256 digest.
+
+    Both are read back from the storage, so comparing them with what the
+    sender states proves a file complete. Files land under ``landing_root``,
+    a path or URI (by default a new folder under the checkpoint root);
+    landing the same downloads again changes nothing.
+    """
+    work = run_dir(spark, "landed")
+    latest = latest_responses(_downloads(spark, folder).where(dl.usable()), file="dest_path")
+    # Landing writes files, so it runs exactly once here; what was landed is kept as a table.
+    return materialize(land_downloads(latest, landing_root or f"{work}/files"), f"{work}/digests")
+
+
+_REPORTED = {"no_response": "files_no_response", "http_error": "files_http_error", "empty": "files_empty", "error_page": "files_error_page", "ok": "files_ok"}
+RUN_REPORT_COLUMNS = ["batches_skipped", "batches_fetched", "files_ok", "files_http_error", "files_error_page", "files_empty", "files_no_response"]
+
+
+def report_runs(manifest: DataFrame, checks: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Per refresh run: batches skipped and fetched, and files by the outcome of their last attempt in the run.
+
+    A batch counts as fetched when any file of it was attempted, and as
+    skipped when the run only looked at it. Files that no batch lists count
+    as files alone.
+    """
+    last = F.max_by("outcome", F.struct("fetched_at", "fetch_id")).alias("what")
+    tried = fetches.select("run_id", "file_id", "fetched_at", "fetch_id", dl.download_outcome().alias("outcome"))
+    files = tried.groupBy("run_id", "file_id").agg(last)
+    listed = manifest.select("file_id", "batch_id").distinct()
+    batches = files.join(listed, "file_id").select("run_id", "batch_id", F.lit(True).alias("fetched")).unionByName(
+        checks.select("run_id", "batch_id", F.lit(False).alias("fetched"))
+    )
+    batches = batches.groupBy("run_id", "batch_id").agg(F.bool_or("fetched").alias("fetched"))
+    told = files.replace(_REPORTED, subset="what").select("run_id", "what").unionByName(
+        batches.select("run_id", F.when(F.col("fetched"), "batches_fetched").otherwise("batches_skipped").alias("what"))
+    )
+    return told.groupBy("run_id").agg(*(F.count_if(F.col("what") == c).alias(c) for c in RUN_REPORT_COLUMNS))
+
+
+def refresh_run_report(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """What each refresh run did (see ``report_runs``), kept in ``table`` across runs of this job.
+
+    ``table`` is a Parquet folder; each call adds its report to it, and of a run
+    reported before only the newest row is returned. Without it the report
+    starts anew.
+    """
+    table = table or run_dir(spark, "run-report")
+    report = report_runs(*(read_table(spark, folder, name) for name in ("file_manifest", "refresh_checks", "refresh_fetches")))
+    report.withColumn("reported_at", F.current_timestamp()).write.mode("append").parquet(table)
+    newest = F.max_by(F.struct(*RUN_REPORT_COLUMNS), "reported_at").alias("row")
+    return spark.read.parquet(table).groupBy("run_id").agg(newest).select("run_id", "row.*")
+
+
+LANDED_FILE_DIGESTS_SQL = f"""
+SELECT dest_path, download_id, CAST(octet_length(content) AS BIGINT) AS bytes, sha256(content) AS sha256
+FROM downloads WHERE {_OUTCOME_SQL} = 'ok'
+QUALIFY row_number() OVER (PARTITION BY dest_path ORDER BY fetched_at DESC, download_id DESC) = 1
+"""
+
+REFRESH_RUN_REPORT_SQL = f"""
+WITH files AS (
+  SELECT run_id, file_id, {_OUTCOME_SQL} AS outcome FROM refresh_fetches
+  QUALIFY row_number() OVER (PARTITION BY run_id, file_id ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+fetched AS (SELECT DISTINCT f.run_id, m.batch_id FROM files f JOIN file_manifest m USING (file_id)),
+skipped AS (SELECT DISTINCT run_id, batch_id FROM refresh_checks EXCEPT SELECT run_id, batch_id FROM fetched),
+runs AS (SELECT run_id FROM refresh_checks UNION SELECT run_id FROM refresh_fetches)
+SELECT run_id,
+  (SELECT count(*) FROM skipped s WHERE s.run_id = r.run_id) AS batches_skipped,
+  (SELECT count(*) FROM fetched s WHERE s.run_id = r.run_id) AS batches_fetched,
+  (SELECT count(*) FROM files f WHERE f.run_id = r.run_id AND outcome = 'ok') AS files_ok,
+  (SELECT count(*) FROM files f WHERE f.run_id = r.run_id AND outcome = 'http_error') AS files_http_error,
+  (SELECT count(*) FROM files f WHERE f.run_id = r.run_id AND outcome = 'error_page') AS files_error_page,
+  (SELECT count(*) FROM files f WHERE f.run_id = r.run_id AND outcome = 'empty') AS files_empty,
+  (SELECT count(*) FROM files f WHERE f.run_id = r.run_id AND outcome = 'no_response') AS files_no_response
+FROM runs r
+"""
+
 REFRESH_BATCH_HISTORY_SQL = f"""
 WITH files AS (SELECT DISTINCT batch_id, file_id FROM file_manifest),
 attempts AS (SELECT download_id, file_id, fetched_at, {_OUTCOME_SQL} AS outcome FROM downloads)

@@ -267,7 +267,7 @@ def late_answers(spark: SparkSession, folder: str, days: int = 365) -> DataFrame
 # Reference SQL (DuckDB) stating what each job returns, written the direct way
 # (plain joins and groupings over the raw tables) as an independent check.
 
-_DATE_SQL = "CAST(try_strptime(NULLIF(regexp_extract({c}, '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(?:[T ]|$)', 1), ''), '%Y-%m-%d') AS DATE)"
+DATE_SQL = "CAST(try_strptime(NULLIF(regexp_extract({c}, '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(?:[T ]|$)', 1), ''), '%Y-%m-%d') AS DATE)"
 _OWNER_SQL = (
     "CASE WHEN {c} = 'NA' THEN NULL WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') "
     "THEN TRY_CAST(trim({c}) AS INTEGER) END"
@@ -275,14 +275,14 @@ _OWNER_SQL = (
 
 CLEAN_QUESTIONS_SQL = f"""
 SELECT Id, {_OWNER_SQL.format(c='OwnerUserId')} AS OwnerUserId,
-       {_DATE_SQL.format(c='CreationDate')} AS CreationDate,
-       {_DATE_SQL.format(c='ClosedDate')} AS ClosedDate, Score, Title, Body
+       {DATE_SQL.format(c='CreationDate')} AS CreationDate,
+       {DATE_SQL.format(c='ClosedDate')} AS ClosedDate, Score, Title, Body
 FROM questions
 """
 
 CLEAN_ANSWERS_SQL = f"""
 SELECT Id, {_OWNER_SQL.format(c='OwnerUserId')} AS OwnerUserId,
-       {_DATE_SQL.format(c='CreationDate')} AS CreationDate, ParentId, Score, Body
+       {DATE_SQL.format(c='CreationDate')} AS CreationDate, ParentId, Score, Body
 FROM answers
 """
 
@@ -359,16 +359,16 @@ WITH cells AS (
   UNION ALL SELECT 'questions', Id, 'ClosedDate', ClosedDate FROM questions
   UNION ALL SELECT 'answers', Id, 'CreationDate', CreationDate FROM answers)
 SELECT * FROM cells
-WHERE raw_text IS NOT NULL AND raw_text <> 'NA' AND {_DATE_SQL.format(c='raw_text')} IS NULL
+WHERE raw_text IS NOT NULL AND raw_text <> 'NA' AND {DATE_SQL.format(c='raw_text')} IS NULL
 """
 
 QUESTION_WEEKDAY_SQL = f"""
 SELECT Id, lower(dayname(d)) AS weekday_name, CAST(isodow(d) - 1 AS INTEGER) AS weekday_index
-FROM (SELECT Id, {_DATE_SQL.format(c='CreationDate')} AS d FROM questions)
+FROM (SELECT Id, {DATE_SQL.format(c='CreationDate')} AS d FROM questions)
 """
 
 ANSWER_COUNTS_BY_WEEKDAY_SQL = f"""
-SELECT lower(dayname({_DATE_SQL.format(c='CreationDate')})) AS weekday_name, CAST(count(*) AS BIGINT) AS answers
+SELECT lower(dayname({DATE_SQL.format(c='CreationDate')})) AS weekday_name, CAST(count(*) AS BIGINT) AS answers
 FROM answers GROUP BY 1
 """
 
@@ -379,28 +379,28 @@ FROM answers GROUP BY Id HAVING count(*) > 1
 """
 
 ANSWERS_BEFORE_QUESTION_SQL = f"""
-WITH q AS (SELECT Id, min({_DATE_SQL.format(c='CreationDate')}) AS question_date FROM questions GROUP BY Id),
-a AS (SELECT Id AS answer_id, ParentId, {_DATE_SQL.format(c='CreationDate')} AS answer_date FROM answers)
+WITH q AS (SELECT Id, min({DATE_SQL.format(c='CreationDate')}) AS question_date FROM questions GROUP BY Id),
+a AS (SELECT Id AS answer_id, ParentId, {DATE_SQL.format(c='CreationDate')} AS answer_date FROM answers)
 SELECT a.answer_id, a.ParentId, a.answer_date, q.question_date
 FROM a JOIN q ON a.ParentId = q.Id WHERE a.answer_date < q.question_date
 """
 
 ANSWER_COUNTS_BY_MONTH_SQL = f"""
-SELECT CAST(date_trunc('month', {_DATE_SQL.format(c='CreationDate')}) AS DATE) AS month, CAST(count(*) AS BIGINT) AS answers
+SELECT CAST(date_trunc('month', {DATE_SQL.format(c='CreationDate')}) AS DATE) AS month, CAST(count(*) AS BIGINT) AS answers
 FROM answers GROUP BY 1
 """
 
 LATE_ANSWERS_SQL = f"""
-WITH q AS (SELECT Id, min({_DATE_SQL.format(c='CreationDate')}) AS question_date FROM questions GROUP BY Id),
-a AS (SELECT Id AS answer_id, ParentId, {_DATE_SQL.format(c='CreationDate')} AS answer_date FROM answers)
+WITH q AS (SELECT Id, min({DATE_SQL.format(c='CreationDate')}) AS question_date FROM questions GROUP BY Id),
+a AS (SELECT Id AS answer_id, ParentId, {DATE_SQL.format(c='CreationDate')} AS answer_date FROM answers)
 SELECT a.answer_id, a.ParentId, a.answer_date, q.question_date,
        CAST(a.answer_date - q.question_date AS INTEGER) AS days_after
 FROM a JOIN q ON a.ParentId = q.Id WHERE a.answer_date - q.question_date > 365
 """
 
 FIRST_ANSWER_LATENCY_SQL = f"""
-WITH q AS (SELECT Id, min({_DATE_SQL.format(c='CreationDate')}) AS question_date FROM questions GROUP BY Id),
-a AS (SELECT ParentId, min({_DATE_SQL.format(c='CreationDate')}) AS first_answer_date
+WITH q AS (SELECT Id, min({DATE_SQL.format(c='CreationDate')}) AS question_date FROM questions GROUP BY Id),
+a AS (SELECT ParentId, min({DATE_SQL.format(c='CreationDate')}) AS first_answer_date
       FROM answers WHERE ParentId IS NOT NULL GROUP BY ParentId)
 SELECT q.Id, q.question_date, a.first_answer_date,
        CAST(a.first_answer_date - q.question_date AS INTEGER) AS days_to_first_answer

@@ -8,6 +8,7 @@ executor reaches.
 
 from __future__ import annotations
 
+import hashlib
 import io
 import posixpath
 import sys
@@ -35,6 +36,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ZIP_TYPE = "application/zip"
 _PIECE = 1 << 20  # bytes of a file held at once while it lands
+_ROWS = 10_000  # rows of a landed file handed to Spark at once
 
 ZIP_MEMBERS = T.StructType(
     [
@@ -100,14 +102,10 @@ def extract_zip(
 
     def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for key, data in zip(pdf["download_id"].tolist(), pdf["content"].tolist()):
                 members = _members(data, max_member_bytes)
-                if members is None:
-                    out.append((key, None, None, False))
-                else:
-                    out.extend((key, name, body, True) for name, body in members)
-            yield pd.DataFrame(out, columns=ZIP_MEMBERS.names)
+                found = [(key, None, None, False)] if members is None else [(key, name, body, True) for name, body in members]
+                yield pd.DataFrame(found, columns=ZIP_MEMBERS.names)
 
     picked = archives.select(F.col(id_col).alias("download_id"), F.col(content_col).alias("content"))
     return picked.mapInPandas(explode, ZIP_MEMBERS)
@@ -150,10 +148,10 @@ def csv_rows(files: DataFrame, columns: Sequence[str], id_col: str = "download_i
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for key, data in zip(pdf[id_col].tolist(), pdf[content_col].tolist()):
-                out.extend([key, *values] for values in _parse_csv(data, names))
-            yield pd.DataFrame(out, columns=schema.names)
+                rows = _parse_csv(data, names)
+                for at in range(0, len(rows), _ROWS):
+                    yield pd.DataFrame([[key, *values] for values in rows[at : at + _ROWS]], columns=schema.names)
 
     return files.select(id_col, content_col).mapInPandas(parse, schema)
 
@@ -300,3 +298,40 @@ def fetch_files(
             yield pd.DataFrame(out, columns=FETCH_RESULT.names).astype({"bytes": "Int64"})
 
     return files.select("file_id", "url", "dest_path", "http_status", "content_type", "content").mapInPandas(run, FETCH_RESULT)
+
+
+def _measure(store: fs.FileSystem, path: str) -> tuple[int, str]:
+    """Length and SHA-256 digest of a stored file, read piece by piece."""
+    size, digest = 0, hashlib.sha256()
+    with store.open_input_stream(path, compression=None) as file:
+        while piece := file.read(_PIECE):
+            size += len(piece)
+            digest.update(piece)
+    return size, digest.hexdigest()
+
+
+def land_downloads(downloads: DataFrame, landing_root: str) -> DataFrame:
+    """Save each of ``downloads`` (download_id, dest_path, http_status, content_type, content) below ``landing_root``.
+
+    The rows must have different paths. An earlier file is replaced once the
+    new one is complete; an answer that is no usable file leaves it in place
+    and gives no row. Returns ``dest_path, download_id, bytes, sha256``, the
+    last two taken from the file as it lies on the storage. A path that leads
+    out of the root fails the job.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, root = fs.FileSystem.from_uri(landing_root)
+        for pdf in batches:
+            out = []
+            for row in pdf.itertuples(index=False):
+                place = _landing_path(root, row.dest_path)
+                if place is None:
+                    raise ValueError(f"download {row.download_id} has no path below the landing root")
+                content = None if row.content is None else io.BytesIO(row.content)
+                if _land(store, place, row.http_status, row.content_type, content)[0] == "fetched":
+                    out.append((row.dest_path, row.download_id, *_measure(store, place)))
+            yield pd.DataFrame(out, columns=["dest_path", "download_id", "bytes", "sha256"])
+
+    columns = "download_id", "dest_path", "http_status", "content_type", "content"
+    return downloads.select(*columns).mapInPandas(run, "dest_path string, download_id bigint, bytes bigint, sha256 string")

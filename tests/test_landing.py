@@ -166,3 +166,17 @@ def test_a_broken_transfer_leaves_no_file(scratch):
     cut = type("Cut", (), {"read": lambda self, n: body.read(n), "length": 10})()  # ten announced bytes never came
     assert _land(fs.LocalFileSystem(), f"{scratch}/in/A.csv", 200, "text/csv", cut) == ("no_response", None)
     assert os.listdir(f"{scratch}/in") == []
+
+
+def test_reporting_runs_again_replaces_their_rows(spark, sf, scratch):
+    from tessera.plans.landing import refresh_run_report
+
+    once = sorted(refresh_run_report(spark, sf, f"{scratch}/report").collect())
+    assert sorted(refresh_run_report(spark, sf, f"{scratch}/report").collect()) == once
+
+
+def test_landing_again_changes_nothing(spark, sf, scratch):
+    from tessera.plans.landing import landed_file_digests
+
+    once = sorted(landed_file_digests(spark, sf, f"file://{scratch}/files").collect())
+    assert once and sorted(landed_file_digests(spark, sf, f"file://{scratch}/files").collect()) == once
