@@ -36,10 +36,10 @@ def null_sentinel(df: DataFrame, cols: Iterable[str], sentinel: str = MISSING_MA
     return df.withColumns({c: F.nullif(F.col(c), F.lit(sentinel)) for c in targets})
 
 
-def int_from_text(c: str | Column) -> Column:
-    """Text as a 32-bit integer after trimming outer spaces; null when not a whole number in range."""
+def int_from_text(c: str | Column, kind: str = "int") -> Column:
+    """Text as an integer of type ``kind`` after trimming outer spaces; null when not a whole number in range."""
     trimmed = F.trim(_col(c))
-    return F.when(trimmed.rlike(_WHOLE_NUMBER), trimmed.try_cast("int"))
+    return F.when(trimmed.rlike(_WHOLE_NUMBER), trimmed.try_cast(kind))
 
 
 def date_from_text(c: str | Column) -> Column:

@@ -54,6 +54,7 @@ JOBS: dict[str, Job] = {
     "email_case_collisions": users.email_case_collisions,
     "country_spellings": users.country_spellings,
     "user_ingest": users.user_ingest,
+    "unify_user_countries": users.unify_user_countries,
     "user_ingest_quarantine": users.user_ingest_quarantine,
     "stage_users_csv": users.stage_users_csv,
     "api_fetch_users": users.api_fetch_users,
@@ -80,6 +81,7 @@ JOBS: dict[str, Job] = {
     "single_file_export": exports.single_file_export,
     "import_output_collection": exports.import_output_collection,
     "qa_refresh": exports.qa_refresh,
+    "refresh_answer_store": exports.refresh_answer_store,
     "streaming_weekday_routing": incremental.streaming_weekday_routing,
     "incremental_user_ingest": incremental.incremental_user_ingest,
     "streaming_answers_per_question": incremental.streaming_answers_per_question,

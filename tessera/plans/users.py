@@ -193,14 +193,14 @@ def ingest_users(
     rejected_rows = _rejected(parsed, checked).withColumn("outcome", F.lit("rejected"))
     classified = f"{work}/classified"
     accepted_rows.unionByName(rejected_rows).write.mode("overwrite").partitionBy("outcome").parquet(classified)
-    accepted = _read_or_empty(spark, f"{classified}/outcome=accepted", USERS_TEXT).select(*USER_COLUMNS)
+    accepted = _read_or_empty(spark, f"{classified}/outcome=accepted", accepted_rows.schema).select("response_id", *USER_COLUMNS)
     rejected = _read_or_empty(spark, f"{classified}/outcome=rejected", rejected_rows.drop("outcome").schema)
     if on_error == "fail" and rejected.take(1):
         raise AppendRejected(rejection_counts(rejected.withColumn("null_columns", F.coalesce("null_columns", F.array()))))
     # The accepted rows were checked against this table in the same run (one
     # writer per table), so they are appended as they are, without a second
     # join against the whole table.
-    write_target(accepted, target, "append")
+    write_target(accepted.select(*USER_COLUMNS), target, "append")
     return accepted, rejected
 
 
@@ -225,7 +225,39 @@ def user_ingest(
     if not recorded_sources(payloads).where("available").take(1):
         raise SourceUnavailable("no endpoint of the user source answered")
     accepted, _ = ingest_users(spark, parsed_responses(spark, folder), target, work, on_error)
-    return accepted
+    return accepted.select(*USER_COLUMNS)
+
+
+def unify_countries(users: DataFrame, aliases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``users`` with the canonical country of ``aliases`` (spelling, country), and the spellings that have none.
+
+    Spellings compare exactly. A user without an alias keeps the country as
+    stored; the second table counts such users per spelling. The aliases are
+    stored with one row per spelling, so no user is doubled; small enough they
+    are broadcast, otherwise Spark can split a country with very many users.
+    """
+    names = aliases.groupBy(F.col("spelling").alias("_spelling")).agg(F.min("country").alias("_country"))
+    names = materialize(names, run_dir(users.sparkSession, "country-names"))
+    named = users.join(names, F.col("country") == F.col("_spelling"), "left")
+    unknown = named.where("_spelling IS NULL").groupBy(F.col("country").alias("spelling")).agg(F.count(F.lit(1)).alias("users"))
+    return named.withColumn("country", F.coalesce("_country", "country")).select(*users.columns), unknown
+
+
+def unify_user_countries(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load the new users, then write the users table anew with one canonical name per country.
+
+    The new table is ``out/users``; ``out/unknown-spellings`` lists the spellings
+    that still need an alias, with their number of users. ``out`` must not hold
+    these tables yet; by default it is a new folder of this run.
+    """
+    work = run_dir(spark, "countries")
+    out = out or f"{work}/unified"
+    read_table(spark, folder, "stored_users").select(*USER_COLUMNS).write.parquet(f"{work}/users")
+    user_ingest(spark, folder, f"{work}/users")
+    users, unknown = unify_countries(spark.read.parquet(f"{work}/users"), read_table(spark, folder, "country_aliases"))
+    users.write.parquet(f"{out}/users")
+    unknown.write.parquet(f"{out}/unknown-spellings")
+    return spark.read.parquet(f"{out}/users")
 
 
 def stage_users(flat: DataFrame, path: str) -> None:
@@ -283,20 +315,43 @@ def api_fetch_users(spark: SparkSession, folder: str, tasks: int = 4, threads: i
 
 
 def fetch_and_load_users(
-    requests: DataFrame, target: Table, on_error: str = "quarantine", tasks: int = 4, threads: int = 8
+    requests: DataFrame,
+    target: Table,
+    recorded: DataFrame | None = None,
+    on_error: str = "quarantine",
+    tasks: int = 4,
+    threads: int = 8,
 ) -> tuple[DataFrame, DataFrame]:
-    """From GET to users table: fetch ``requests`` (response_id, url), store the answers and load their users.
-
-    The table at ``target`` is created when absent. Returns the accepted and
-    the rejected rows; raises ``SourceUnavailable`` when no request got a 200.
+    """From request to users table: send ``requests`` (response_id, url) once, keep the answers, load their users.
+
+    With ``recorded`` (response_id, status, body) the answers are taken from
+    there instead of the network. The table at ``target`` is created when
+    absent. Returns the ``outcome`` of every request (``failed`` without an
+    answer or with a status of 400 or more, ``loaded`` with the user's email, or
+    ``rejected``) and the rejected rows with their reasons. Raises
+    ``SourceUnavailable`` when no request got a 200.
     """
     spark = requests.sparkSession
     work = run_dir(spark, "user-fetch")
-    answers = fetch_responses(requests, f"{work}/responses", tasks, threads)
+    requests = requests.dropDuplicates(["response_id"])
+    if recorded is None:
+        answers = fetch_responses(requests, f"{work}/responses", tasks, threads)
+    else:
+        known = recorded.select("response_id", "status", "body").distinct()
+        answers = materialize(requests.join(known, "response_id", "left"), f"{work}/responses")
     if not answers.where("status = 200").take(1):
         raise SourceUnavailable("no endpoint of the user source answered")
     ensure_table(spark, target, USERS)
-    return ingest_users(spark, parse_payloads(distinct_responses(answers), "body"), target, work, on_error)
+    answered = F.coalesce(F.col("status") < 400, F.lit(False))
+    parsed = parse_payloads(distinct_responses(answers.where(answered)), "body")
+    accepted, rejected = ingest_users(spark, parsed, target, work, on_error)
+    told = lambda rows, outcome, email: rows.select("response_id", F.lit(outcome).alias("outcome"), email.cast("string").alias("email"))
+    outcomes = (
+        told(accepted, "loaded", F.col("email"))
+        .unionByName(told(rejected, "rejected", F.lit(None)))
+        .unionByName(told(answers.where(~answered), "failed", F.lit(None)))
+    )
+    return outcomes, rejected
 
 
 def source_availability(spark: SparkSession, folder: str) -> DataFrame:
@@ -395,3 +450,13 @@ SELECT lower(trim(country)) AS country_key, country AS spelling, CAST(count(*) A
 FROM (SELECT country FROM stored_users UNION ALL SELECT country FROM flat)
 GROUP BY 1, 2
 """
+
+UNIFY_USER_COUNTRIES_SQL = CHECKED_USERS_CTE + """,
+users AS (
+  SELECT firstname, lastname, country, username, password, email FROM stored_users
+  UNION ALL
+  SELECT firstname, lastname, country, username, password, email FROM checked
+  WHERE len(null_columns) = 0 AND NOT duplicate_in_batch AND NOT exists_in_target)
+SELECT firstname, lastname, COALESCE(a.country, u.country) AS country, username, password, email
+FROM users u LEFT JOIN (SELECT DISTINCT spelling, country FROM country_aliases) a ON u.country = a.spelling
+"""

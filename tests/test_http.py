@@ -45,9 +45,13 @@ def test_users_from_get_to_table(spark, scratch):
         with open(f"{scratch}/{i}.json", "w", encoding="utf-8") as handle:
             json.dump(body, handle)
     requests = spark.createDataFrame([(i, f"file://{scratch}/{i}.json") for i in range(4)], "response_id bigint, url string")
-    accepted, rejected = fetch_and_load_users(requests, f"{scratch}/users")
-    assert sorted(r.email for r in accepted.collect()) == ["a@example.com", "b@example.com"]
-    assert sorted(r.response_id for r in rejected.collect()) == [2, 3]
+    outcomes, rejected = fetch_and_load_users(requests.union(requests), f"{scratch}/users")
+    assert sorted(tuple(r) for r in outcomes.collect()) == [
+        (0, "loaded", "a@example.com"), (1, "loaded", "b@example.com"), (2, "rejected", None), (3, "failed", None)
+    ]
+    assert [r.response_id for r in rejected.collect()] == [2]
     assert spark.read.parquet(f"{scratch}/users").count() == 2
+    again, _ = fetch_and_load_users(requests, f"{scratch}/users")
+    assert again.where("outcome = 'loaded'").count() == 0 and spark.read.parquet(f"{scratch}/users").count() == 2
     with pytest.raises(SourceUnavailable):
         fetch_and_load_users(requests.where("response_id = 3"), f"{scratch}/users")
