@@ -6,6 +6,8 @@ kept as a KLL quantile sketch per language and source, and a document is
 dropped when a measure lies far outside the middle half of its own group.
 Sketches merge, so a group with few documents borrows the sketch of its
 whole language, or of the whole corpus, without another pass over the texts.
+How long words are depends on the language, so that measure is never borrowed
+from other languages; its range is wider the fewer documents a language has.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ MEASURES = {
 }
 # Measures of which a low value is as suspect as a high one.
 TWO_SIDED = {"word_length"}
+# Measures that say nothing about quality across languages.
+WITHIN_LANGUAGE = {"word_length"}
 
 
 def repeated_words(all_words: Column, window: int = 3) -> Column:
@@ -96,7 +100,7 @@ def measure(docs: DataFrame) -> DataFrame:
     )
 
 
-def _fences(sketch: Column, name: str, width: float) -> Column:
+def _fences(sketch: Column, name: str, width: Column) -> Column:
     """The lowest and highest value that the rule accepts, from the group's quartiles."""
 
     def around(q: Column) -> Column:
@@ -112,7 +116,9 @@ def thresholds(measured: DataFrame, width: float = 3.0, least_docs: int = 100, s
 
     ``width`` is how many times the middle half's spread a value may lie
     outside of it. A group with fewer than ``least_docs`` documents uses its
-    language's merged sketch, and failing that the whole corpus's.
+    language's merged sketch, and failing that the whole corpus's. Measures in
+    ``WITHIN_LANGUAGE`` stay with the language's sketch however few documents
+    it has; with an n-th of ``least_docs``, ``width`` is n times as large.
     """
     sketches = measured.groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(m, F.lit(sketch_size)).alias(m) for m in MEASURES)
@@ -122,10 +128,12 @@ def thresholds(measured: DataFrame, width: float = 3.0, least_docs: int = 100, s
     by_lang = of(sketches.groupBy("lang").agg(*merged), "wide").withColumnRenamed("lang", "_lang")
     groups = of(sketches, "own").join(by_lang, F.col("lang").eqNullSafe(F.col("_lang")))
     groups = groups.join(F.broadcast(of(sketches.agg(*merged), "all")))  # one row
-    chosen = F.when(F.col("own.n") >= least_docs, F.col("own")).when(F.col("wide.n") >= least_docs, F.col("wide"))
-    return groups.select("lang", "source", chosen.otherwise(F.col("all")).alias("s")).select(
-        "lang", "source", *(_fences(F.col("s")[m], m, width).alias(f"{m}_range") for m in MEASURES)
-    )
+    own = F.when(F.col("own.n") >= least_docs, F.col("own"))
+    chosen = own.when(F.col("wide.n") >= least_docs, F.col("wide")).otherwise(F.col("all"))
+    groups = groups.select("lang", "source", chosen.alias("any"), own.otherwise(F.col("wide")).alias("same"))
+    wider = width * F.greatest(F.lit(1.0), least_docs / F.col("same.n"))
+    fences = lambda m: _fences(F.col("same")[m], m, wider) if m in WITHIN_LANGUAGE else _fences(F.col("any")[m], m, F.lit(width))
+    return groups.select("lang", "source", *(fences(m).alias(f"{m}_range") for m in MEASURES))
 
 
 def judge(docs: DataFrame, width: float = 3.0, least_docs: int = 100) -> DataFrame:

@@ -61,6 +61,17 @@ def test_rules_drop_low_quality_and_keep_the_rest(spark, sf):
     assert np.mean([r["kept"] for r in rows if r["quality"] == 1]) > 0.97
 
 
+@pytest.mark.parametrize("rare", [1, 12, 99, 100])
+def test_long_words_of_a_rare_language_are_kept(spark, rare):
+    """Made-up words: short ones in a common language, long ones in a rare one."""
+    draw = random.Random(rare)
+    text = lambda low, high: " ".join("".join(draw.choices("aeioklmnrst", k=draw.randint(low, high))) for _ in range(80))
+    rows = [(i, text(2, 8), "en", "web") for i in range(300)] + [(1000 + i, text(10, 24), "kl", "web") for i in range(rare)]
+    rows.append((2000, text(40, 60), "en", "web"))
+    kept = {r["doc_id"]: r["kept"] for r in quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert not kept.pop(2000) and all(kept.values())
+
+
 def test_network_tells_held_out_quality(spark, sf):
     found = quality_network.quality_of_documents(spark, sf).join(spark.read.parquet(os.path.join(sf, "labels.parquet")), "doc_id")
     rows = found.where("held_out").collect()
