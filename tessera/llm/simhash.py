@@ -20,7 +20,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.graph import connected_components
@@ -47,15 +47,15 @@ def fingerprint(text: str | None, shingle: int) -> int:
     return int(np.packbits(2 * ones > count, bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """(doc_id, fingerprint) per row of ``docs``."""
+def fingerprints(docs: DataFrame, shingle: int, *keep: str) -> DataFrame:
+    """(doc_id, the columns ``keep``, fingerprint) per row of ``docs``."""
 
     @F.pandas_udf("bigint")
     def simhash(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
             yield pd.Series([fingerprint(t, shingle) for t in batch], dtype="int64")
 
-    return docs.select("doc_id", simhash("text").alias("fingerprint"))
+    return docs.select("doc_id", *keep, simhash("text").alias("fingerprint"))
 
 
 def tree_links(points: list[int], nodes: list[int], radius: int) -> list[tuple[int, int]]:
@@ -142,6 +142,29 @@ def near_links(points: DataFrame, radius: int, most: int = 2000) -> DataFrame:
     return columns.mapInPandas(search, "a bigint, b bigint")
 
 
+def _with_first(marked: DataFrame, key: Column, radius: int) -> DataFrame:
+    """``marked`` (doc_id, fingerprint) with ``first``, the smallest ``key`` in the group of each row.
+
+    Groups are joined by fingerprint, never by id, so an id that stands on
+    different texts does not link them. Rows without an id have no group.
+    """
+    folder = run_dir(marked.sparkSession, "simhash-groups")
+    points = marked.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min(key).alias("least"))
+    points = materialize(points, f"{folder}/points")
+    links = near_links(points.select("fingerprint", F.col("fingerprint").alias("node")), radius)
+    linked = connected_components(links).join(points, F.col("node") == F.col("fingerprint")).select("node", "component", "least")
+    linked = materialize(linked, f"{folder}/linked")
+    # Stored, so that Spark can split a component with very many fingerprints.
+    heads = materialize(linked.groupBy(F.col("component").alias("_component")).agg(F.min("least").alias("head")), f"{folder}/heads")
+    named = linked.join(heads, F.col("component") == F.col("_component")).select("node", "head")
+    groups = points.join(named, F.col("fingerprint") == F.col("node"), "left").select(
+        F.col("fingerprint").alias("_print"), F.coalesce("head", "least").alias("first")
+    )
+    groups = materialize(groups, f"{folder}/groups")
+    same = (F.col("fingerprint") == F.col("_print")) & F.col("doc_id").isNotNull()
+    return marked.join(groups, same, "left").drop("_print")
+
+
 def near_groups(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """doc_id, fingerprint and component_id, the smallest doc_id reachable over links, per row of ``docs``.
 
@@ -150,25 +173,20 @@ def near_groups(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame
     any other. Rows without an id stay alone, with a null component. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    folder = run_dir(docs.sparkSession, "simhash")
-    marked = materialize(fingerprints(docs, shingle), f"{folder}/fingerprints")
-    # Equal fingerprints are one node, named by its smallest document.
-    points = marked.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    points = materialize(points, f"{folder}/points")
-    roots = connected_components(near_links(points, radius)).withColumnRenamed("node", "_node")
-    groups = points.join(roots, F.col("node") == F.col("_node"), "left").select(
-        F.col("fingerprint").alias("_print"), F.coalesce("component", "node").alias("component_id")
-    )
-    groups = materialize(groups, f"{folder}/groups")
-    same = (F.col("fingerprint") == F.col("_print")) & F.col("doc_id").isNotNull()
-    return marked.join(groups, same, "left").drop("_print")
+    marked = materialize(fingerprints(docs, shingle), run_dir(docs.sparkSession, "fingerprints"))
+    return _with_first(marked, F.col("doc_id"), radius).withColumnRenamed("first", "component_id")
 
 
 def without_near_copies(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """The rows of ``docs`` that have the smallest doc_id of their group, or no id."""
-    copies = near_groups(docs, shingle, radius).where("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    copies = materialize(copies, run_dir(docs.sparkSession, "near-copies"))
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    """The rows of ``docs`` with one row of every group, one with its smallest doc_id, and all rows without an id."""
+    folder = run_dir(docs.sparkSession, "near-copies")
+    # Ids may repeat, so rows get a number of their own; it is stored with them, as another reading could number them anew.
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")
+    rows = materialize(docs.select(whole, F.monotonically_increasing_id().alias("row")), f"{folder}/rows")
+    marked = materialize(fingerprints(rows.select("doc.doc_id", "doc.text", "row"), shingle, "row"), f"{folder}/fingerprints")
+    copies = _with_first(marked, F.struct("doc_id", "row"), radius).where("row <> first.row").select(F.col("row").alias("_copy"))
+    copies = materialize(copies, f"{folder}/copies")
+    return rows.join(copies, F.col("row") == F.col("_copy"), "left_anti").select("doc.*")
 
 
 def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:

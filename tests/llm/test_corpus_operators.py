@@ -173,6 +173,16 @@ def test_near_copies_of_odd_rows(spark, odd_docs):
     assert simhash.without_near_copies(odd_docs.where("false")).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    a, b, c = (" ".join(f"{name}{i * i}" for i in range(60)) for name in ("oak", "elm", "fir"))
+    rows = [(1, a), (5, a.upper()), (5, b), (7, b.upper()), (8, c), (8, c.upper()), (None, a), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = Counter((r["doc_id"], (r["text"] or "").lower()) for r in simhash.without_near_copies(docs).collect())
+    assert kept == {(1, a): 1, (5, b): 1, (8, c): 1, (None, a): 2}
+    groups = Counter((r["doc_id"], r["component_id"]) for r in simhash.near_groups(docs).collect())
+    assert groups == {(1, 1): 1, (5, 1): 1, (5, 5): 1, (7, 5): 1, (8, 8): 2, (None, None): 2}
+
+
 def test_archives_round_trip(spark, odd_docs):
     pages = odd_docs.select(F.col("doc_id").alias("page_id"), F.col("lang").alias("url"), F.col("text").alias("html"))
     pages = pages.union(spark.createDataFrame([(90, "u\r\nX: y", "same " * 40), (80, None, "same " * 40)], pages.schema))
