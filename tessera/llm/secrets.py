@@ -64,20 +64,17 @@ def _codes(token: Column) -> Column:
     return F.transform(F.split(token, ""), lambda c: F.ascii(c) - _FIRST)
 
 
-def labelled_samples(docs: DataFrame, sample_docs: int = 20_000) -> DataFrame:
-    """Samples (value, random) from about ``sample_docs`` documents, picked by the hash of their id.
+def labelled_samples(docs: DataFrame) -> DataFrame:
+    """Samples (value, random) from all documents, since secrets may be rare.
 
     What the known forms find counts as random; other words of twelve
     characters or more count as ordinary identifiers.
     """
-    share = min(1.0, sample_docs / max(docs.count(), 1))
-    picked = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))).select(
-        F.coalesce(F.col("text"), F.lit("")).alias("text")
-    )
+    texts = docs.select(F.coalesce(F.col("text"), F.lit("")).alias("text"))
     secret = F.concat(*(find(F.col("text"), p, i, n) for i, (_, p, n) in enumerate(FORMS)))
     word = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9+/_=-])([A-Za-z_-]{12,})(?![A-Za-z0-9+/_=-])"), F.lit(1))
-    return picked.select(F.explode(F.transform(secret, lambda s: s["value"])).alias("value"), F.lit(True).alias("random")).unionByName(
-        picked.select(F.explode(word).alias("value"), F.lit(False).alias("random"))
+    return texts.select(F.explode(F.transform(secret, lambda s: s["value"])).alias("value"), F.lit(True).alias("random")).unionByName(
+        texts.select(F.explode(word).alias("value"), F.lit(False).alias("random"))
     )
 
 

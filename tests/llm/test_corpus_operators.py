@@ -275,6 +275,12 @@ def test_known_secrets_match_plain_patterns(spark):
             assert [(s["start"], s["end"]) for s in row["random"]] == [(4, 28)]
 
 
+def test_models_learn_from_every_document(spark):
+    """The credential is made up for the test."""
+    docs = spark.range(25_000).select(F.col("id").alias("doc_id"), F.lit("password=abcdefgh1 read_configuration").alias("text"))
+    assert dict(secrets.labelled_samples(docs).groupBy("random").count().collect()) == {True: 25_000, False: 25_000}
+
+
 def test_prefix_sums_over_many_blocks(spark):
     values = list(range(1000))
     got = spark.createDataFrame([(values,), ([],)], "v array<bigint>").select(prefix_sums(F.col("v")).alias("s")).collect()
