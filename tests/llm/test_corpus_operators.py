@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tessera.llm import exact_dedup, language, mixing, packing, quality_network, quality_rules, secrets, sharding, simhash, warc
 from tessera.llm.graph import connected_components
+from tessera.llm.samples import labelled_sample
 from tessera.llm.text import prefix_sums
 from tessera.session import run_dir
 
@@ -108,6 +109,11 @@ def test_languages_of_held_out_documents(spark, sf):
     assert np.mean([r["lang"] == r["lang_pred"] for r in rows]) > 0.97
 
 
+def test_samples_hold_different_texts(spark):
+    docs = spark.range(2000).selectExpr("concat('text ', id % 100) AS text", "'en' AS lang")
+    assert len({r["text"] for r in labelled_sample(docs, "lang", 50)}) == 50
+
+
 def test_languages_of_odd_texts(spark, sf, odd_docs):
     model = language.train(_docs(spark, sf), rows_per_language=20)
     rows = odd_docs.select("doc_id", language.identify(F.col("text"), model).alias("f")).select("doc_id", "f.*").collect()
