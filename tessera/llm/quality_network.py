@@ -107,17 +107,23 @@ class QualityNetwork:
 
 
 def _bytes(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-8", "surrogatepass").ljust(WIDTH, b"\0"), dtype=np.uint8)
+    """The text's bytes, with zeros added until a filter's last place ends where they end."""
+    data = text.encode("utf-8", "surrogatepass").ljust(WIDTH, b"\0")
+    return np.frombuffer(data + bytes((WIDTH - len(data)) % STRIDE), dtype=np.uint8)
 
 
 def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def train(docs: DataFrame, rows_per_label: int = 1500) -> QualityNetwork:
-    """A network learnt from ``docs`` (text, quality 0 or 1), at most ``rows_per_label`` texts of each label."""
+def train(docs: DataFrame, rows_per_label: int = 1500, longest: int = 50_000) -> QualityNetwork:
+    """A network learnt from ``docs`` (text, quality 0 or 1), at most ``rows_per_label`` texts of each label.
+
+    Texts of more than ``longest`` characters are not learnt from, which
+    bounds the driver's memory and time; they are scored like any other.
+    """
     network = QualityNetwork()
-    sample = labelled_sample(docs, "quality", rows_per_label, longest=50_000)
+    sample = labelled_sample(docs, "quality", rows_per_label, longest)
     network.fit([row["text"] for row in sample], [row["quality"] for row in sample])
     return network
 

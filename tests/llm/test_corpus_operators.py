@@ -87,6 +87,18 @@ def test_network_reads_the_whole_text():
     assert 0 <= network.score("") <= 1
 
 
+def test_network_reads_the_last_byte():
+    network = quality_network.QualityNetwork()
+    network.params["out"] += 0.1
+    assert network.score("plain wor") != network.score("plain wo#")
+
+
+def test_network_learns_from_texts_up_to_a_length(spark):
+    docs = spark.createDataFrame([("plain words here", 1), ("### $$$ ### $$$", 0)], "text string, quality int")
+    assert quality_network.train(docs).params["out"].any()
+    assert not quality_network.train(docs, longest=10).params["out"].any()
+
+
 def test_shards_are_level_and_few_rows_move(spark):
     rows = spark.range(4000).withColumnRenamed("id", "k")
     before = {r["k"]: (r["shard"], r["slot"]) for r in sharding.assign_shards(rows, "k", 12, nodes_per_shard=64).collect()}
