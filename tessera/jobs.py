@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans import backlog, exports, incremental, landing, qa, routing, users
+from tessera.plans import backlog, changes, community, deliveries, exports, incremental, landing, qa, routing, users
 from tessera.sinks.csv import write_csv
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -55,6 +55,7 @@ JOBS: dict[str, Job] = {
     "country_spellings": users.country_spellings,
     "user_ingest": users.user_ingest,
     "unify_user_countries": users.unify_user_countries,
+    "upsert_users": users.upsert_users,
     "user_ingest_quarantine": users.user_ingest_quarantine,
     "stage_users_csv": users.stage_users_csv,
     "api_fetch_users": users.api_fetch_users,
@@ -65,6 +66,7 @@ JOBS: dict[str, Job] = {
     "xcom_branch_runs": routing.xcom_branch_runs,
     "scalar_handoff": routing.scalar_handoff,
     "merge_branches": routing.merge_branches,
+    "backfill_ranges": routing.backfill_ranges,
     "download_status_check": landing.download_status_check,
     "pending_inputs": landing.pending_inputs,
     "manifest_batch_status": landing.manifest_batch_status,
@@ -74,6 +76,10 @@ JOBS: dict[str, Job] = {
     "unanswered_rate_by_month": backlog.unanswered_rate_by_month,
     "best_answer_per_question": backlog.best_answer_per_question,
     "open_questions_by_month": backlog.open_questions_by_month,
+    "author_influence": community.author_influence,
+    "related_answered_questions": community.related_answered_questions,
+    "question_change_log": changes.question_change_log,
+    "corpus_drift_by_source": deliveries.corpus_drift_by_source,
     "zip_member_extract": landing.zip_member_extract,
     "landed_questions_rows": landing.landed_questions_rows,
     "landed_answers_rows": landing.landed_answers_rows,

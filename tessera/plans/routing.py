@@ -6,7 +6,7 @@ on the wall clock, so a rerun gives the same routes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.routing import merge_branches as merge_all
@@ -86,6 +86,34 @@ def merge_branches(spark: SparkSession, folder: str) -> DataFrame:
     return merge_all([b.drop("_route") for b in branches.values()])
 
 
+def uncovered_days(runs: DataFrame) -> DataFrame:
+    """(dag_id, start_date, end_date, days): each stretch of days of a DAG without a successful run.
+
+    ``runs`` are those that count (dag_id, logical_date, state), one due every
+    day from the DAG's first to its last; runs without a date are ignored.
+    Runs are reduced to days first, so a DAG's window holds one row per calendar day.
+    """
+    dated = runs.where("logical_date IS NOT NULL").withColumn("day", F.to_date("logical_date"))
+    days = dated.groupBy("dag_id", "day").agg(F.coalesce(F.bool_or(F.col("state") == "success"), F.lit(False)).alias("covered"))
+    dag = Window.partitionBy("dag_id")
+    bounded = days.withColumns({"first": F.min("day").over(dag), "last": F.max("day").over(dag)})
+    # A stretch lies between two covered days, or beside the first or the last one.
+    covered = F.when(F.col("covered"), F.col("day"))
+    marks = F.array_compact(
+        F.array(covered, F.when(F.col("day") == F.col("first"), F.date_sub("day", 1)), F.when(F.col("day") == F.col("last"), F.date_add("day", 1)))
+    )
+    edges = bounded.select("dag_id", F.explode(marks).alias("day"))
+    gaps = edges.withColumn("next", F.lead("day").over(dag.orderBy("day"))).where(F.datediff("next", "day") > 1)
+    return gaps.select(
+        "dag_id", F.date_add("day", 1).alias("start_date"), F.date_sub("next", 1).alias("end_date"), (F.datediff("next", "day") - 1).cast("long").alias("days")
+    )
+
+
+def backfill_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """The days each DAG still has to be run for, as ranges for a backfill; manual runs cover no due day."""
+    return uncovered_days(_runs(spark, folder).where(F.col("run_type").isin("scheduled", "backfill")))
+
+
 # Reference SQL (DuckDB) for the routing jobs.
 
 _WEEKDAY_ROUTE_SQL = "'task_for_' || lower(dayname(logical_date))"
@@ -109,3 +137,12 @@ FROM dag_runs WHERE dag_id = 'xcom_dag'
 """
 
 MERGE_BRANCHES_SQL = "SELECT run_id, dag_id, run_type, logical_date, state, pushed_value FROM dag_runs"
+
+BACKFILL_RANGES_SQL = """
+WITH r AS (SELECT dag_id, CAST(logical_date AS DATE) AS day, state FROM dag_runs
+           WHERE run_type IN ('scheduled', 'backfill') AND logical_date IS NOT NULL),
+d AS (SELECT dag_id, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM r GROUP BY dag_id),
+u AS (SELECT dag_id, day, day - CAST(row_number() OVER (PARTITION BY dag_id ORDER BY day) AS INTEGER) AS stretch
+      FROM d WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.dag_id = d.dag_id AND r.day = d.day AND state = 'success'))
+SELECT dag_id, min(day) AS start_date, max(day) AS end_date, CAST(count(*) AS BIGINT) AS days FROM u GROUP BY dag_id, stretch
+"""

@@ -21,9 +21,11 @@ from tessera.sinks.tables import (
     AppendRejected,
     Table,
     append_table,
+    current_rows,
     ensure_table,
     read_target,
     rejection_counts,
+    replace_rows,
     table_exists,
     write_target,
 )
@@ -228,6 +230,33 @@ def user_ingest(
     return accepted.select(*USER_COLUMNS)
 
 
+def newest_details(users: DataFrame) -> DataFrame:
+    """Per email of ``users``, all columns of its newest row by ``requested_at`` and ``response_id``; rows without both are the oldest."""
+    newest = F.max_by(F.struct(*users.columns), F.struct("requested_at", "response_id"))
+    return users.groupBy(F.col(USERS_KEY).alias("_email")).agg(newest.alias("user")).select("user.*")
+
+
+def upsert_users(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Add new users to the users table and give known ones the details of their newest response.
+
+    Responses with a missing value are passed over. The table is a folder kept
+    from run to run (by default a new one), which starts as ``stored_users`` and
+    is replaced as a whole. It remembers which response each user came from, so
+    one that lands in a later run never undoes newer details, and running again
+    with the same responses changes nothing. Emails compare exactly.
+    """
+    work = run_dir(spark, "upsert")
+    table = table or f"{work}/users"
+    payloads = read_table(spark, folder, "user_payloads").select("response_id", "requested_at", "body").distinct()
+    parsed = parse_payloads(payloads, "body").where("is_json")
+    responses = parsed.select(*flatten_record(first_record("records")), "requested_at", "response_id").dropna()
+    users = current_rows(spark, table)
+    if users is None:
+        users = read_table(spark, folder, "stored_users").select(*USER_COLUMNS)
+    replace_rows(newest_details(users.unionByName(responses, allowMissingColumns=True)), table)
+    return current_rows(spark, table).select(*USER_COLUMNS)
+
+
 def unify_countries(users: DataFrame, aliases: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``users`` with the canonical country of ``aliases`` (spelling, country), and the spellings that have none.
 
@@ -460,3 +489,11 @@ users AS (
 SELECT firstname, lastname, COALESCE(a.country, u.country) AS country, username, password, email
 FROM users u LEFT JOIN (SELECT DISTINCT spelling, country FROM country_aliases) a ON u.country = a.spelling
 """
+
+UPSERT_USERS_SQL = CHECKED_USERS_CTE + """, usable AS (
+  SELECT firstname, lastname, country, username, password, email, requested_at, response_id
+  FROM checked JOIN (SELECT DISTINCT response_id, requested_at FROM user_payloads) USING (response_id) WHERE len(null_columns) = 0)
+SELECT firstname, lastname, country, username, password, email FROM (
+  SELECT * FROM usable UNION ALL SELECT firstname, lastname, country, username, password, email, NULL, NULL FROM stored_users)
+QUALIFY row_number() OVER (PARTITION BY email ORDER BY requested_at DESC NULLS LAST, response_id DESC NULLS LAST) = 1
+"""

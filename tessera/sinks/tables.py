@@ -13,6 +13,7 @@ written; one writer per table is assumed.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -134,3 +135,25 @@ def append_table(
         raise AppendRejected(counts)
     write_target(batch.select(*[F.col(c).alias(names.get(c.lower(), c)) for c in batch.columns]), target, "append")
     return counts["rows"]
+
+
+def replace_rows(df: DataFrame, table: str) -> None:
+    """Give the lasting table in folder ``table`` the rows of ``df``, all of them or, if anything fails, none.
+
+    The rows are written beside those in use. A list of versions, which grows by
+    one small file at the very end, then names them as the current ones. ``df``
+    may read the table itself. Earlier versions stay; one writer at a time is assumed.
+    """
+    spark, versions = df.sparkSession, f"{table}/versions"
+    last = spark.read.parquet(versions).agg(F.max("version")).first()[0] if table_exists(spark, versions) else 0
+    rows = f"rows-{uuid.uuid4().hex}"
+    df.write.parquet(f"{table}/{rows}")
+    spark.createDataFrame([(last + 1, rows)], "version bigint, rows string").coalesce(1).write.mode("append").parquet(versions)
+
+
+def current_rows(spark: SparkSession, table: str) -> DataFrame | None:
+    """The rows that ``replace_rows`` gave the table last; None if it has none yet."""
+    versions = f"{table}/versions"
+    if not table_exists(spark, versions):
+        return None
+    return spark.read.parquet(f"{table}/{spark.read.parquet(versions).agg(F.max_by('rows', 'version')).first()[0]}")
