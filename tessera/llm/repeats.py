@@ -27,6 +27,7 @@ from tessera.session import materialize, read_table, run_dir
 
 _GRAM = 20
 _SLICE = 1 << 20
+_ROWS = 1000
 _LOW = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)
 
@@ -118,13 +119,10 @@ def _shared_anchors(texts: DataFrame, passage: int, bins: int) -> DataFrame:
         hashes = np.concatenate([hashes[order], column("hashes", "uint32", True)])
         docs = np.concatenate([docs[order], column("docs", "int64", True)])
         keys = np.concatenate([keys[order], column("keys", "int64", True)])
-        order = np.lexsort((keys, docs))
-        starts = np.flatnonzero(_runs(docs[order], keys[order]))
-        parts = np.split(hashes[order], starts[1:]) if len(starts) else []
-        return pd.DataFrame({"doc": docs[order][starts], "key": keys[order][starts], "hashes": [x.tobytes() for x in parts]})
+        return pd.DataFrame({"doc": docs, "key": keys, "hash": hashes.view("int32")})
 
-    shared = texts.mapInPandas(gather, schema).groupBy("bin").applyInPandas(compare, "doc bigint, key bigint, hashes binary")
-    return shared.groupBy("doc", "key").agg(F.collect_list("hashes").alias("hashes"))
+    shared = texts.mapInPandas(gather, schema).groupBy("bin").applyInPandas(compare, "doc bigint, key bigint, hash int")
+    return shared.groupBy("doc", "key").agg(F.collect_list("hash").alias("hashes"))
 
 
 def _cuttings(texts: DataFrame, shared: DataFrame, passage: int) -> DataFrame:
@@ -132,13 +130,18 @@ def _cuttings(texts: DataFrame, shared: DataFrame, passage: int) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, key, packed, hashes in zip(batch["doc"], batch["key"], batch["packed"], batch["hashes"]):
-                text = zstandard.decompress(packed)
-                found = anchors(text, passage)
-                wanted = np.frombuffer(b"".join(hashes), dtype="uint32")
-                starts, ends, places, marks = found[:, np.isin((found[3].view("uint64") >> _HALF).astype("uint32"), wanted)]
-                pieces = [text[a : b + passage] for a, b in zip(starts.tolist(), ends.tolist())]
-                yield pd.DataFrame({"doc": doc, "key": key, "start": starts, "place": places - starts, "anchor": marks, "bytes": pieces})
+            for at in range(0, len(batch), _ROWS):
+                rows, found, pieces = batch.iloc[at : at + _ROWS], [], []
+                for packed, hashes in zip(rows["packed"], rows["hashes"]):
+                    text = zstandard.decompress(packed)
+                    here = anchors(text, passage)
+                    here = here[:, np.isin((here[3] >> 32).astype("int32"), hashes)]
+                    found.append(here)
+                    pieces += [text[a : b + passage] for a, b in zip(here[0].tolist(), here[1].tolist())]
+                counts = [here.shape[1] for here in found]
+                starts, _, places, marks = np.concatenate(found, axis=1)
+                docs, keys = (np.repeat(rows[name].to_numpy("int64"), counts) for name in ("doc", "key"))
+                yield pd.DataFrame({"doc": docs, "key": keys, "start": starts, "place": places - starts, "anchor": marks, "bytes": pieces})
 
     schema = "doc bigint, key bigint, start bigint, place int, anchor bigint, bytes binary"
     return _packed(texts).join(shared, ["doc", "key"]).mapInPandas(cut, schema)
@@ -258,7 +261,7 @@ def without_repeats(docs: DataFrame, passage: int = 50, most: int = 200_000) ->
     copies = sizes.join(firsts, F.col("digest") == F.col("_digest")).where("doc > first")
     copied = copies.select("doc", "key", F.lit(0).cast("long").alias("begin"), F.col("size").cast("long").alias("stop"))
 
-    bins = max(spark.sparkContext.defaultParallelism, (sizes.agg(F.sum("size")).first()[0] or 0) >> 26)
+    bins = max(spark.sparkContext.defaultParallelism, (sizes.agg(F.sum("size")).first()[0] or 0) >> 24)
     named = texts.where("doc IS NOT NULL")
     cuttings = materialize(_cuttings(named, _shared_anchors(named, passage, bins), passage), f"{folder}/cuttings")
     held = materialize(_held_before(cuttings, passage, most), f"{folder}/held").withColumnsRenamed({"anchor": "_anchor", "piece": "_piece"})
