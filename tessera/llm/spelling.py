@@ -136,14 +136,15 @@ def _filters(words: DataFrame, blocks: dict[int, int]) -> dict[int, np.ndarray]:
                     yield pd.DataFrame({"length": letters.shape[1], "block": at, "bits": bits.view("int64")})
 
     marks = words.select("word").mapInPandas(mark, "length int, block bigint, bits bigint")
-    found = marks.groupBy("length", "block").agg(F.bit_or("bits").alias("bits")).toPandas()
+    found = marks.groupBy("length", "block").agg(F.bit_or("bits").alias("bits")).toArrow()
+    lengths, places, bits = (found[name].to_numpy() for name in ("length", "block", "bits"))
     filters = {length: np.zeros(size, dtype="uint64") for length, size in blocks.items()}
-    for length, part in found.groupby("length"):
-        filters[length][part["block"].to_numpy()] = part["bits"].to_numpy().view("uint64")
+    for length, bloom in filters.items():
+        bloom[places[lengths == length]] = bits[lengths == length].view("uint64")
     return filters
 
 
-def near_words(words: DataFrame, filter_bytes: int = 64 << 20) -> DataFrame:
+def near_words(words: DataFrame, filter_bytes: int = 32 << 20) -> DataFrame:
     """Links (word, near) in both directions between words that differ in one character inserted, deleted or replaced.
 
     ``words`` has different words in column ``word``. It is read several times,
@@ -181,7 +182,7 @@ def near_words(words: DataFrame, filter_bytes: int = 64 << 20) -> DataFrame:
     return links.unionByName(links.select(F.col("near").alias("word"), F.col("word").alias("near")))
 
 
-def spelling_forms(words: DataFrame, ratio: int = 10, filter_bytes: int = 64 << 20) -> DataFrame:
+def spelling_forms(words: DataFrame, ratio: int = 10, filter_bytes: int = 32 << 20) -> DataFrame:
     """Per row of ``words`` (word, n, all words different): its usual spelling and the root of its group.
 
     ``form`` is the most frequent word one edit away (the first in code-point
