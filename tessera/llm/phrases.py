@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -28,8 +29,9 @@ from tessera.session import materialize, read_table, run_dir
 
 _EDGE = b"\xff"  # occurs in no UTF-8 text
 _PLAIN = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", _EDGE * 10 + b" ")
-_BYTES = 4 << 20
-_HELD = 1_000_000
+_BYTES = 1 << 20
+_ROWS = 500
+_HELD = 400_000
 
 
 class WordNumbers(dict):
@@ -37,15 +39,14 @@ class WordNumbers(dict):
 
     def __init__(self):
         super().__init__({_EDGE: 0})
-        self.hashes, self.words = array("Q", [0]), [""]
+        self.hashes = array("Q", [0])
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self.words)
-        self.words.append(word.decode("utf-8", "replace"))
+        self[word] = number = len(self)
         self.hashes.append(xxhash.xxh3_64_intdigest(word))
         return number
 
-    def blocks(self, texts: Iterator[str | None], longest: int) -> Iterator[np.ndarray]:
+    def blocks(self, texts: list[str | None], longest: int) -> Iterator[np.ndarray]:
         """Word numbers of all texts in blocks of bounded size; each repeats the last ``longest - 1`` of the one before."""
         whole = _EDGE.join((t or "").encode("utf-8", "replace") for t in texts).lower().translate(_PLAIN)
         whole = whole.replace(_EDGE, b" " + _EDGE + b" ") + (b" " + _EDGE) * longest
@@ -60,58 +61,62 @@ class WordNumbers(dict):
                 yield numbers
 
     def buckets(self, numbers: np.ndarray, lang: str, longest: int, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For phrases of 2, 3, ... words from each window's start: their buckets, and whether they stay in one piece."""
+        """For phrases of 1, 2, ... words from each window's start: their buckets, and whether they stay in one piece."""
         count = len(numbers) - longest + 1
         hashes = np.frombuffer(self.hashes, dtype="uint64")[numbers]
-        phrase, whole = hashes[:count] ^ np.uint64(xxhash.xxh3_64_intdigest(lang)), numbers[:count] > 0
-        for k in range(1, longest):
+        phrase, whole = np.full(count, xxhash.xxh3_64_intdigest(lang), dtype="uint64"), np.ones(count, dtype=bool)
+        for k in range(longest):
             phrase = (phrase ^ (phrase >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93) + hashes[k : k + count]
             whole = whole & (numbers[k : k + count] > 0)
             yield ((phrase * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).view("int64"), whole
 
 
-def _languages(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, pd.Series]]:
+def _languages(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, list[str | None]]]:
     for batch in batches:
         for lang, rows in batch.groupby("lang"):
-            yield lang, rows["text"]
+            for at in range(0, len(rows), _ROWS):
+                yield lang, rows["text"].iloc[at : at + _ROWS].tolist()
 
 
 def _frequent_buckets(docs: DataFrame, longest: int, min_count: int, size: int) -> bytes:
     """One bit for each phrase length and bucket: whether its phrases occur ``min_count`` times together."""
+    kind = np.min_scalar_type(2 * min_count)  # holds the sum of two tables that stop at ``min_count``
 
     def pack(counts: np.ndarray) -> bytes:
-        return zstandard.compress(np.minimum(counts, min_count).astype("uint32").tobytes(), 1)
+        return zstandard.compress(np.minimum(counts, min_count, out=counts).tobytes(), 1)
 
     def unpack(packed: bytes) -> np.ndarray:
-        return np.frombuffer(zstandard.decompress(packed), dtype="uint32").reshape(longest - 1, size)
+        return np.frombuffer(zstandard.decompress(packed), dtype=kind).reshape(longest, size)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, counts = WordNumbers(), np.zeros((longest - 1, size), dtype="uint32")
+        known, counts = WordNumbers(), np.zeros((longest, size), dtype=kind)
         for lang, texts in _languages(batches):
             for numbers in known.blocks(texts, longest):
                 for row, (buckets, whole) in zip(counts, known.buckets(numbers, lang, longest, size)):
-                    row += np.bincount(buckets[whole], minlength=size).astype("uint32")
-            np.minimum(counts, min_count, out=counts)
+                    more = np.bincount(buckets[whole], minlength=size)
+                    row += np.minimum(more, min_count, out=more).astype(kind)
+                    np.minimum(row, min_count, out=row)
             if len(known) > _HELD:
                 known = WordNumbers()
         yield pd.DataFrame({"counts": [pack(counts)]})
 
     tables = docs.mapInPandas(count, "counts binary").rdd.map(lambda row: bytes(row["counts"]))
-    total = tables.treeReduce(lambda a, b: pack(unpack(a) + unpack(b))) if not docs.isEmpty() else pack(np.zeros(1))
-    return zstandard.compress(np.packbits(np.frombuffer(zstandard.decompress(total), dtype="uint32") >= min_count).tobytes())
+    total = tables.treeReduce(lambda a, b: pack(unpack(a) + unpack(b))) if not docs.isEmpty() else pack(np.zeros(1, dtype=kind))
+    return zstandard.compress(np.packbits(np.frombuffer(zstandard.decompress(total), dtype=kind) >= min_count).tobytes())
 
 
 def _counted_windows(docs: DataFrame, longest: int, size: int, frequent: bytes) -> DataFrame:
-    """(lang, w1, w2, ..., n): counts of the windows, once or more for each; shorter windows end in empty words."""
+    """(lang, w1, w2, ..., n): counts of the windows, in one row or more for each; shorter windows end in empty words."""
     names = [f"w{i + 1}" for i in range(longest)]
     packed = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = np.unpackbits(np.frombuffer(zstandard.decompress(packed.value), dtype="uint8")).astype(bool).reshape(longest - 1, size)
+        bits = np.unpackbits(np.frombuffer(zstandard.decompress(packed.value), dtype="uint8"), count=longest * size)
+        bits = bits.astype(bool).reshape(longest, size)
         known, held, langs = WordNumbers(), None, []
 
         def told() -> pd.DataFrame:
-            words = np.array(known.words, dtype=object)
+            words = np.array(["", *(word.decode("utf-8", "replace") for word in islice(known, 1, None))], dtype=object)
             columns = {name: words[held[name].to_numpy()] for name in names}
             return pd.DataFrame({"lang": np.array(langs, dtype=object)[held["lang"].to_numpy()], **columns, "n": held["n_sum"].to_numpy()})
 
@@ -120,19 +125,23 @@ def _counted_windows(docs: DataFrame, longest: int, size: int, frequent: bytes)
                 langs.append(lang)
             for numbers in known.blocks(texts, longest):
                 count = len(numbers) - longest + 1
-                columns, reached = [numbers[:count]], numbers[:count] > 0
-                for k, (buckets, whole) in enumerate(known.buckets(numbers, lang, longest, size), 1):
-                    reached = reached & whole & bits[k - 1][buckets]
+                columns, reached = [], numbers[:count] > 0
+                for k, (buckets, whole) in enumerate(known.buckets(numbers, lang, longest, size)):
+                    reached = reached & whole & bits[k][buckets]
                     columns.append(np.where(reached, numbers[k : k + count], 0))
-                begun = columns[0] > 0
+                begun = numbers[:count] > 0  # rare words are counted too, as windows without words
                 found = pa.table({name: column[begun] for name, column in zip(names, columns)})
                 found = found.append_column("lang", pa.array(np.full(len(found), langs.index(lang), dtype="int32")))
                 found = found.append_column("n", pa.array(np.ones(len(found), dtype="int64")))
                 tables = [found] if held is None else [found, held.rename_columns({"n_sum": "n"}).select(found.column_names)]
                 held = pa.concat_tables(tables).group_by(["lang", *names], use_threads=False).aggregate([("n", "sum")])
-                if len(held) > _HELD or len(known) > _HELD:
+                if len(held) > _HELD:
                     yield told()
-                    known, held = WordNumbers(), None
+                    held = None
+            if len(known) > _HELD:
+                if held is not None:
+                    yield told()
+                known, held = WordNumbers(), None
         if held is not None:
             yield told()
 
