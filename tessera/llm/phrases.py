@@ -13,6 +13,7 @@ several phrases only make windows longer than needed; the counts stay exact.
 
 from __future__ import annotations
 
+import math
 from array import array
 from collections.abc import Iterator
 from itertools import islice
@@ -20,6 +21,7 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -101,12 +103,18 @@ def _frequent_buckets(docs: DataFrame, longest: int, min_count: int, size: int)
         yield pd.DataFrame({"counts": [pack(counts)]})
 
     tables = docs.mapInPandas(count, "counts binary").rdd.map(lambda row: bytes(row["counts"]))
-    total = tables.treeReduce(lambda a, b: pack(unpack(a) + unpack(b))) if not docs.isEmpty() else pack(np.zeros(1, dtype=kind))
+    # Every level adds up about eight tables, so the driver gets a handful however many tasks there are.
+    levels = max(2, math.ceil(math.log(max(tables.getNumPartitions(), 1), 8)))
+    total = tables.treeReduce(lambda a, b: pack(unpack(a) + unpack(b)), levels) if not docs.isEmpty() else pack(np.zeros(1, dtype=kind))
     return zstandard.compress(np.packbits(np.frombuffer(zstandard.decompress(total), dtype=kind) >= min_count).tobytes())
 
 
 def _counted_windows(docs: DataFrame, longest: int, size: int, frequent: bytes) -> DataFrame:
-    """(lang, w1, w2, ..., n): counts of the windows, in one row or more for each; shorter windows end in empty words."""
+    """(lang, window, n): counts of the windows, in one row or more for each.
+
+    A window is one string of ``longest`` words with single spaces between them,
+    which moves in fewer bytes than as many columns; shorter ones end in empty words.
+    """
     names = [f"w{i + 1}" for i in range(longest)]
     packed = docs.sparkSession.sparkContext.broadcast(frequent)
 
@@ -116,9 +124,12 @@ def _counted_windows(docs: DataFrame, longest: int, size: int, frequent: bytes)
         known, held, langs = WordNumbers(), None, []
 
         def told() -> pd.DataFrame:
-            words = np.array(["", *(word.decode("utf-8", "replace") for word in islice(known, 1, None))], dtype=object)
-            columns = {name: words[held[name].to_numpy()] for name in names}
-            return pd.DataFrame({"lang": np.array(langs, dtype=object)[held["lang"].to_numpy()], **columns, "n": held["n_sum"].to_numpy()})
+            words = pa.array(["", *(word.decode("utf-8", "replace") for word in islice(known, 1, None))], type=pa.large_string())
+            near = held.sort_by([(name, "ascending") for name in names])  # windows that begin alike compress well together
+            window = pc.binary_join_element_wise(*(words.take(near[name]) for name in names), pa.scalar(" ", pa.large_string()))
+            return pd.DataFrame(
+                {"lang": np.array(langs, dtype=object)[near["lang"].to_numpy()], "window": window.to_pandas(), "n": near["n_sum"].to_numpy()}
+            )
 
         for lang, texts in _languages(batches):
             if lang not in langs:
@@ -145,7 +156,7 @@ def _counted_windows(docs: DataFrame, longest: int, size: int, frequent: bytes)
         if held is not None:
             yield told()
 
-    return docs.mapInPandas(count, f"lang string, {', '.join(f'{name} string' for name in names)}, n bigint")
+    return docs.mapInPandas(count, "lang string, window string, n bigint")
 
 
 def phrase_counts(docs: DataFrame, longest: int = 5, min_count: int = 100, buckets: int = 1 << 22) -> DataFrame:
@@ -158,8 +169,10 @@ def phrase_counts(docs: DataFrame, longest: int = 5, min_count: int = 100, bucke
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     names = [f"w{i + 1}" for i in range(longest)]
     frequent = _frequent_buckets(texts, longest, min_count, buckets)
-    windows = _counted_windows(texts, longest, buckets, frequent).groupBy("lang", *names).agg(F.sum("n").alias("n"))
-    sums = windows.rollup("lang", *names).agg(F.sum("n").alias("f"))
+    windows = _counted_windows(texts, longest, buckets, frequent).groupBy("lang", "window").agg(F.sum("n").alias("n"))
+    split = F.split("window", " ")
+    columns = windows.select("lang", *(split[i].alias(name) for i, name in enumerate(names)), "n")
+    sums = columns.rollup("lang", *names).agg(F.sum("n").alias("f"))
     words = F.array_compact(F.array(*names))  # columns that are summed over are null
     whole = (F.size("words") == 0) | ((F.element_at("words", -1) != "") & (F.col("f") >= min_count))
     return sums.where("lang IS NOT NULL").select("lang", words.alias("words"), "f").where(whole)
