@@ -156,7 +156,8 @@ def mix(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), most: float = 3.0)
     A null text has no words, a null source is a source of its own, rows that
     share an id and length are taken alike, and an empty table stays empty.
     """
-    plan = plan_mixture(docs.select("doc_id", "source", word_count().alias("size")), weights, most)
+    sizes = materialize(docs.select("doc_id", "source", word_count().alias("size")), run_dir(docs.sparkSession, "sizes"))
+    plan = plan_mixture(sizes, weights, most)
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")
     sized = docs.select("doc_id", "source", word_count().alias("size"), row)
     return with_copies(sized, plan).where("copies > 0").select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
