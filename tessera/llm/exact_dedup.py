@@ -23,6 +23,9 @@ _STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Each state partition would otherwise reserve several megabytes of disk for its logs.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # All state partitions of an executor share this memory; without a limit, each would have its own.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
 }
 
 
