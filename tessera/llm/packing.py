@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from tessera.session import read_table, run_dir
 
 _ROWS = 500
-_REMEMBERED = 1_200_000
+_REMEMBERED = 600_000
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
 
