@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from tessera.sinks.tables import table_exists
-from tessera.streaming.common import file_stream, run_available
+from tessera.streaming.common import file_stream, run_available, state_on_disk
 
 
 def count_new_answers(
@@ -39,7 +39,8 @@ def count_new_answers(
         batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(publish)
-    return run_available(writer, checkpoint, every=every)
+    with state_on_disk(spark):
+        return run_available(writer, checkpoint, every=every)
 
 
 def _snapshots(sink: str) -> str:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -30,6 +31,33 @@ def file_stream(
     return reader.parquet(source)
 
 
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # The state partitions of an executor share this memory; otherwise each has its own, however many there are.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    # Reserving log space for each state partition would take megabytes of disk for a few keys.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their keys in RocksDB, so state may outgrow the executors' memory.
+
+    Settings that the session already has win. A stream with a checkpoint goes
+    on with the kind of state it began with.
+    """
+    missing = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, _STATE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
 def run_available(
     writer: DataStreamWriter, checkpoint: str, path: str | None = None, every: str | None = None
 ) -> StreamingQuery | None:

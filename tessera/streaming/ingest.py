@@ -1,40 +1,33 @@
 """Load newly landed user-API responses: parse, flatten and stage each response once.
 
-Each micro-batch keeps the responses whose ``response_id`` the table has not
-seen yet, so a response that lands again (a copy), however late, is never
-loaded twice, and nothing is dropped for arriving out of order. Batches are
-written to their own ``batch_id=<n>`` folder, replaced if the batch is
-replayed after a failure; the check against earlier rows skips that folder,
-so a replay writes the same rows again.
+The stream remembers the id of every response it has loaded, without expiry, so
+one that lands again is never loaded twice, however late, and nothing is dropped
+for arriving out of order. The ids lie in keyed state on disk: a micro-batch looks
+up its own ids only, and its cost does not grow with the table. Batches are written
+to their own ``batch_id=<n>`` folder, replaced if the batch is replayed after a
+failure; the replay starts from the ids known before it and writes the same
+responses again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.payloads import first_record, flatten_record, parse_payloads
-from tessera.sinks.tables import table_exists
-from tessera.streaming.common import file_stream, run_available
+from tessera.streaming.common import file_stream, run_available, state_on_disk
 
 BATCH_COLUMN = "batch_id"
 
 
 def flatten_responses(payloads: DataFrame) -> DataFrame:
-    """``response_id`` and the six user columns of the first record of each JSON response."""
-    parsed = parse_payloads(payloads.select("response_id", "body").distinct(), "body").where("is_json")
-    return parsed.select("response_id", *flatten_record(first_record("records")))
+    """``response_id`` and the six user columns of the first record, once per response with a JSON object.
 
-
-def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sink: str) -> None:
-    """Write the responses of one micro-batch that earlier batches did not load."""
-    fresh = batch.select("response_id", "body").distinct()
-    if table_exists(spark, sink):
-        seen = spark.read.parquet(sink).where(F.col(BATCH_COLUMN) != batch_id).select("response_id")
-        fresh = fresh.join(seen, "response_id", "left_anti")
-    flatten_responses(fresh).write.mode("overwrite").parquet(f"{sink}/{BATCH_COLUMN}={batch_id}")
+    A response that could not be read is not remembered, so it is loaded if it lands again whole.
+    """
+    parsed = parse_payloads(payloads.select("response_id", "body"), "body").where("is_json")
+    return parsed.select("response_id", *flatten_record(first_record("records"))).dropDuplicates(["response_id"])
 
 
 def ingest_new_responses(
@@ -49,8 +42,13 @@ def ingest_new_responses(
 ) -> StreamingQuery | None:
     """Flatten the responses that landed since the last run and add them to the Parquet table ``sink``."""
     payloads = file_stream(spark, source, pattern, schema, max_files_per_trigger)
-    writer = payloads.writeStream.foreachBatch(lambda batch, batch_id: load_batch(spark, batch, batch_id, sink))
-    return run_available(writer, checkpoint, every=every)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{sink}/{BATCH_COLUMN}={batch_id}")
+
+    writer = flatten_responses(payloads).writeStream.foreachBatch(load)
+    with state_on_disk(spark):
+        return run_available(writer, checkpoint, every=every)
 
 
 def loaded_users(spark: SparkSession, sink: str) -> DataFrame:

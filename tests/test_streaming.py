@@ -5,8 +5,10 @@ Payload bodies and emails are made up for the test.
 
 import datetime as dt
 import json
+import os
 
 from tessera.streaming.answers import count_new_answers, current_answer_counts
+from tessera.streaming.common import state_on_disk
 from tessera.streaming.ingest import ingest_new_responses, loaded_users
 from tessera.streaming.routing import route_new_runs
 
@@ -50,6 +52,27 @@ def test_user_ingest_keeps_out_of_order_and_skips_late_copies(spark, scratch):
     assert rows == [(1, "a@example.com"), (2, "old@example.com")]
 
 
+def test_response_that_was_cut_off_is_loaded_when_it_lands_whole(spark, scratch):
+    """Also when a batch is replayed after it was written but not yet recorded as done."""
+    src, sink, ckpt = f"{scratch}/src", f"{scratch}/users", f"{scratch}/ckpt"
+    for rows in ([_payload(1, 1, "{cut"), _payload(2, 1, _body("b@example.com"))], [_payload(1, 2, _body("a@example.com")), _payload(2, 2, _body("b@example.com"))]):
+        spark.createDataFrame(rows, PAYLOADS).coalesce(1).write.mode("append").parquet(src)
+        ingest_new_responses(spark, src, sink, ckpt)
+    expected = [(1, "a@example.com"), (2, "b@example.com")]
+    assert sorted((r.response_id, r.email) for r in loaded_users(spark, sink).collect()) == expected
+    for name in ("1", ".1.crc"):
+        os.remove(f"{ckpt}/commits/{name}")
+    ingest_new_responses(spark, src, sink, ckpt)
+    assert sorted((r.response_id, r.email) for r in loaded_users(spark, sink).collect()) == expected
+
+
+def test_session_settings_are_left_as_they_were(spark, scratch):
+    name = "spark.sql.streaming.stateStore.providerClass"
+    with state_on_disk(spark):
+        assert spark.conf.get(name).endswith("RocksDBStateStoreProvider")
+    assert spark.conf.get(name, None) is None
+
+
 def test_answer_counts_survive_restarts(spark, scratch):
     src, sink, ckpt = f"{scratch}/src", f"{scratch}/counts", f"{scratch}/ckpt"
     schema = "Id bigint, ParentId bigint"
