@@ -76,7 +76,9 @@ JOBS: dict[str, Job] = {
     "unanswered_rate_by_month": backlog.unanswered_rate_by_month,
     "best_answer_per_question": backlog.best_answer_per_question,
     "open_questions_by_month": backlog.open_questions_by_month,
+    "answer_waiting_curve": backlog.answer_waiting_curve,
     "author_influence": community.author_influence,
+    "author_retention": community.author_retention,
     "related_answered_questions": community.related_answered_questions,
     "question_change_log": changes.question_change_log,
     "corpus_drift_by_source": deliveries.corpus_drift_by_source,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.cleaning import clean_questions
+from tessera.functions.cleaning import clean_answers, clean_questions
 from tessera.operators.joins import child_keys
 from tessera.plans.qa import DATE_SQL
 from tessera.session import read_table
@@ -75,6 +75,43 @@ def open_questions_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return months.select(F.col("each").alias("month"), in_month("asked"), in_month("closed"), "open_at_end")
 
 
+def waiting_curve(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """Share of questions still without an answer after each number of days, also counting those that still wait.
+
+    The median of answered questions alone flatters a site that leaves many
+    open. Here an unanswered question counts for the days it has been seen
+    waiting (a Kaplan-Meier estimate). The last day seen is the one on which
+    the newest question was asked; what is dated later has not happened yet.
+
+    Takes cleaned posts. Per day with an event: questions still waiting before
+    it, those answered on it, those last seen waiting then, and the share of
+    all questions that wait longer. An answer dated before its question counts
+    for day 0. Left out are questions without a date, and those whose answers
+    all lack one, because how long they waited is unknown.
+    """
+    asked = questions.groupBy("Id").agg(F.min("CreationDate").alias("asked")).where("asked IS NOT NULL")
+    first = answers.where("ParentId IS NOT NULL").groupBy("ParentId").agg(F.min("CreationDate").alias("answered"))
+    last = asked.agg(F.max("asked").alias("last"))  # one row
+    known = asked.join(first, F.col("Id") == F.col("ParentId"), "left").where("ParentId IS NULL OR answered IS NOT NULL")
+    seen = known.join(F.broadcast(last)).withColumn("in_time", F.coalesce(F.col("answered") <= F.col("last"), F.lit(False)))
+    until = F.when(F.col("in_time"), F.greatest("answered", "asked")).otherwise(F.col("last"))
+    per_day = seen.groupBy(F.datediff(until, "asked").alias("days")).agg(
+        F.count_if("in_time").alias("answered"), F.count_if(~F.col("in_time")).alias("still_waiting")
+    )
+    # One row per number of days is left, so the windows are small whatever the number of questions.
+    later, earlier = Window.orderBy(F.desc("days")), Window.orderBy("days")
+    counted = per_day.withColumn("waiting_before", F.sum(F.col("answered") + F.col("still_waiting")).over(later))
+    stays = F.col("waiting_before") - F.col("answered")
+    # Only the last day can answer everyone who waits; the logarithm is null there.
+    share = F.when(stays == 0, 0.0).otherwise(F.exp(F.sum(F.ln(stays / F.col("waiting_before"))).over(earlier)))
+    return counted.select("days", "waiting_before", "answered", "still_waiting", share.alias("waiting_share"))
+
+
+def answer_waiting_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How long the questions of ``folder`` wait for their first answer; see ``waiting_curve``."""
+    return waiting_curve(clean_questions(read_table(spark, folder, "questions")), clean_answers(read_table(spark, folder, "answers")))
+
+
 # Reference SQL (DuckDB) for these jobs.
 
 UNANSWERED_RATE_BY_MONTH_SQL = f"""
@@ -104,3 +141,15 @@ SELECT month, CAST((SELECT count(*) FROM q WHERE date_trunc('month', created) =
                AND (closed IS NULL OR closed >= month + INTERVAL 1 MONTH)) AS BIGINT) AS open_at_end
 FROM months
 """
+
+ANSWER_WAITING_CURVE_SQL = f"""
+WITH q AS (SELECT Id, min({DATE_SQL.format(c='CreationDate')}) AS asked FROM questions GROUP BY Id HAVING asked IS NOT NULL),
+a AS (SELECT ParentId, min({DATE_SQL.format(c='CreationDate')}) AS answered FROM answers WHERE ParentId IS NOT NULL GROUP BY ParentId),
+e AS (SELECT max(asked) AS last FROM q),
+w AS (SELECT coalesce(answered <= last, false) AS done,
+             CAST(CASE WHEN answered <= last THEN greatest(answered - asked, 0) ELSE last - asked END AS INTEGER) AS days
+      FROM q LEFT JOIN a ON Id = ParentId CROSS JOIN e WHERE ParentId IS NULL OR answered IS NOT NULL),
+d AS (SELECT days, count(*) FILTER (WHERE done) AS answered, count(*) FILTER (WHERE NOT done) AS still_waiting FROM w GROUP BY days),
+r AS (SELECT *, (SELECT count(*) FROM w WHERE w.days >= d.days) AS waiting_before FROM d)
+SELECT days, waiting_before, answered, still_waiting, product(1 - answered / waiting_before) OVER (ORDER BY days) AS waiting_share FROM r
+"""

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.cleaning import clean_answers, clean_questions
 from tessera.operators.joins import child_keys
+from tessera.plans.qa import CLEAN_ANSWERS_SQL as _ANSWERS_SQL
+from tessera.plans.qa import CLEAN_QUESTIONS_SQL as _QUESTIONS_SQL
 from tessera.session import materialize, read_table, run_dir
 
 DAMPING = 0.85
@@ -147,6 +149,26 @@ def related_answered_questions(spark: SparkSession, folder: str) -> DataFrame:
     return most_similar(titles.join(answered, on, "left_anti"), titles.join(answered, on, "left_semi"))
 
 
+def author_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many authors who first posted in a month still post any number of months later.
+
+    One row per first month and number of months after it in which someone
+    came back: the authors who asked or answered then, all who began in that
+    month, and their share. Posts without a readable author or date are left out.
+    """
+    posts = [clean(read_table(spark, folder, name)).select("OwnerUserId", F.trunc("CreationDate", "month").alias("month"))
+             for name, clean in (("questions", clean_questions), ("answers", clean_answers))]
+    # An author has one value per calendar month at most, however much they write.
+    authors = posts[0].unionByName(posts[1]).dropna().groupBy("OwnerUserId").agg(F.collect_set("month").alias("months"))
+    began = F.array_min("months")
+    active = authors.select(began.alias("first_month"), F.explode("months").alias("month"))
+    after = F.months_between("month", "first_month").cast("int").alias("months_after")
+    counts = active.groupBy("first_month", after).agg(F.count(F.lit(1)).alias("authors"))
+    # In the first month itself everyone was active.
+    counts = counts.withColumn("began", F.max("authors").over(Window.partitionBy("first_month")))
+    return counts.withColumn("share", F.col("authors") / F.col("began"))
+
+
 # Reference SQL (DuckDB): every pair of questions compared.
 
 RELATED_ANSWERED_QUESTIONS_SQL = r"""
@@ -161,3 +183,15 @@ FROM pairs p JOIN totals x ON x.Id = p.Id JOIN totals y ON y.Id = related_id
 WHERE shared > 0 AND round(shared / (x.total + y.total - shared), 9) > 0
 QUALIFY row_number() OVER (PARTITION BY p.Id ORDER BY similarity DESC, related_id) = 1
 """
+
+AUTHOR_RETENTION_SQL = f"""
+WITH p AS (SELECT DISTINCT OwnerUserId AS author, date_trunc('month', CreationDate) AS month
+           FROM (SELECT OwnerUserId, CreationDate FROM ({_QUESTIONS_SQL}) UNION ALL SELECT OwnerUserId, CreationDate FROM ({_ANSWERS_SQL}))
+           WHERE OwnerUserId IS NOT NULL AND CreationDate IS NOT NULL),
+f AS (SELECT author, min(month) AS first FROM p GROUP BY author),
+b AS (SELECT first, count(*) AS began FROM f GROUP BY first)
+SELECT CAST(first AS DATE) AS first_month,
+       CAST(12 * (year(month) - year(first)) + month(month) - month(first) AS INTEGER) AS months_after, count(*) AS authors,
+       began, count(*) / began AS share
+FROM p JOIN f USING (author) JOIN b USING (first) GROUP BY 1, 2, began
+"""

@@ -67,3 +67,11 @@ def test_few_first_tries_still_find_the_best(spark, odd, tries):
     titles = community.weighted_titles(spark.read.parquet(f"{odd}/questions.parquet")).cache()
     asked, known = titles.where(F.col("Id") % 4 == 0), titles.where(F.col("Id") % 4 != 0)
     assert sorted(community.most_similar(asked, known, tries).collect()) == sorted(community.most_similar(asked, known, 5000).collect())
+
+
+def test_authors_who_come_back_are_counted_by_month(spark, scratch):
+    posts = lambda rows: spark.createDataFrame([(i, *r, None, 0, "", "", 1) for i, r in enumerate(rows)], "Id long, OwnerUserId string, CreationDate string, ClosedDate string, Score int, Title string, Body string, ParentId long")
+    posts([("1", "2020-01-31"), ("2", "2020-01-01"), ("NA", "2020-01-01"), ("3", "no date")]).write.parquet(f"{scratch}/questions.parquet")
+    posts([("1", "2020-02-01"), ("1", "2020-02-02"), (" 2", "2021-01-09"), ("3", "2020-02-29")]).write.parquet(f"{scratch}/answers.parquet")
+    rows = sorted((str(r["first_month"]), *r[1:]) for r in community.author_retention(spark, scratch).collect())
+    assert rows == [("2020-01-01", 0, 2, 2, 1.0), ("2020-01-01", 1, 1, 2, 0.5), ("2020-01-01", 12, 1, 2, 0.5), ("2020-02-01", 0, 1, 1, 1.0)]
