@@ -1,29 +1,22 @@
-"""Phrases whose words belong together, mined from counts of the longest word windows only.
+"""Phrases whose words belong together, counted exactly one length after the other.
 
-Every word starts one window: itself and the words that follow it in its piece of
-text, padded to a fixed number of columns. Windows are counted once, and a ROLLUP
-over their columns sums them to all shorter phrases, because a phrase occurs as
-often as windows begin with it. No phrase length is counted from the text again.
-
-A phrase can only be frequent if everything it begins with is. A first pass
-therefore counts hashed phrases in a table of fixed size, and windows end where
-their bucket shows that nothing longer can reach ``min_count``. Buckets shared by
-several phrases only make windows longer than needed; the counts stay exact.
+A phrase can only be frequent if the two phrases one word shorter inside it are.
+Frequent phrases of each length are therefore numbered, and a longer phrase is
+the pair of the numbers of its first and last words: one integer, whatever its
+length. Tasks report how often they met each pair, so what they pass on grows
+with the text and not with the number of frequent phrases times that of tasks.
 """
 
 from __future__ import annotations
 
-import math
-from array import array
 from collections.abc import Iterator
+from functools import reduce
 from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
-import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,18 +27,17 @@ _PLAIN = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", _EDGE * 10 + b" ")
 _BYTES = 1 << 20
 _ROWS = 500
 _HELD = 400_000
+_LAST = (1 << 32) - 1
 
 
 class WordNumbers(dict):
-    """A number for each word met, from 1; ``_EDGE``, which ends a piece, is 0. Hashes are the same in every task."""
+    """A number for each word met, from 1; ``_EDGE``, which ends a piece, is 0."""
 
     def __init__(self):
         super().__init__({_EDGE: 0})
-        self.hashes = array("Q", [0])
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self)
-        self.hashes.append(xxhash.xxh3_64_intdigest(word))
         return number
 
     def blocks(self, texts: list[str | None], longest: int) -> Iterator[np.ndarray]:
@@ -62,15 +54,12 @@ class WordNumbers(dict):
             if len(numbers) >= longest:
                 yield numbers
 
-    def buckets(self, numbers: np.ndarray, lang: str, longest: int, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For phrases of 1, 2, ... words from each window's start: their buckets, and whether they stay in one piece."""
-        count = len(numbers) - longest + 1
-        hashes = np.frombuffer(self.hashes, dtype="uint64")[numbers]
-        phrase, whole = np.full(count, xxhash.xxh3_64_intdigest(lang), dtype="uint64"), np.ones(count, dtype=bool)
-        for k in range(longest):
-            phrase = (phrase ^ (phrase >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93) + hashes[k : k + count]
-            whole = whole & (numbers[k : k + count] > 0)
-            yield ((phrase * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).view("int64"), whole
+
+class FrequentWords(WordNumbers):
+    """The given numbers of frequent words; all others are 0, as no frequent phrase holds them."""
+
+    def __missing__(self, word: bytes) -> int:
+        return 0
 
 
 def _languages(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, list[str | None]]]:
@@ -80,102 +69,128 @@ def _languages(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, list[str
                 yield lang, rows["text"].iloc[at : at + _ROWS].tolist()
 
 
-def _frequent_buckets(docs: DataFrame, longest: int, min_count: int, size: int) -> bytes:
-    """One bit for each phrase length and bucket: whether its phrases occur ``min_count`` times together."""
-    kind = np.min_scalar_type(2 * min_count)  # holds the sum of two tables that stop at ``min_count``
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """(lang, word, n): how often each word occurs in each language."""
 
-    def pack(counts: np.ndarray) -> bytes:
-        return zstandard.compress(np.minimum(counts, min_count, out=counts).tobytes(), 1)
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        met: dict[str, tuple[WordNumbers, np.ndarray]] = {}
 
-    def unpack(packed: bytes) -> np.ndarray:
-        return np.frombuffer(zstandard.decompress(packed), dtype=kind).reshape(longest, size)
+        def told(lang: str) -> pd.DataFrame:
+            known, counts = met.pop(lang)
+            return pd.DataFrame({"lang": lang, "word": [word.decode("utf-8", "replace") for word in islice(known, 1, None)], "n": counts[1:]})
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, counts = WordNumbers(), np.zeros((longest, size), dtype=kind)
         for lang, texts in _languages(batches):
-            for numbers in known.blocks(texts, longest):
-                for row, (buckets, whole) in zip(counts, known.buckets(numbers, lang, longest, size)):
-                    more = np.bincount(buckets[whole], minlength=size)
-                    row += np.minimum(more, min_count, out=more).astype(kind)
-                    np.minimum(row, min_count, out=row)
-            if len(known) > _HELD:
-                known = WordNumbers()
-        yield pd.DataFrame({"counts": [pack(counts)]})
-
-    tables = docs.mapInPandas(count, "counts binary").rdd.map(lambda row: bytes(row["counts"]))
-    # Every level adds up about eight tables, so the driver gets a handful however many tasks there are.
-    levels = max(2, math.ceil(math.log(max(tables.getNumPartitions(), 1), 8)))
-    total = tables.treeReduce(lambda a, b: pack(unpack(a) + unpack(b)), levels) if not docs.isEmpty() else pack(np.zeros(1, dtype=kind))
-    return zstandard.compress(np.packbits(np.frombuffer(zstandard.decompress(total), dtype=kind) >= min_count).tobytes())
-
-
-def _counted_windows(docs: DataFrame, longest: int, size: int, frequent: bytes) -> DataFrame:
-    """(lang, window, n): counts of the windows, in one row or more for each.
-
-    A window is one string of ``longest`` words with single spaces between them,
-    which moves in fewer bytes than as many columns; shorter ones end in empty words.
-    """
-    names = [f"w{i + 1}" for i in range(longest)]
-    packed = docs.sparkSession.sparkContext.broadcast(frequent)
+            known, counts = met.get(lang) or (WordNumbers(), np.zeros(1, dtype="int64"))
+            for numbers in known.blocks(texts, 1):
+                more = np.bincount(numbers, minlength=len(known))
+                more[: len(counts)] += counts
+                counts = more
+            met[lang] = known, counts
+            if sum(len(known) for known, _ in met.values()) > _HELD:
+                yield from map(told, list(met))
+        yield from map(told, list(met))
+
+    return docs.mapInPandas(count, "lang string, word string, n bigint").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+
+
+def _pairs(numbers: np.ndarray) -> np.ndarray:
+    """Each number with the one after it as one integer; 0 where either is 0."""
+    first, last = numbers[:-1], numbers[1:]
+    return np.where((first > 0) & (last > 0), first << 32 | last, 0)
+
+
+def _numbered(pairs: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """The place of each pair in the sorted array ``frequent``, from 1; 0 for others."""
+    numbers, some = np.zeros(len(pairs), dtype="int64"), np.flatnonzero(pairs)
+    at = np.minimum(np.searchsorted(frequent, pairs[some]), len(frequent) - 1)
+    numbers[some] = np.where(frequent[at] == pairs[some], at + 1, 0)
+    return numbers
+
+
+def _pair_counts(docs: DataFrame, words: Broadcast, shorter: list[Broadcast], held: int) -> DataFrame:
+    """(pair, n): occurrences of phrases one word longer than the last of ``shorter``, or of two words."""
+    length = len(shorter) + 2
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = np.unpackbits(np.frombuffer(zstandard.decompress(packed.value), dtype="uint8"), count=longest * size)
-        bits = bits.astype(bool).reshape(longest, size)
-        known, held, langs = WordNumbers(), None, []
-
-        def told() -> pd.DataFrame:
-            words = pa.array(["", *(word.decode("utf-8", "replace") for word in islice(known, 1, None))], type=pa.large_string())
-            near = held.sort_by([(name, "ascending") for name in names])  # windows that begin alike compress well together
-            window = pc.binary_join_element_wise(*(words.take(near[name]) for name in names), pa.scalar(" ", pa.large_string()))
-            return pd.DataFrame(
-                {"lang": np.array(langs, dtype=object)[near["lang"].to_numpy()], "window": window.to_pandas(), "n": near["n_sum"].to_numpy()}
-            )
+        known: dict[str, FrequentWords] = {}
+        for number, (lang, word) in enumerate(zip(*words.value), 1):
+            known.setdefault(lang, FrequentWords())[word.encode()] = number
+        frequent = [level.value for level in shorter]
+        counts, fresh, size = None, [], 0
+
+        def merged() -> pa.Table:
+            pairs = np.concatenate(fresh)
+            table = pa.table({"pair": pairs, "n": np.ones(len(pairs), dtype="int64")})
+            tables = [table] if counts is None else [counts, table]
+            return pa.concat_tables(tables).group_by("pair", use_threads=False).aggregate([("n", "sum")]).rename_columns(["pair", "n"])
 
         for lang, texts in _languages(batches):
-            if lang not in langs:
-                langs.append(lang)
-            for numbers in known.blocks(texts, longest):
-                count = len(numbers) - longest + 1
-                columns, reached = [], numbers[:count] > 0
-                for k, (buckets, whole) in enumerate(known.buckets(numbers, lang, longest, size)):
-                    reached = reached & whole & bits[k][buckets]
-                    columns.append(np.where(reached, numbers[k : k + count], 0))
-                begun = numbers[:count] > 0  # rare words are counted too, as windows without words
-                found = pa.table({name: column[begun] for name, column in zip(names, columns)})
-                found = found.append_column("lang", pa.array(np.full(len(found), langs.index(lang), dtype="int32")))
-                found = found.append_column("n", pa.array(np.ones(len(found), dtype="int64")))
-                tables = [found] if held is None else [found, held.rename_columns({"n_sum": "n"}).select(found.column_names)]
-                held = pa.concat_tables(tables).group_by(["lang", *names], use_threads=False).aggregate([("n", "sum")])
-                if len(held) > _HELD:
-                    yield told()
-                    held = None
-            if len(known) > _HELD:
-                if held is not None:
-                    yield told()
-                known, held = WordNumbers(), None
-        if held is not None:
-            yield told()
-
-    return docs.mapInPandas(count, "lang string, window string, n bigint")
-
-
-def phrase_counts(docs: DataFrame, longest: int = 5, min_count: int = 100, buckets: int = 1 << 22) -> DataFrame:
+            for numbers in known[lang].blocks(texts, length) if lang in known else ():
+                pairs = _pairs(reduce(lambda ids, level: _numbered(_pairs(ids), level), frequent, numbers.astype("int64")))
+                fresh.append(pairs[pairs > 0])
+                size += len(fresh[-1])
+                if size > held:
+                    counts, fresh, size = merged(), [], 0
+                    if len(counts) > held:
+                        yield counts.sort_by("pair").to_pandas()
+                        counts = None
+        if fresh:
+            counts = merged()
+        if counts is not None:
+            yield counts.sort_by("pair").to_pandas()
+
+    return docs.mapInPandas(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+
+
+def _spelled(counts: DataFrame, words: Broadcast, shorter: list[Broadcast]) -> DataFrame:
+    """(lang, words, f) of counted pairs of numbers."""
+
+    def last(numbers: np.ndarray, levels: list[np.ndarray]) -> np.ndarray:
+        return reduce(lambda ids, level: level[ids - 1] & _LAST, reversed(levels), numbers)
+
+    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        langs, names = (np.array(column, dtype=object) for column in words.value)
+        levels = [level.value for level in shorter]
+        for batch in batches:
+            pairs, parts = batch["pair"].to_numpy(), []
+            for n in range(len(levels), -1, -1):
+                parts.append(last(pairs & _LAST, levels[:n]))
+                first = pairs >> 32
+                pairs = levels[n - 1][first - 1] if n else first
+            ids = [first, *reversed(parts)]
+            phrases = [" ".join(phrase) for phrase in zip(*(names[i - 1] for i in ids))]
+            yield pd.DataFrame({"lang": langs[first - 1], "phrase": phrases, "f": batch["n"]})
+
+    return counts.mapInPandas(spell, "lang string, phrase string, f bigint").select("lang", F.split("phrase", " ").alias("words"), "f")
+
+
+def phrase_counts(docs: DataFrame, longest: int = 5, min_count: int = 100, held: int = 2_000_000) -> DataFrame:
     """(lang, words, f): every phrase of up to ``longest`` words with ``min_count`` or more occurrences in its language.
 
     A row with no words holds the number of all words of the language. A to Z
     are lowered; phrases do not cross ``. , ; : ! ?`` or line ends. Null
     languages count as ``und``, null texts have no words, and repeated rows count again.
+    A task passes its counts on when it has over ``held`` different phrases.
     """
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "phrase-counts")
+    share = spark.sparkContext.broadcast
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    names = [f"w{i + 1}" for i in range(longest)]
-    frequent = _frequent_buckets(texts, longest, min_count, buckets)
-    windows = _counted_windows(texts, longest, buckets, frequent).groupBy("lang", "window").agg(F.sum("n").alias("n"))
-    split = F.split("window", " ")
-    columns = windows.select("lang", *(split[i].alias(name) for i, name in enumerate(names)), "n")
-    sums = columns.rollup("lang", *names).agg(F.sum("n").alias("f"))
-    words = F.array_compact(F.array(*names))  # columns that are summed over are null
-    whole = (F.size("words") == 0) | ((F.element_at("words", -1) != "") & (F.col("f") >= min_count))
-    return sums.where("lang IS NOT NULL").select("lang", words.alias("words"), "f").where(whole)
+    counted = materialize(_word_counts(texts), f"{folder}/1")
+    frequent = counted.where(F.col("n") >= min_count)
+    total = counted.groupBy("lang").agg(F.sum("n").alias("f")).select("lang", F.array().cast("array<string>").alias("words"), "f")
+    found = total.unionByName(frequent.select("lang", F.array("word").alias("words"), F.col("n").alias("f")))
+    told = frequent.select("lang", "word").toArrow()
+    words, shorter = share((told["lang"].to_pylist(), told["word"].to_pylist())), []
+    some = len(told)
+    for length in range(2, longest + 1):
+        if not some:
+            break
+        counts = materialize(_pair_counts(texts, words, shorter, held).where(F.col("n") >= min_count), f"{folder}/{length}")
+        found = found.unionByName(_spelled(counts, words, list(shorter)))
+        pairs = np.sort(counts.select("pair").toArrow()["pair"].to_numpy())
+        shorter.append(share(pairs))
+        some = len(pairs)
+    return found
 
 
 def _score(a: Column, n: Column, left: Column, right: Column) -> Column:

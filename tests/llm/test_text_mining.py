@@ -87,7 +87,7 @@ def _collocations(texts, min_count, top):
 
 @pytest.mark.parametrize("buckets", [1 << 16, 3])
 def test_phrases_match_a_plain_count(spark, monkeypatch, buckets):
-    """Also where all phrases share a few buckets, so that no window ends early."""
+    """Also where tasks pass their counts on after a few phrases."""
     count = phrases.phrase_counts
     monkeypatch.setattr(phrases, "phrase_counts", lambda docs, longest, least: count(docs, longest, least, buckets))
     texts = [*_prose(5, 60), None, "", "One, TWO", "é é é é é é " * 40, *["same words here again"] * 9]
@@ -101,6 +101,17 @@ def test_languages_are_counted_apart(spark):
     assert phrases.collocations(docs.where("false")).collect() == []
 
 
+def test_longer_phrases_are_counted_only_where_both_ends_are_frequent(spark):
+    """Made-up texts: every pair of words is there, but only one of the phrases of three words can be frequent."""
+    share = spark.sparkContext.broadcast
+    words, docs = share((["en"] * 4, ["a", "b", "c", "d"])), _docs(spark, ["a b c d a c", "a b c", "x a b x c"])
+    pair = lambda first, last: first << 32 | last
+    pairs = {r["pair"]: r["n"] for r in phrases._pair_counts(docs, words, [], 100).collect()}
+    assert pairs == {pair(1, 2): 3, pair(2, 3): 2, pair(3, 4): 1, pair(4, 1): 1, pair(1, 3): 1}
+    frequent = share(np.array([pair(1, 2), pair(2, 3)]))
+    assert [tuple(r) for r in phrases._pair_counts(docs, words, [frequent], 100).collect()] == [(pair(1, 2), 2)]
+
+
 def test_blocks_of_a_long_text_join_up(monkeypatch):
     text = " ".join(_prose(7, 30))
     whole = [b.tolist() for b in phrases.WordNumbers().blocks([text], 5)]
