@@ -72,68 +72,99 @@ def author_influence(spark: SparkSession, folder: str) -> DataFrame:
 _WORDS = r"[\p{L}\p{M}\p{Nd}]+"
 
 
-def _weight(words: str | Column) -> Column:
-    """Total weight of an array of weighted words."""
-    return F.aggregate(words, F.lit(0.0), lambda total, w: total + w["weight"])
-
-
 def weighted_titles(questions: DataFrame) -> DataFrame:
-    """(Id, words, total): the different words of each question's titles, the rarest first, with their weights.
+    """(Id, words, weights, rest, total): numbers of the different words of each question's titles, the rarest first.
 
     A word's weight is the logarithm of how many questions there are for each
-    one that has it. Questions without words are left out.
+    one that has it; ``rest`` is the weight of a word and those after it.
+    Questions without words are left out.
     """
     found = questions.select("Id", F.explode(F.regexp_extract_all(F.lower("Title"), F.lit(_WORDS), F.lit(0))).alias("word")).distinct()
-    found = materialize(found, run_dir(questions.sparkSession, "title-words"))
+    folder = run_dir(questions.sparkSession, "title-words")
+    found = materialize(found, f"{folder}/found")
     number = questions.select("Id").distinct().agg(F.count(F.lit(1)).alias("_number"))
     common = found.groupBy(F.col("word").alias("_word")).agg(F.count(F.lit(1)).alias("_with")).join(F.broadcast(number))
-    common = common.select("_word", F.ln(F.col("_number") / F.col("_with")).alias("weight"))
+    common = common.select("_word", F.ln(F.col("_number") / F.col("_with")).alias("weight"), F.monotonically_increasing_id().alias("word_id"))
+    common = materialize(common, f"{folder}/words")
     weighed = found.join(common, F.col("word") == F.col("_word")).groupBy("Id").agg(
-        F.array_sort(F.collect_list(F.struct((-F.col("weight")).alias("minus"), "word", "weight"))).alias("words")
+        F.array_sort(F.collect_list(F.struct((-F.col("weight")).alias("minus"), "word_id", "weight"))).alias("_words")
     )
-    words = F.transform("words", lambda w: F.struct(w["word"].alias("word"), w["weight"].alias("weight")))
-    return weighed.select("Id", words.alias("words")).withColumn("total", _weight("words"))
+    weighed = weighed.select("Id", F.col("_words.word_id").alias("words"), F.col("_words.weight").alias("weights"))
+    after = lambda _, at: F.aggregate(F.slice("weights", at + 1, F.size("weights")), F.lit(0.0), lambda total, w: total + w)
+    return weighed.withColumn("rest", F.transform("weights", after)).withColumn("total", F.col("rest")[0])
+
+
+def _by_pair(sets: DataFrame) -> DataFrame:
+    """A row for each two words of a set; ``reach`` is the weight of the first, the second and all after the second."""
+    def pairs(word: Column, at: Column) -> Column:
+        later = F.slice("words", at + 2, F.size("words"))
+        return F.transform(later, lambda other, n: F.struct(
+            word.alias("word"), other.alias("other"), (F.get("weights", at) + F.get("rest", at + n + 1)).alias("reach")))
+
+    return sets.select("*", F.inline(F.flatten(F.transform("words", pairs)))).drop("rest")
+
+
+def _lightest(rows: DataFrame, *keys: str) -> DataFrame:
+    """Without the rows for which another of the same keys has a lower ``related_id`` and no larger ``total``."""
+    before = Window.partitionBy(*keys).orderBy("total", "related_id").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn("_lower", F.min("related_id").over(before)).where("_lower IS NULL OR related_id < _lower").drop("_lower")
 
 
-def most_similar(asked: DataFrame, known: DataFrame, tries: int = 50) -> DataFrame:
+def most_similar(asked: DataFrame, known: DataFrame, tries: int = 3) -> DataFrame:
     """Per row of ``asked``: ``related_id``, the row of ``known`` whose words overlap most, and the ``similarity``.
 
-    Both have Id, words (rarest first) and total, as from ``weighted_titles``. The
-    similarity is the weight of the shared words over that of all words of both,
-    rounded to 9 digits; ties go to the lower Id, and rows without any have no result.
+    Both are as from ``weighted_titles``. The similarity is the weight of the
+    shared words over that of all words of both, rounded to 9 digits; ties go to
+    the lower Id, and rows without any have no result.
 
-    Each row first meets up to ``tries`` others for each of its words, which
-    gives a similarity to beat. A better one must share a word before which
-    neither side has too much weight, so common words are hardly ever compared.
+    Of rows that share one word only, the lightest is the most similar, so each
+    word needs few rows. All others share two words. Each row first meets up to
+    ``tries`` others for each two of its words, which gives a similarity to beat.
+    After that, only rows are compared that could still reach it if they shared
+    all words after the two, so common words are hardly ever compared.
     """
     spark, folder = asked.sparkSession, run_dir(asked.sparkSession, "similar")
     # Equal sets of words are compared once, whoever uses them.
-    known = materialize(known.groupBy("words", "total").agg(F.min("Id").alias("related_id")), f"{folder}/known")
-    sets = asked.select("words", "total").distinct().withColumn("set", F.monotonically_increasing_id())
-    sets = materialize(sets, f"{folder}/sets")
-
-    def by_word(df: DataFrame) -> DataFrame:
-        """A row for each word, with the share of the total weight that it and the words after it have."""
-        rows = df.select("*", F.posexplode("words").alias("_at", "_word")).where("total > 0")
-        left = _weight(F.slice("words", F.col("_at") + 1, F.size("words")))
-        return rows.withColumns({"share": left / F.col("total"), "word": F.col("_word.word")}).drop("_at", "_word")
-
-    sought = materialize(by_word(sets), f"{folder}/sought").alias("a")
-    held = materialize(by_word(known), f"{folder}/held")
-    shared = _weight(F.array_intersect("a.words", "b.words"))
-    similarity = F.round(shared / (F.col("a.total") + F.col("b.total") - shared), 9)
-    some = held.withColumn("_n", F.row_number().over(Window.partitionBy("word").orderBy("total", "related_id"))).where(F.col("_n") <= tries)
-    first = sought.join(some.alias("b"), F.col("a.word") == F.col("b.word")).groupBy("a.set").agg(F.max(similarity).alias("floor"))
-    # Rounding may have raised the floor a little.
-    floors = materialize(first.select(F.col("set").alias("_set"), (F.col("floor") - 1e-8).alias("floor")), f"{folder}/floors")
-    sought = materialize(sought.join(floors, F.col("set") == F.col("_set")).where("share >= floor").drop("_set"), f"{folder}/sought-rare")
-    least = materialize(sought.groupBy(F.col("word").alias("_word")).agg(F.min("floor").alias("_least")), f"{folder}/words")
-    held = materialize(held.join(least, F.col("word") == F.col("_word")).where("share >= _least").drop("_word", "_least"), f"{folder}/held-rare")
-    size = F.least("a.total", "b.total") >= F.col("a.floor") * F.greatest("a.total", "b.total")
-    meets = (F.col("a.word") == F.col("b.word")) & (F.col("b.share") >= F.col("a.floor")) & size
-    compared = sought.alias("a").join(held.alias("b"), meets).select(F.col("a.set").alias("_set"), similarity.alias("similarity"), "b.related_id")
-    best = compared.where("similarity > 0").groupBy("_set").agg(F.min(F.struct((-F.col("similarity")).alias("minus"), "related_id")).alias("best"))
-    named = sets.join(best, F.col("set") == F.col("_set")).select(F.col("words").alias("_words"), "best")
+    known = materialize(known.groupBy("words", "weights", "rest", "total").agg(F.min("Id").alias("related_id")), f"{folder}/known")
+    sets = asked.where("total > 0").select("words", "weights", "rest", "total").distinct()
+    sets = materialize(sets.withColumn("set", F.monotonically_increasing_id()), f"{folder}/sets")
+
+    both = F.col("a.total") + F.col("b.total")
+
+    def best(rows: DataFrame, similarity: Column) -> DataFrame:
+        rows = rows.select("a.set", F.struct((-similarity).alias("minus"), "b.related_id").alias("best"))
+        return rows.groupBy("set").agg(F.min("best").alias("best"))
+
+    def with_floor(found: DataFrame, name: str) -> DataFrame:
+        # Rounding may have raised the similarity a little.
+        floors = found.select(F.col("set").alias("_set"), (-F.col("best.minus") - 1e-8).alias("floor"))
+        return materialize(sets.join(floors, F.col("set") == F.col("_set")).drop("_set"), f"{folder}/{name}")
+
+    # A common word's rows are first thinned in many groups.
+    held = known.select(F.explode("words").alias("word"), "total", "related_id", F.pmod(F.xxhash64("related_id"), F.lit(256)).alias("_group"))
+    light = _lightest(_lightest(held, "word", "_group").drop("_group"), "word").alias("b")
+    sought = sets.select("set", "total", F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("weights").alias("weight")))).alias("a")
+    one = materialize(best(sought.join(light, F.col("a.word") == F.col("b.word")), F.round(F.col("a.weight") / (both - F.col("a.weight")), 9)), f"{folder}/one-word")
+
+    weight_of = lambda word: F.get("a.weights", F.array_position("a.words", word).cast("int") - 1)
+    shared = F.aggregate(F.array_intersect("a.words", "b.words"), F.lit(0.0), lambda total, word: total + weight_of(word))
+    most = F.least("a.reach", "b.reach")
+    # Words are compared only where the two could reach the floor.
+    similarity = F.when(most >= F.col("a.floor") * (both - most), F.round(shared / (both - shared), 9))
+
+    def better(found: DataFrame, held: DataFrame, name: str) -> DataFrame:
+        """``found`` with the better ones among ``held``."""
+        sought = _by_pair(with_floor(found, f"{name}-floors")).where("reach >= floor * total").alias("a")
+        met = sought.join(held.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("a.other") == F.col("b.other")))
+        more = best(met.where(similarity >= F.col("a.floor")), similarity)
+        return materialize(found.unionByName(more).groupBy("set").agg(F.min("best").alias("best")), f"{folder}/{name}")
+
+    held = _by_pair(known).drop("weights")
+    nearest = Window.partitionBy("word", "other").orderBy("total", "related_id")
+    some = held.withColumn("_n", F.row_number().over(nearest)).where(F.col("_n") <= tries)
+    found = better(better(one, some, "first"), held, "all")
+    found = found.where("best.minus < 0").withColumnRenamed("set", "_set")
+    named = sets.join(found, F.col("set") == F.col("_set")).select(F.col("words").alias("_words"), "best")
     return asked.join(named, F.col("words") == F.col("_words")).select("Id", "best.related_id", (-F.col("best.minus")).alias("similarity"))
 
 

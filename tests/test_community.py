@@ -1,5 +1,7 @@
 """Author influence against an exact solution, and related questions on small titles."""
 
+import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -69,6 +71,26 @@ def test_few_first_tries_still_find_the_best(spark, odd, tries):
     assert sorted(community.most_similar(asked, known, tries).collect()) == sorted(community.most_similar(asked, known, 5000).collect())
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_few_words_in_many_titles_match_every_pair_compared(spark, seed):
+    pick = random.Random(seed)
+    words = {i: frozenset(f"w{min(pick.randrange(12), pick.randrange(12))}" for _ in range(pick.randrange(6))) for i in range(300)}
+    rows = community.weighted_titles(spark.createDataFrame([(i, " ".join(w)) for i, w in words.items()], "Id long, Title string")).cache()
+    have = Counter(word for title in words.values() for word in title)
+    weight = lambda title: sum(math.log(len(words) / have[word]) for word in title)
+    alike = lambda a, b: round(weight(words[a] & words[b]) / weight(words[a] | words[b]), 9) if words[a] & words[b] else 0
+    best = {a: min((-alike(a, b), b) for b in words if b % 3) for a in words if a % 3 == 0}
+    found = community.most_similar(rows.where("Id % 3 = 0"), rows.where("Id % 3 <> 0"), tries=1).collect()
+    assert {r["Id"]: (-r["similarity"], r["related_id"]) for r in found} == {a: b for a, b in best.items() if b[0] < 0}
+
+
+def test_a_word_in_many_titles_needs_few_of_them(spark):
+    rows = spark.range(20_000).selectExpr("1 AS word", "id AS related_id", "pmod(xxhash64(id), 5000) / 100 AS total")
+    kept = sorted((r["total"], r["related_id"]) for r in community._lightest(rows, "word").collect())
+    assert kept[0] == tuple(rows.selectExpr("min(struct(total, related_id)) AS m").first()["m"])
+    assert kept[-1][1] == 0 and [i for _, i in kept] == sorted((i for _, i in kept), reverse=True) and len(kept) < 100
+
+
 def test_authors_who_come_back_are_counted_by_month(spark, scratch):
     posts = lambda rows: spark.createDataFrame([(i, *r, None, 0, "", "", 1) for i, r in enumerate(rows)], "Id long, OwnerUserId string, CreationDate string, ClosedDate string, Score int, Title string, Body string, ParentId long")
     posts([("1", "2020-01-31"), ("2", "2020-01-01"), ("NA", "2020-01-01"), ("3", "no date")]).write.parquet(f"{scratch}/questions.parquet")
