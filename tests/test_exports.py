@@ -4,7 +4,13 @@ import csv
 import glob
 import os
 
-from tessera.plans import qa
+import pytest
+
+from tessera.plans import exports, qa
+from tessera.schemas import ANSWERS_RAW
+from tessera.sinks.csv import write_csv
+from tessera.sources import pieces
+from tessera.sources.documents import DocumentStore
 
 
 def test_answer_counts_export_is_one_sorted_file(spark, data_root, scratch):
@@ -53,3 +59,16 @@ def test_refreshing_a_store_again_replaces_its_collections(spark, data_root, scr
     for name in ("questions", "answers"):
         assert store.read(spark, name).count() == spark.read.parquet(f"{folder}/{name}.parquet").count()
     assert len(glob.glob(f"{scratch}/counts/*.csv")) == 1
+
+
+@pytest.mark.parametrize("name, schema", [("answers", ANSWERS_RAW)])
+def test_one_large_csv_file_is_imported_by_many_tasks(spark, scratch, monkeypatch, name, schema):
+    # Made-up posts with line ends, quotes and commas inside fields.
+    text = lambda i, field: f'{field} {i}\n"quoted", and more' if i % 3 else None
+    rows = [tuple(text(i, f.name) if f.dataType.typeName() == "string" else i for f in schema) for i in range(400)]
+    write_csv(spark.createDataFrame(rows, schema), f"{scratch}/csv", single_file=True)
+    monkeypatch.setattr(pieces, "PIECE_BYTES", 5000)
+    store = DocumentStore(f"{scratch}/store")
+    exports.import_csv_collection(spark, f"{scratch}/csv", store, name)
+    assert len(glob.glob(f"{scratch}/store/{name}/*.json")) > 1
+    assert sorted(tuple(r) for r in store.read(spark, name, fields=schema.names).sort("Id").collect()) == rows
