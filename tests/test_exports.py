@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tessera.plans import exports, qa
-from tessera.schemas import ANSWERS_RAW
+from tessera.schemas import ANSWERS_RAW, QUESTIONS_RAW
 from tessera.sinks.csv import write_csv
 from tessera.sources import pieces
 from tessera.sources.documents import DocumentStore
@@ -61,7 +61,7 @@ def test_refreshing_a_store_again_replaces_its_collections(spark, data_root, scr
     assert len(glob.glob(f"{scratch}/counts/*.csv")) == 1
 
 
-@pytest.mark.parametrize("name, schema", [("answers", ANSWERS_RAW)])
+@pytest.mark.parametrize("name, schema", [("answers", ANSWERS_RAW), ("questions", QUESTIONS_RAW)])
 def test_one_large_csv_file_is_imported_by_many_tasks(spark, scratch, monkeypatch, name, schema):
     # Made-up posts with line ends, quotes and commas inside fields.
     text = lambda i, field: f'{field} {i}\n"quoted", and more' if i % 3 else None
